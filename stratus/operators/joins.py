@@ -1,0 +1,22 @@
+"""Joins of observation facts with small dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(spark: SparkSession, fact: DataFrame, dim: DataFrame, key: str,
+                   how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` with a dimension keyed by ``key``.
+
+    The dimension is counted first; it is broadcast only when it holds at most
+    ``row_limit`` rows.  Beyond that the join shuffles both sides, and adaptive
+    execution splits a skewed key's partition.
+    """
+    rows = dim.count()
+    side = F.broadcast(dim) if rows <= row_limit else dim
+    return fact.join(side, key, how)
