@@ -54,3 +54,23 @@ def hadoop_delete(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.delete(p, True))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def hadoop_touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting one left by an earlier attempt)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def hadoop_list(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty when it is missing."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
