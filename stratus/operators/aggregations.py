@@ -36,20 +36,13 @@ def histogram(df: DataFrame, column: str = "temperature_2m", width: float = 5.0)
 
     Columns: key double, doc_count bigint.  No rows when there is no value.
     """
-    v = finite(column)
     counts = (
-        df.select(F.floor(v / F.lit(float(width))).alias("bucket"))
+        df.select(bucket_index(column, width).alias("bucket"))
         .where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(doc_count())
     )
-    spine = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("bucket")
-    )
-    return spine.join(counts, "bucket", "left").select(
-        (F.col("bucket") * F.lit(float(width))).alias("key"),
-        F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint").alias("doc_count"),
-    )
+    return histogram_fill(counts, width)
 
 
 def fill_days(stats: DataFrame, by: Sequence[str] = (), day: str = "day",
@@ -84,31 +77,51 @@ def date_histogram(df: DataFrame, ts: str = "date", metrics: Mapping[str, Column
     return fill_days(stats, by) if fill else stats
 
 
-def terms(df: DataFrame, key: str, size: int = 10,
-          metrics: Mapping[str, Column] | None = None) -> DataFrame:
-    """The ``size`` most frequent keys, ties to the smaller key, plus what is left.
+def rank_terms(counts: DataFrame, key: str, size: int = 10,
+               metrics: Sequence[str] = ()) -> DataFrame:
+    """Top ``size`` rows of per-key counts (``key``, ``doc_count``, metrics).
 
     Columns: rank int, key, doc_count bigint, sum_other_doc_count bigint, then
     the metrics.  The remainder is the total count (a scalar subquery over the
-    aggregated result) minus the counts kept.
+    counts) minus the counts kept; ties go to the smaller key.
     """
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(doc_count(), *_metric_columns(metrics))
-    )
     total = counts.select(F.sum("doc_count")).scalar()
     order = [F.desc("doc_count"), F.asc(key)]
     top = counts.orderBy(*order).limit(size)
-    everything = Window.partitionBy()
-    names = list((metrics or {}).keys())
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         key,
-        "doc_count",
-        (total - F.sum("doc_count").over(everything)).cast("bigint").alias("sum_other_doc_count"),
-        *names,
+        F.col("doc_count").cast("bigint").alias("doc_count"),
+        (total - F.sum("doc_count").over(Window.partitionBy())).cast("bigint").alias("sum_other_doc_count"),
+        *metrics,
+    )
+
+
+def terms(df: DataFrame, key: str, size: int = 10,
+          metrics: Mapping[str, Column] | None = None) -> DataFrame:
+    """The ``size`` most frequent non-null keys, ties to the smaller key, plus what is left."""
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(doc_count(), *_metric_columns(metrics))
     )
+    return rank_terms(counts, key, size, list((metrics or {}).keys()))
+
+
+def histogram_fill(counts: DataFrame, width: float) -> DataFrame:
+    """Gap-filled histogram from per-bucket-index counts (``bucket``, ``doc_count``)."""
+    spine = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("bucket")
+    )
+    return spine.join(counts, "bucket", "left").select(
+        (F.col("bucket") * F.lit(float(width))).alias("key"),
+        F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint").alias("doc_count"),
+    )
+
+
+def bucket_index(column: str, width: float) -> Column:
+    """Integer bucket of a value: ``floor(v / width)``; null for null or NaN."""
+    return F.floor(finite(column) / F.lit(float(width)))
 
 
 def extremes(df: DataFrame, value: str, day: Column, by: Sequence[str] = (),
