@@ -100,7 +100,7 @@ def _live(spark: SparkSession, root: str, spec: live.LiveAggregate, job: str) ->
 
 def live_daily_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Daily count and mean temperature kept current over the stream, gaps filled."""
-    return _live(spark, root, live.DAILY, "live-daily")
+    return _live(spark, root, live.daily_aggregate(), "live-daily")
 
 
 def live_histogram(spark: SparkSession, root: str, width: float = 5.0) -> DataFrame:
@@ -110,7 +110,7 @@ def live_histogram(spark: SparkSession, root: str, width: float = 5.0) -> DataFr
 
 def live_station_daily_mean(spark: SparkSession, root: str) -> DataFrame:
     """Per-station daily count and mean temperature kept current over the stream."""
-    return _live(spark, root, live.STATION_DAILY, "live-station-daily")
+    return _live(spark, root, live.station_daily_aggregate(), "live-station-daily")
 
 
 def live_terms(spark: SparkSession, root: str, size: int = 10) -> DataFrame:

@@ -81,13 +81,14 @@ def _daily(acc: DataFrame) -> DataFrame:
     )
 
 
-DAILY = LiveAggregate(
-    keys=("day",),
-    build=_daily,
-    finish=lambda latest: agg.fill_days(
-        latest.where(F.col("day").isNotNull()).select("day", "doc_count", "avg_temperature")
-    ),
-)
+def daily_aggregate() -> LiveAggregate:
+    return LiveAggregate(
+        keys=("day",),
+        build=_daily,
+        finish=lambda latest: agg.fill_days(
+            latest.where(F.col("day").isNotNull()).select("day", "doc_count", "avg_temperature")
+        ),
+    )
 
 
 def _station_daily(acc: DataFrame) -> DataFrame:
@@ -96,16 +97,18 @@ def _station_daily(acc: DataFrame) -> DataFrame:
     )
 
 
-STATION_DAILY = LiveAggregate(
-    keys=("station_code", "day"),
-    build=_station_daily,
-    finish=lambda latest: latest.where(
-        F.col("station_code").isNotNull() & F.col("day").isNotNull()
-    ).select(
-        "station_code", "day", F.col("doc_count").cast("bigint").alias("doc_count"), "avg_temperature"
-    ),
-    extra={"station_code": F.col("key").cast("string")},
-)
+def station_daily_aggregate() -> LiveAggregate:
+    return LiveAggregate(
+        keys=("station_code", "day"),
+        build=_station_daily,
+        finish=lambda latest: latest.where(
+            F.col("station_code").isNotNull() & F.col("day").isNotNull()
+        ).select(
+            "station_code", "day", F.col("doc_count").cast("bigint").alias("doc_count"),
+            "avg_temperature",
+        ),
+        extra={"station_code": F.col("key").cast("string")},
+    )
 
 
 def histogram_aggregate(width: float = 5.0) -> LiveAggregate:

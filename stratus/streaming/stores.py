@@ -22,7 +22,10 @@ from ..schema import FIELDS, MEASURES, RECORD_ID, csv_archive_schema, relational
 from ..sinks.tables import ensure_namespace, ensure_table
 
 BATCH_COLUMN = "ingest_batch"
-_ACCEPTED = F.col("status") == val.ACCEPTED
+
+
+def _accepted() -> Column:
+    return F.col("status") == val.ACCEPTED
 
 
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str, fmt: str,
@@ -44,7 +47,7 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str, fmt: str,
 def _typed_columns() -> dict[str, Column]:
     """The typed observation of accepted records; null for the others."""
     names = [f.name for f in FIELDS]
-    return {f"typed_{n}": F.when(_ACCEPTED, c) for n, c in zip(names, val.typed_fields())}
+    return {f"typed_{n}": F.when(_accepted(), c) for n, c in zip(names, val.typed_fields())}
 
 
 def surrogate_id() -> Column:
@@ -83,11 +86,11 @@ class DocumentStore:
     name: str = "document"
 
     def columns(self) -> dict[str, Column]:
-        return {"doc_payload": F.when(_ACCEPTED, F.col("_text")), **_typed_columns()}
+        return {"doc_payload": F.when(_accepted(), F.col("_text")), **_typed_columns()}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         date = F.col("typed_date")
-        docs = batch.where(_ACCEPTED).select(
+        docs = batch.where(_accepted()).select(
             *RECORD_ID,
             F.to_date(date).alias("day"),
             date.alias("date"),
@@ -110,10 +113,10 @@ class RejectsStore:
     name: str = "rejects"
 
     def columns(self) -> dict[str, Column]:
-        return {"rej_value": F.when(~_ACCEPTED, F.col("value"))}
+        return {"rej_value": F.when(~_accepted(), F.col("value"))}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(~_ACCEPTED).select(
+        bad = batch.where(~_accepted()).select(
             F.col("rej_value").alias("value"), F.col("status").alias("reason"), *RECORD_ID
         )
         _write_batch_partition(bad, batch_id, self.path, "parquet")
@@ -150,7 +153,7 @@ class RelationalTable:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self._ensure(spark)
-        rows = batch.where(_ACCEPTED).select(
+        rows = batch.where(_accepted()).select(
             F.col("rel_id").alias("id"), *[F.col(f"typed_{f.name}").alias(f.name) for f in FIELDS]
         )
         ranges = batch.groupBy("partition").agg(
