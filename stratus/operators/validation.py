@@ -49,16 +49,23 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
-def _one_json_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value and nothing after it.
+def _wrapped_parses(text: Column, v: Column) -> dict[str, Column]:
+    """Two extra parses of a text that parsed, used by :func:`_one_json_value`.
 
     The parser stops after the first value.  Wrapped in an array, text after
     the value either breaks the parse or adds a second element, unless it
     starts by closing the array; wrapped as an object member, text that closes
     the array breaks the parse.  Both wrappers together leave no gap.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return {
+        "_va": F.when(v.isNotNull(), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))),
+        "_vm": F.when(v.isNotNull(), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))),
+    }
+
+
+def _one_json_value() -> Column:
+    """True when the text holds exactly one JSON value and nothing after it."""
+    as_array, as_member = F.col("_va"), F.col("_vm")
     return (
         as_array.isNotNull()
         & F.variant_get(as_array, "$[1]", "variant").isNull()
@@ -72,10 +79,15 @@ def _kind_col(name: str) -> str:
 
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_text`` (the payload as text), ``_v`` (its parsed variant) and the
-    JSON kind of each known key, each computed once per row in its own step."""
+    JSON kind of each known key, each computed once per row in its own step.
+
+    Columns the status needs are computed in a projection of their own, so
+    the status expression refers to them instead of repeating the parse."""
     text = F.col(value).cast("string")
     parsed = df.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
-    return parsed.withColumns({_kind_col(f.name): json_kind(F.col("_v"), f.name) for f in FIELDS})
+    extra = _wrapped_parses(F.col("_text"), F.col("_v"))
+    extra.update({_kind_col(f.name): json_kind(F.col("_v"), f.name) for f in FIELDS})
+    return parsed.withColumns(extra)
 
 
 def status_of(value: str = "value") -> Column:
@@ -94,7 +106,7 @@ def status_of(value: str = "value") -> Column:
     return (
         F.when(raw.isNull(), F.lit("null_payload"))
         .when(~F.is_valid_utf8(text), F.lit("bad_encoding"))
-        .when(v.isNull() | ~_one_json_value(text), F.lit("malformed_json"))
+        .when(v.isNull() | ~_one_json_value(), F.lit("malformed_json"))
         .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object"))
         .when(missing, F.lit("missing_required"))
         .when(wrong, F.lit("wrong_type"))
@@ -148,7 +160,7 @@ def classify(df: DataFrame, value: str = "value") -> DataFrame:
     """Every input column plus ``status`` and ``_v``, still one row per record."""
     prepared = with_payload(df, value)
     kinds = [_kind_col(f.name) for f in FIELDS]
-    return prepared.withColumn("status", status_of(value)).drop(*kinds)
+    return prepared.withColumn("status", status_of(value)).drop(*kinds, "_va", "_vm")
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
