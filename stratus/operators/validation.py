@@ -158,7 +158,7 @@ def typed_fields(v: Column | None = None) -> list[Column]:
 
 def classify(df: DataFrame, value: str = "value") -> DataFrame:
     """Every input column plus ``status`` and ``_v``, still one row per record."""
-    prepared = with_payload(df, value)
+    prepared = with_payload(spread(df), value)
     kinds = [_kind_col(f.name) for f in FIELDS]
     return prepared.withColumn("status", status_of(value)).drop(*kinds, "_va", "_vm")
 
@@ -224,22 +224,30 @@ def _archive_struct_ddl() -> str:
     return ", ".join(f"{f.name} variant" for f in FIELDS)
 
 
-def archive_fields(value: str = "value") -> list[Column]:
+def with_archive_parse(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_a``, the lenient parse of the payload, and ``_ak_<field>``, each
+    field's JSON kind, each in its own projection so neither is repeated."""
+    text = F.make_valid_utf8(F.col(value).cast("string"))
+    parsed = df.withColumn("_a", F.from_json(text, _archive_struct_ddl()))
+    return parsed.withColumns(
+        {f"_ak_{f.name}": F.schema_of_variant(F.col("_a").getField(f.name)) for f in FIELDS}
+    )
+
+
+def archive_fields() -> list[Column]:
     """The thirteen CSV-archive columns of any payload, valid or not.
 
-    The text (invalid bytes replaced) is parsed against the thirteen fields;
-    a field of another JSON type than declared is null, ``date`` keeps its
-    text (a numeric date its number's text), ``weather_code`` keeps the
-    integer part of its number and a bare NaN parses as NaN.  A null, broken
-    or non-object payload gives a row of nulls.  Keys match case-sensitively
-    and the last of repeated keys wins.
+    Over a frame prepared by :func:`with_archive_parse`.  The text (invalid
+    bytes replaced) is parsed against the thirteen fields; a field of another
+    JSON type than declared is null, ``date`` keeps its text (a numeric date
+    its number's text), ``weather_code`` keeps the integer part of its number
+    and a bare NaN parses as NaN.  A null, broken or non-object payload gives
+    a row of nulls.  Keys match case-sensitively and the last of repeated
+    keys wins.
     """
-    text = F.make_valid_utf8(F.col(value).cast("string"))
-    parsed = F.from_json(text, _archive_struct_ddl())
     cols = []
     for f in FIELDS:
-        fv = parsed.getField(f.name)
-        kind = F.schema_of_variant(fv)
+        fv, kind = F.col("_a").getField(f.name), F.col(f"_ak_{f.name}")
         if f.name == "date":
             keep = (kind == F.lit("STRING")) | is_number_kind(kind)
             cols.append(F.when(keep, F.variant_get(fv, "$", "string")).alias("date"))
@@ -247,3 +255,21 @@ def archive_fields(value: str = "value") -> list[Column]:
         num = F.when(is_number_kind(kind), F.variant_get(fv, "$", "double"))
         cols.append((truncate_to_int(num) if f.table_type == "int" else num).alias(f.name))
     return cols
+
+
+def archive_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the thirteen CSV-archive columns of each record."""
+    return with_archive_parse(records).select(*keep, *archive_fields())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-bound per-row parsing at least one partition per core.
+
+    A handful of input files yields fewer partitions than the cluster has
+    cores; those are spread round-robin.  Inputs already split wider than
+    the cluster pass through untouched, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

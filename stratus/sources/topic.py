@@ -18,12 +18,15 @@ from .tables import stream_glob
 def topic_stream(spark: SparkSession, path: str | None = None,
                  kafka: Mapping[str, str] | None = None,
                  starting_offsets: str = "earliest",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 widen: bool = True) -> DataFrame:
     """Streaming DataFrame of topic records (key, value, topic, partition, offset, ...).
 
     ``starting_offsets`` applies to Kafka on the first run only; afterwards
     the checkpoint decides.  For a folder, see ``position_at_latest`` in the
-    streaming package.
+    streaming package.  A folder of a few large files yields few tasks per
+    micro-batch; with ``widen`` the records are spread over one partition per
+    core before the CPU-bound parsing.  For Kafka, set ``minPartitions``.
     """
     if kafka:
         return (
@@ -38,4 +41,7 @@ def topic_stream(spark: SparkSession, path: str | None = None,
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    stream = reader.parquet(stream_glob(path))
+    if widen:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream

@@ -35,6 +35,9 @@ def outcome_metrics() -> list:
 def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool = True) -> DataFrame:
     """Classified, narrowed and collapsed records carrying every store's columns."""
     classified = val.classify(records)
+    for store in stores:
+        if hasattr(store, "prepare"):
+            classified = store.prepare(classified)
     cols: dict = {}
     for store in stores:
         cols.update(store.columns())

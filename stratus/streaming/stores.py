@@ -66,8 +66,11 @@ class CsvArchive:
     path: str
     name: str = "csv"
 
+    def prepare(self, df: DataFrame) -> DataFrame:
+        return val.with_archive_parse(df)
+
     def columns(self) -> dict[str, Column]:
-        return {f"csv_{f.name}": c for c, f in zip(val.archive_fields("value"), FIELDS)}
+        return {f"csv_{f.name}": c for c, f in zip(val.archive_fields(), FIELDS)}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(f"csv_{f.name}").alias(f.name) for f in FIELDS])

@@ -44,7 +44,7 @@ def test_raw_landing_restart_adds_nothing(spark, sf0001, tmp_path):
 def test_csv_archive_equals_batch_parse(spark, sf0001):
     got = ingest.topic_to_csv_archive(spark, sf0001)
     batch = val.distinct_records(
-        spark.read.parquet(_topic(sf0001)).select(*RECORD_ID, *val.archive_fields("value"))
+        val.archive_rows(spark.read.parquet(_topic(sf0001)), RECORD_ID)
     )
     names = [f.name for f in FIELDS]
     assert _rows(got, names) == _rows(batch, names)

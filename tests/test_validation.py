@@ -84,7 +84,7 @@ def test_rejects_and_accepted_partition_the_input(spark):
 def test_archive_fields_parse_leniently(spark):
     from stratus.schema import FIELDS
 
-    df = _records(spark, [v for v, _ in CORPUS]).select("offset", *val.archive_fields("value"))
+    df = val.archive_rows(_records(spark, [v for v, _ in CORPUS]), ("offset",))
     rows = {r.offset: r for r in df.collect()}
     assert rows[101].weather_code == 3
     assert rows[106].temperature_2m is None
