@@ -2,8 +2,8 @@
 
 Every store takes one deduplicated micro-batch at a time and writes it so
 that writing the same batch again replaces, never adds: file stores keep each
-batch under its own ``ingest_batch`` partition and overwrite just that
-partition; the relational table skips ids it already holds.  Each store
+batch in its own ``ingest_batch=<id>`` folder and overwrite just that folder;
+the relational table skips ids it already holds.  Each store
 declares the columns it needs, computed row by row before the shuffle that
 collapses copies, so that shuffle carries only what some store keeps.
 """
@@ -30,17 +30,21 @@ def _accepted() -> Column:
 
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str, fmt: str,
                            partition_by: tuple[str, ...] = (), **options: str) -> None:
+    """Write one micro-batch to ``<path>/ingest_batch=<id>``, replacing any earlier attempt.
+
+    The batch folder is overwritten as a whole, so a replayed batch replaces
+    its own files and nothing else; readers of ``path`` see ``ingest_batch``
+    (and any ``partition_by`` columns) as partitions.
+    """
     if partition_by:
         # One writer per partition value instead of one file per task and value.
         df = df.repartition(*partition_by)
     (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .options(**options)
-        .partitionBy(*partition_by, BATCH_COLUMN)
-        .save(path)
+        .partitionBy(*partition_by)
+        .save(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
     )
 
 
