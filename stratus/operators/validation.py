@@ -174,11 +174,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
 # cheap filter on an aggregated column.  Columns a job does not keep are
 # nulled first, so the shuffle carries only what survives.
 
-def parse_accepted(records: DataFrame) -> DataFrame:
+def parse_accepted(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Accepted distinct records as typed observations keyed by their record.
 
-    Columns: topic, partition, offset, station_code, date and the twelve
-    measures.  ``station_code`` is the message key decoded as UTF-8.
+    Columns: topic, partition, offset, station_code, date, the twelve
+    measures, then any ``carry`` columns of the record (such as its
+    timestamp).  ``station_code`` is the message key decoded as UTF-8.
     """
     classified = classify(records)
     accepted = F.col("status") == ACCEPTED
@@ -187,11 +188,12 @@ def parse_accepted(records: DataFrame) -> DataFrame:
         "status",
         F.when(accepted, F.col("key").cast("string")).alias("station_code"),
         *[F.when(accepted, c).alias(n) for c, n in zip(typed_fields(), [f.name for f in FIELDS])],
+        *carry,
     )
     return (
         distinct_records(typed)
         .where(F.col("status") == ACCEPTED)
-        .select(*RECORD_ID, "station_code", *[f.name for f in FIELDS])
+        .select(*RECORD_ID, "station_code", *[f.name for f in FIELDS], *carry)
     )
 
 

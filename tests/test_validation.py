@@ -218,3 +218,24 @@ def _message(draw):
 def test_status_matches_rules_on_generated_messages(spark, msgs):
     got = {r.offset: r.status for r in val.record_status(_records(spark, msgs)).collect()}
     assert [got[100 + i] for i in range(len(msgs))] == [ref.status(m) for m in msgs]
+
+
+def test_arrival_lateness_by_brute_force(spark, sf001):
+    from stratus.plans import reports
+
+    rows = pq.read_table(f"{sf001}/topic_records.parquet").to_pylist()
+    seen, days = set(), {}
+    for r in rows:
+        rid = (r["topic"], r["partition"], r["offset"])
+        if rid in seen or ref.status(r["value"]) != "accepted":
+            continue
+        seen.add(rid)
+        observed = ref.parsed(r["value"])["date"]
+        sent = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        late = int((sent.replace(microsecond=0) - observed).total_seconds())
+        days.setdefault(observed.date(), []).append(late)
+    got = {r.day: (r.records, r.late, r.very_late, r.max_lateness_hours)
+           for r in reports.arrival_lateness(spark, sf001).collect()}
+    want = {d: (len(v), sum(x > 3600 for x in v), sum(x > 30 * 86400 for x in v), max(v) / 3600)
+            for d, v in days.items()}
+    assert got == want
