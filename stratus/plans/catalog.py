@@ -14,6 +14,8 @@ from ..sinks.tables import ensure_namespace, register_tables
 from ..sources.tables import OWN_TABLES
 
 NAMESPACE = "weather"
+# Tables the jobs create for themselves live apart from the registered ones.
+OWNED_NAMESPACE = "weather_store"
 
 
 def describe_table(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> DataFrame:
@@ -49,7 +51,8 @@ LIST_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def drop_table(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> DataFrame:
+def drop_table(spark: SparkSession, root: str, namespace: str = NAMESPACE,
+               owned_namespace: str = OWNED_NAMESPACE) -> DataFrame:
     """Copy the observation table into a table of its own, then drop it with its files.
 
     Returns the copy's name, its row count before the drop and whether the
@@ -57,18 +60,18 @@ def drop_table(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> Da
     """
     prepare(spark)
     register_tables(spark, root, namespace, ("stored_observations",))
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, owned_namespace)
     name = f"observations_copy_{uuid.uuid4().hex[:10]}"
-    qualified = f"`{namespace}`.`{name}`"
+    qualified = f"`{owned_namespace}`.`{name}`"
     spark.table(f"{namespace}.stored_observations").write.format("parquet").saveAsTable(
-        f"{namespace}.{name}"
+        f"{owned_namespace}.{name}"
     )
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(
         "col_name = 'Location'"
     ).collect()[0]["data_type"]
     rows_before = spark.table(qualified).count()
     spark.sql(f"DROP TABLE {qualified}")
-    exists_after = spark.catalog.tableExists(f"{namespace}.{name}") or hadoop_path_exists(
+    exists_after = spark.catalog.tableExists(f"{owned_namespace}.{name}") or hadoop_path_exists(
         spark, location
     )
     schema = T.StructType([

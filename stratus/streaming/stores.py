@@ -180,5 +180,10 @@ class RelationalTable:
         return spark.table(self.table)
 
 
-def new_table_name(namespace: str = "weather", prefix: str = "observations") -> str:
+# Namespace of the tables the jobs create and own, kept apart from the
+# namespace where the source tables are registered.
+STORE_NAMESPACE = "weather_store"
+
+
+def new_table_name(namespace: str = STORE_NAMESPACE, prefix: str = "observations") -> str:
     return f"{namespace}.{prefix}_{uuid.uuid4().hex[:10]}"

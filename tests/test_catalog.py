@@ -31,4 +31,13 @@ def test_drop_removes_only_the_jobs_own_table(spark, sf0001):
     assert row.exists_after is False
     assert row.rows_before == spark.read.parquet(f"{sf0001}/stored_observations.parquet").count()
     assert spark.catalog.tableExists("weather.stored_observations")
-    assert not spark.catalog.tableExists(f"weather.{row.table_name}")
+    assert not spark.catalog.tableExists(f"weather_store.{row.table_name}")
+
+
+def test_list_tables_ignores_tables_the_jobs_own(spark, sf001, sf0001):
+    from stratus.plans import ingest
+
+    ingest.topic_to_relational_table(spark, sf0001)
+    names = {r.table_name for r in catalog.list_tables(spark, sf001).collect()}
+    assert names == {"stations", "backfill_requests", "archive_blocks", "topic_records",
+                     "stored_observations"}

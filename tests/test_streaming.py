@@ -68,7 +68,7 @@ def test_relational_table_equals_batch_parse_and_ids_are_unique(spark, sf0001):
 
 
 def test_relational_replayed_batch_adds_nothing(spark, sf0001, tmp_path):
-    table = RelationalTable("weather.replay_check", str(tmp_path / "table"))
+    table = RelationalTable("weather_store.replay_check", str(tmp_path / "table"))
     batch = val.distinct_records(
         val.classify(spark.read.parquet(_topic(sf0001))).select(
             *RECORD_ID, "status", *[c.alias(n) for n, c in table.columns().items()]
