@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import validation as val
 from ..schema import RECORD_ID
 from ..session import hadoop_path_exists, hadoop_touch
+from .config import start_with_state_partitions
 
 METRICS_NAME = "ingest_outcomes"
 
@@ -51,7 +52,7 @@ def _commit_marker(checkpoint: str, store_name: str, batch_id: int) -> str:
 
 def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
-                 dedupe: bool = True) -> StreamingQuery:
+                 dedupe: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start one streaming query that delivers ``records`` to all ``stores``."""
     prepared = prepare_stream(records, stores, dedupe).observe(METRICS_NAME, *outcome_metrics())
 
@@ -77,7 +78,7 @@ def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, chec
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def run_available(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schema import RECORD_ID, TOPIC_SCHEMA
+from .config import start_with_state_partitions
 
 
 def start_landing(records: DataFrame, path: str, checkpoint: str,
-                  available_now: bool = True, dedupe: bool = True) -> StreamingQuery:
+                  available_now: bool = True, dedupe: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Append each distinct record to a Parquet table through the exactly-once file sink.
 
     Nothing is validated here.  The file sink's commit log and the
@@ -27,7 +29,7 @@ def start_landing(records: DataFrame, path: str, checkpoint: str,
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(records.sparkSession, writer.start, state_partitions)
 
 
 def position_at_latest(spark: SparkSession, records: DataFrame, path: str, checkpoint: str,

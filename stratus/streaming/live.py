@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..schema import FIELDS, RECORD_ID
+from .config import start_with_state_partitions
 from .stores import BATCH_COLUMN, _write_batch_partition
 
 
@@ -50,7 +51,8 @@ class LiveAggregate:
     extra: dict[str, Column] | None = None
 
     def start(self, spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
-              available_now: bool = True, dedupe: bool = True):
+              available_now: bool = True, dedupe: bool = True,
+              state_partitions: int | None = None):
         aggregated = self.build(accepted_stream(records, self.extra, dedupe))
 
         def append(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +65,7 @@ class LiveAggregate:
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_with_state_partitions(spark, writer.start, state_partitions)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         updates = spark.read.parquet(path)
