@@ -134,3 +134,29 @@ def extremes(df: DataFrame, value: str, day: Column, by: Sequence[str] = (),
         .groupBy(*by, "day")
         .agg(F.max("_v").alias(max_name), F.min("_v").alias(min_name))
     )
+
+
+def trailing_mean(df: DataFrame, by: str, ts: str = "date", value: str = "temperature_2m",
+                  hours: int = 24) -> DataFrame:
+    """Mean of ``value`` over the ``hours`` hours ending at each hour that has rows.
+
+    Columns: ``by``, hour, readings (values in the window, null and NaN left
+    out) and rolling_mean_temperature (null when there are none).  Rows are
+    first reduced to one sum and count per group-hour (partial aggregation
+    absorbs a hot group), so the window sorts hours, not rows.
+    """
+    v = finite(value)
+    hourly = df.groupBy(by, F.date_trunc("hour", ts).alias("hour")).agg(
+        F.sum(v).alias("_s"), F.count(v).alias("_c")
+    )
+    w = (
+        Window.partitionBy(by)
+        .orderBy(F.unix_timestamp("hour"))
+        .rangeBetween(-(hours - 1) * 3600, 0)
+    )
+    readings = F.sum("_c").over(w)
+    return hourly.select(
+        by, "hour",
+        readings.cast("bigint").alias("readings"),
+        F.when(readings > 0, F.sum("_s").over(w) / readings).alias("rolling_mean_temperature"),
+    )

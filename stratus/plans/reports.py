@@ -136,32 +136,11 @@ FROM backfill_requests r LEFT JOIN c ON r.request_id = c.request_id
 def station_rolling_mean(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     """Trailing mean temperature per station over the ``hours`` hours ending at each hour.
 
-    One row per station and UTC hour that has stored rows: ``readings`` is the
-    number of temperatures (null and NaN left out) in the window, and
-    ``rolling_mean_temperature`` their mean, null when there are none.  Rows
-    are first reduced to one sum and count per station-hour (partial
-    aggregation absorbs a hot station), so the window sorts hours, not rows.
+    One row per station and UTC hour that has stored rows; see
+    :func:`stratus.operators.aggregations.trailing_mean`.
     """
-    from pyspark.sql import Window
-
-    from ..functions.values import finite
-
     obs = stored_observations(prepare(spark), root).where(F.col("station_id").isNotNull())
-    t = finite("temperature_2m")
-    hourly = obs.groupBy("station_id", F.date_trunc("hour", "date").alias("hour")).agg(
-        F.sum(t).alias("_s"), F.count(t).alias("_c")
-    )
-    w = (
-        Window.partitionBy("station_id")
-        .orderBy(F.unix_timestamp("hour"))
-        .rangeBetween(-(hours - 1) * 3600, 0)
-    )
-    readings = F.sum("_c").over(w)
-    return hourly.select(
-        "station_id", "hour",
-        readings.cast("bigint").alias("readings"),
-        F.when(readings > 0, F.sum("_s").over(w) / readings).alias("rolling_mean_temperature"),
-    )
+    return agg.trailing_mean(obs, "station_id", "date", "temperature_2m", hours)
 
 
 STATION_ROLLING_MEAN_SQL = """

@@ -40,29 +40,20 @@ def test_coverage_days_add_up(spark, sf001):
 def test_rolling_mean_window_by_brute_force(spark):
     import datetime as dt
 
-    from pyspark.sql import functions as F
+    from stratus.operators.aggregations import trailing_mean
 
     base = dt.datetime(2023, 1, 1)
     temps = [(1, base + dt.timedelta(hours=h, minutes=m), float(h)) for h in (0, 1, 5, 23, 24, 30)
              for m in (0, 30)] + [(1, base + dt.timedelta(hours=2), float("nan"))]
     df = spark.createDataFrame(temps, "station_id bigint, date timestamp, temperature_2m double")
-    import stratus.plans.reports as r
-
     hourly = {}
     for _, d, t in temps:
         if t == t:
             hourly.setdefault(d.replace(minute=0), []).append(t)
-    hours = sorted({d.replace(minute=0) for _, d, _ in temps})
     want = {}
-    for h in hours:
+    for h in sorted({d.replace(minute=0) for _, d, _ in temps}):
         window = [t for k, v in hourly.items() if h - dt.timedelta(hours=23) <= k <= h for t in v]
         want[h] = (len(window), sum(window) / len(window) if window else None)
-
-    orig = r.stored_observations
-    r.stored_observations = lambda spark, root: df.withColumn("id", F.lit(1))
-    try:
-        got = {x.hour: (x.readings, x.rolling_mean_temperature)
-               for x in r.station_rolling_mean(spark, "unused").collect()}
-    finally:
-        r.stored_observations = orig
+    got = {x.hour: (x.readings, x.rolling_mean_temperature)
+           for x in trailing_mean(df, "station_id").collect()}
     assert got == want
