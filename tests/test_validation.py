@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-import reference_validation as ref
+import message_rules as ref
 from conftest import odd_root
 from stratus.operators import validation as val
 from stratus.plans import messages
