@@ -39,7 +39,9 @@ def infer_fields(records: DataFrame) -> DataFrame:
     members = classified.select(*RECORD_ID, F.explode(obj).alias("field", "_m")).select(
         *RECORD_ID, "field", _kind_name(F.schema_of_variant(F.col("_m"))).alias("kind")
     )
-    distinct = members.dropDuplicates([*RECORD_ID, "field"])
+    # Copies of a record agree on every key and kind, so a plain distinct
+    # collapses them with a hash aggregate.
+    distinct = members.distinct()
     per_field = distinct.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("kind").isNull()).alias("nulls"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import parse_timestamp
 from ..functions.values import round_to_int, truncate_to_int
@@ -163,16 +164,47 @@ def classify(df: DataFrame, value: str = "value") -> DataFrame:
     return prepared.withColumn("status", status_of(value)).drop(*kinds, "_va", "_vm")
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity; copies captured twice are identical."""
-    return df.dropDuplicates(list(RECORD_ID))
+    """One row per record identity; copies captured twice are identical.
+
+    On a stream this is stateful deduplication by identity.  In batch, since
+    copies agree in every column, variable-width columns join the grouping
+    keys and fixed-width ones take ``first``, which keeps the aggregation
+    hash-based (a ``first`` over strings would force a sort-based one) and
+    leaves every value exactly as it was, -0.0 included.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(list(RECORD_ID))
+    fixed = [f.name for f in df.schema.fields
+             if f.name not in RECORD_ID and isinstance(f.dataType, _FIXED_WIDTH)]
+    if not fixed:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in fixed]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
 
 
 # The jobs below collapse copies before they filter on status.  A filter on
 # status placed under the collapse would be pushed into the parsing
-# projection and repeat the parse once per reference; above it, it stays a
-# cheap filter on an aggregated column.  Columns a job does not keep are
-# nulled first, so the shuffle carries only what survives.
+# projection and repeat the parse once per reference.  The status therefore
+# crosses the collapse as a small integer code aggregated with ``first``: it
+# is not a grouping key, so a filter on it stays above the aggregate, and it
+# is fixed-width, so the aggregate stays hash-based.  Columns a job does not
+# keep are nulled first, so the shuffle carries only what survives.
+
+_OUTCOMES = (ACCEPTED, *REASONS)
+
+
+def status_code(status: Column) -> Column:
+    """1 for accepted, 2.. for the reject reasons in check order."""
+    return F.array_position(F.array(*[F.lit(o) for o in _OUTCOMES]), status).cast("tinyint")
+
+
+def status_text(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(o) for o in _OUTCOMES]), code.cast("int"))
+
 
 def parse_accepted(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Accepted distinct records as typed observations keyed by their record.
@@ -185,30 +217,37 @@ def parse_accepted(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     accepted = F.col("status") == ACCEPTED
     typed = classified.select(
         *RECORD_ID,
-        "status",
+        status_code(F.col("status")).alias("_code"),
         F.when(accepted, F.col("key").cast("string")).alias("station_code"),
         *[F.when(accepted, c).alias(n) for c, n in zip(typed_fields(), [f.name for f in FIELDS])],
         *carry,
     )
     return (
         distinct_records(typed)
-        .where(F.col("status") == ACCEPTED)
+        .where(F.col("_code") == 1)
         .select(*RECORD_ID, "station_code", *[f.name for f in FIELDS], *carry)
     )
 
 
 def record_status(records: DataFrame) -> DataFrame:
     """topic, partition, offset and status for each distinct record."""
-    return distinct_records(classify(records).select(*RECORD_ID, "status"))
+    coded = classify(records).select(*RECORD_ID, status_code(F.col("status")).alias("_code"))
+    return distinct_records(coded).select(*RECORD_ID, status_text(F.col("_code")).alias("status"))
 
 
 def rejects(records: DataFrame) -> DataFrame:
     """Distinct rejected records: original bytes, reason and identity."""
     bad = F.col("status") != ACCEPTED
     marked = classify(records).select(
-        F.when(bad, F.col("value")).alias("value"), F.col("status").alias("reason"), *RECORD_ID
+        F.when(bad, F.col("value")).alias("value"),
+        status_code(F.col("status")).alias("_code"),
+        *RECORD_ID,
+    )
+    return (
+        distinct_records(marked)
+        .where(F.col("_code") != 1)
+        .select("value", status_text(F.col("_code")).alias("reason"), *RECORD_ID)
     )
-    return distinct_records(marked).where(F.col("reason") != ACCEPTED)
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:

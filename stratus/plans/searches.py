@@ -370,9 +370,14 @@ def observation_dedup(spark: SparkSession, root: str) -> DataFrame:
     return collapse_copies(_obs(spark, root), "id")
 
 
+_FLOAT_MEASURES = [m for m in MEASURES if m != "weather_code"]
 OBSERVATION_DEDUP_SQL = (
-    "SELECT min(id) AS id, station_id, date, " + ", ".join(MEASURES)
-    + " FROM stored_observations GROUP BY ALL"
+    "SELECT id, station_id, date, "
+    + ", ".join(f"k_{m} AS {m}" if m in _FLOAT_MEASURES else m for m in MEASURES)
+    + " FROM (SELECT min(id) AS id, "
+    + ", ".join(f"arg_min({m}, id) AS k_{m}" for m in _FLOAT_MEASURES)
+    + ", station_id, date, " + ", ".join(MEASURES)
+    + " FROM stored_observations GROUP BY station_id, date, " + ", ".join(MEASURES) + ")"
 )
 
 

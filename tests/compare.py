@@ -18,6 +18,12 @@ def data_root(sf: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
+def odd_root() -> str | None:
+    """The small tables with nulls, repeats and odd rows, when they are present."""
+    path = data_root("odd")
+    return path if os.path.isdir(path) else None
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -32,6 +38,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if v == 0.0 and math.copysign(1.0, v) < 0:
+            return "-0.0"
         return round(v, 9)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         import datetime as dt

@@ -40,7 +40,3 @@ def sf001() -> str:
 def sf0001() -> str:
     return _root("sf0.001")
 
-
-def odd_root() -> str | None:
-    path = _root("odd")
-    return path if os.path.isdir(path) else None

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from conftest import odd_root
+from compare import odd_root
 from stratus.plans import backfill, reports
 
 CASES = [

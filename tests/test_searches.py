@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from conftest import odd_root
+from compare import odd_root
 from stratus.operators import aggregations as agg
 from stratus.operators import filters, ranking
 from stratus.operators.dedup import collapse_copies

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import message_rules as ref
-from conftest import odd_root
+from compare import odd_root
 from stratus.operators import validation as val
 from stratus.plans import messages
 
