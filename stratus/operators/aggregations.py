@@ -45,6 +45,28 @@ def histogram(df: DataFrame, column: str = "temperature_2m", width: float = 5.0)
     return histogram_fill(counts, width)
 
 
+# Largest run of consecutive bucket indexes one generated row expands to.
+SPINE_CHUNK = 1 << 20
+
+
+def dense_range(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: str) -> DataFrame:
+    """Every integer from ``lo`` to ``hi`` (both included) for each row of ``bounds``.
+
+    The range is cut into chunks of at most ``SPINE_CHUNK`` values: one row
+    per chunk is generated first, and each chunk row then expands on its own,
+    so a wide range (an outlier far from the rest) is spread over tasks
+    instead of being built as one array in one task.
+    """
+    size = F.lit(SPINE_CHUNK).cast("bigint")
+    chunks = bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(
+        *keys, lo, hi,
+        F.explode(F.sequence(F.floor(F.col(lo) / size), F.floor(F.col(hi) / size))).alias("_chunk"),
+    )
+    start = F.greatest(F.col("_chunk") * size, F.col(lo))
+    end = F.least(F.col("_chunk") * size + size - F.lit(1), F.col(hi))
+    return chunks.select(*keys, F.explode(F.sequence(start, end)).alias(out))
+
+
 def fill_days(stats: DataFrame, by: Sequence[str] = (), day: str = "day",
               counts: Sequence[str] = ("doc_count",)) -> DataFrame:
     """Add the missing days between each group's first and last day.
@@ -53,8 +75,13 @@ def fill_days(stats: DataFrame, by: Sequence[str] = (), day: str = "day",
     ``counts`` columns and null in every other metric.
     """
     keys = list(by)
-    spine = stats.groupBy(*keys).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi")).select(
-        *keys, F.explode(F.sequence("_lo", "_hi")).alias(day)
+    epoch = F.lit("1970-01-01").cast("date")
+    bounds = stats.groupBy(*keys).agg(
+        F.date_diff(F.min(day), epoch).cast("bigint").alias("_lo"),
+        F.date_diff(F.max(day), epoch).cast("bigint").alias("_hi"),
+    )
+    spine = dense_range(bounds, keys, "_lo", "_hi", "_n").select(
+        *keys, F.date_add(epoch, F.col("_n").cast("int")).alias(day)
     )
     metric_cols = [c for c in stats.columns if c not in (*keys, day)]
     out = [F.col(c) for c in (*keys, day)]
@@ -110,9 +137,8 @@ def terms(df: DataFrame, key: str, size: int = 10,
 
 def histogram_fill(counts: DataFrame, width: float) -> DataFrame:
     """Gap-filled histogram from per-bucket-index counts (``bucket``, ``doc_count``)."""
-    spine = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("bucket")
-    )
+    bounds = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
+    spine = dense_range(bounds, [], "lo", "hi", "bucket")
     return spine.join(counts, "bucket", "left").select(
         (F.col("bucket") * F.lit(float(width))).alias("key"),
         F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint").alias("doc_count"),

@@ -182,3 +182,21 @@ def test_index_profile_types(spark):
     r = to_index_profile(df).collect()[0]
     assert r.weather_code == 2 and r.wind_direction_10m == 359 and r.wind_direction_100m is None
     assert math.isclose(r.rain, 0.10000000149011612)
+
+
+def test_histogram_spine_spans_chunks(spark, monkeypatch):
+    monkeypatch.setattr(agg, "SPINE_CHUNK", 4)
+    df = _temps(spark, [-51.0, 0.1, 48.0, None])
+    got = sorted(tuple(r) for r in agg.histogram(df, "temperature_2m", 5).collect())
+    assert [k for k, _ in got] == [float(k) for k in range(-55, 50, 5)]
+    assert sum(n for _, n in got) == 3 and dict(got)[-55.0] == 1 and dict(got)[45.0] == 1
+
+
+def test_day_spine_spans_chunks(spark, monkeypatch):
+    monkeypatch.setattr(agg, "SPINE_CHUNK", 3)
+    df = spark.createDataFrame(
+        [(dt.datetime(2021, 2, 26, 1), 1.0), (dt.datetime(2021, 3, 9, 2), 2.0)],
+        "date timestamp, temperature_2m double",
+    )
+    days = [r.day for r in agg.date_histogram(df, "date").orderBy("day").collect()]
+    assert days == [dt.date(2021, 2, 26) + dt.timedelta(days=i) for i in range(12)]
