@@ -138,7 +138,9 @@ class RelationalTable:
 
     The namespace and table are created when missing.  A batch inserts only
     the ids the table does not hold yet, looked up within the batch's own
-    offset range per partition, so a replayed batch adds nothing.
+    offset range per partition, so a replayed batch adds nothing.  Inserts are
+    range-partitioned and sorted by id, so that lookup prunes files and row
+    groups by their statistics as the table grows.
     """
 
     table: str
@@ -173,7 +175,11 @@ class RelationalTable:
             c = F.col("id").between(r["lo"], r["hi"])
             within = c if within is None else within | c
         held = spark.table(self.table).where(within).select("id")
-        rows.join(held, "id", "left_anti").write.insertInto(self.table)
+        fresh = rows.join(held, "id", "left_anti")
+        # Files and row groups cover tight id ranges, so the lookup above is
+        # answered from Parquet statistics instead of scanning the table.
+        width = max(1, min(len(ranges), spark.sparkContext.defaultParallelism))
+        fresh.repartitionByRange(width, "id").sortWithinPartitions("id").write.insertInto(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._ensure(spark)
