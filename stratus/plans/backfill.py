@@ -241,3 +241,30 @@ SELECT block_id, station_id, day, n AS expected_steps,
        [variables[i] for i in range(1, len(values) + 1) if len(values[i]) != n] AS bad_variables
 FROM b WHERE len(list_filter(values, lambda x: len(x) != n)) > 0
 """
+
+
+ARCHIVE_DAILY_EXTREMES_SQL = """
+WITH d AS (
+  SELECT request_id, station_id, coalesce(daily, []::VARCHAR[]) AS want,
+         CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP),
+              INTERVAL 1 DAY)) AS DATE) AS day
+  FROM backfill_requests
+  WHERE end_date IS NOT NULL AND start_date <= end_date
+    AND (list_contains(coalesce(daily, []::VARCHAR[]), 'temperature_2m_max')
+         OR list_contains(coalesce(daily, []::VARCHAR[]), 'temperature_2m_min'))),
+b AS (
+  SELECT station_id, day, variables, values,
+         len(list_filter(values, lambda x: len(x) != CAST(ceil((end_s - start_s) / step_s) AS BIGINT))) = 0 AS fits,
+         row_number() OVER (PARTITION BY station_id, day ORDER BY fetched_at DESC, block_id DESC) AS rn
+  FROM archive_blocks),
+t AS (
+  SELECT station_id, day,
+         list_filter(values[list_position(variables, 'temperature_2m')], lambda x: NOT isnan(x)) AS temps
+  FROM b WHERE rn = 1 AND fits)
+SELECT d.request_id, d.day,
+       CASE WHEN list_contains(want, 'temperature_2m_max') THEN CAST(list_max(t.temps) AS DOUBLE) END
+         AS temperature_2m_max,
+       CASE WHEN list_contains(want, 'temperature_2m_min') THEN CAST(list_min(t.temps) AS DOUBLE) END
+         AS temperature_2m_min
+FROM d JOIN t ON d.station_id = t.station_id AND d.day = t.day
+"""

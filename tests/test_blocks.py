@@ -149,6 +149,17 @@ def test_backfill_publish_matches_brute_force(spark, sf001):
     assert _published(backfill.archive_backfill_publish(spark, sf001)) == brute_force_backfill(sf001)
 
 
+def test_backfill_publish_matches_brute_force_on_odd_tables(spark):
+    import pytest
+
+    from compare import odd_root
+
+    root = odd_root()
+    if root is None:
+        pytest.skip("no odd tables")
+    assert _published(backfill.archive_backfill_publish(spark, root)) == brute_force_backfill(root)
+
+
 def test_backfill_resume_equals_one_run(spark, sf001):
     assert _published(backfill.archive_backfill_resume(spark, sf001, runs=4)) == brute_force_backfill(sf001)
 

@@ -11,6 +11,7 @@ CASES = [
     (backfill, "time_grid", backfill.time_grid),
     (backfill, "block_to_rows", backfill.block_to_rows),
     (backfill, "archive_block_rejects", backfill.archive_block_rejects),
+    (backfill, "archive_daily_extremes", backfill.archive_daily_extremes),
     (reports, "station_hour_gaps", reports.station_hour_gaps),
     (reports, "backfill_coverage", reports.backfill_coverage),
     (reports, "station_rolling_mean", reports.station_rolling_mean),
