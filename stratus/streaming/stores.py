@@ -111,6 +111,24 @@ class DocumentStore:
             *RECORD_ID, "day", "date", *MEASURES, "payload"
         )
 
+    def recent(self, spark: SparkSession, now, days: int = 30) -> DataFrame:
+        """Documents of the recent-days window, pruning ``day`` partitions first.
+
+        The bound on ``day`` lets the scan skip whole partitions; the bound on
+        ``date`` keeps the exact window.
+        """
+        import datetime as _dt
+
+        from ..operators.filters import recent_days, recent_window
+
+        lower, upper = recent_window(now, days)
+        first = _dt.date.fromisoformat(lower[:10])
+        last = _dt.date.fromisoformat(upper[:10]) - _dt.timedelta(days=1)
+        docs = self.read(spark)
+        return docs.where(F.col("day").between(F.lit(first), F.lit(last))).where(
+            recent_days("date", now, days)
+        )
+
 
 @dataclass
 class RejectsStore:

@@ -138,3 +138,16 @@ def test_live_state_survives_restart(spark, sf0001, tmp_path):
         spec.start(spark, topic_stream(spark, landing), updates, ck).awaitTermination()
     parsed = messages.parse_accepted_messages(spark, sf0001)
     assert _rows(spec.read(spark, updates)) == _rows(agg.terms(parsed, "weather_code", 10))
+
+
+def test_document_store_prunes_day_partitions(spark, sf0001, tmp_path):
+    from stratus.streaming.stores import DocumentStore
+
+    store = DocumentStore(str(tmp_path / "docs"))
+    run_available(spark, topic_stream(spark, _topic(sf0001)), [store], str(tmp_path / "ck"))
+    recent = store.recent(spark, "2023-06-15 08:00:00")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2023-05-16" in plan
+    whole = store.read(spark)
+    want = whole.where("date >= timestamp'2023-05-16 00:00:00' and date < timestamp'2023-06-16 00:00:00'")
+    assert _rows(recent) == _rows(want) and recent.count() > 0
