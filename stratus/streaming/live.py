@@ -5,8 +5,11 @@ watermark, so a record arriving months late still updates its bucket; the
 state (one row per bucket) is checkpointed for restarts.  In update mode each
 micro-batch emits only the buckets it changed; they are appended under the
 batch's own partition (a replayed batch overwrites its partition), and the
-current result is the latest row per bucket.  Gap filling and top-N ranking
-apply when the result is read, as they depend on all buckets together.
+current result is the latest row per bucket.  Every ``snapshot_every``
+batches the current rows are also written as a snapshot, so a reader takes
+the latest snapshot plus only the batches after it, however long the stream
+has run.  Gap filling and top-N ranking apply when the result is read, as
+they depend on all buckets together.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..schema import FIELDS, RECORD_ID
+from ..session import hadoop_list
 from .config import start_with_state_partitions
 from .stores import BATCH_COLUMN, _write_batch_partition
 
@@ -41,6 +45,9 @@ def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
     return narrow.dropDuplicates(list(RECORD_ID)) if dedupe else narrow
 
 
+SNAPSHOTS = "_snapshots"
+
+
 @dataclass
 class LiveAggregate:
     """A streaming aggregation and how its current result is read."""
@@ -49,6 +56,7 @@ class LiveAggregate:
     build: Callable[[DataFrame], DataFrame]  # accepted stream -> grouped aggregate
     finish: Callable[[DataFrame], DataFrame]  # latest rows -> final result
     extra: dict[str, Column] | None = None
+    snapshot_every: int = 50
 
     def start(self, spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
               available_now: bool = True, dedupe: bool = True,
@@ -57,6 +65,8 @@ class LiveAggregate:
 
         def append(batch: DataFrame, batch_id: int) -> None:
             _write_batch_partition(batch, batch_id, path, "parquet")
+            if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
+                self._snapshot(batch.sparkSession, path, batch_id)
 
         writer = (
             aggregated.writeStream.outputMode("update")
@@ -67,13 +77,36 @@ class LiveAggregate:
             writer = writer.trigger(availableNow=True)
         return start_with_state_partitions(spark, writer.start, state_partitions)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def _snapshots(self, spark: SparkSession, path: str) -> list[int]:
+        """Snapshot ids whose write completed (Spark's ``_SUCCESS`` marker)."""
+        base = f"{path}/{SNAPSHOTS}"
+        return sorted(
+            int(n) for n in hadoop_list(spark, base)
+            if n.isdigit() and "_SUCCESS" in hadoop_list(spark, f"{base}/{n}")
+        )
+
+    def _latest(self, spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+        snaps = [s for s in self._snapshots(spark, path) if upto is None or s <= upto]
         updates = spark.read.parquet(path)
+        if upto is not None:
+            updates = updates.where(F.col(BATCH_COLUMN) <= upto)
+        if snaps:
+            base = spark.read.parquet(f"{path}/{SNAPSHOTS}/{snaps[-1]}")
+            updates = base.withColumn(BATCH_COLUMN, F.lit(snaps[-1])).unionByName(
+                updates.where(F.col(BATCH_COLUMN) > snaps[-1])
+            )
         values = [c for c in updates.columns if c not in (*self.keys, BATCH_COLUMN)]
-        latest = updates.groupBy(*self.keys).agg(
+        return updates.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_r")
         ).select(*self.keys, *[F.col("_r").getField(v).alias(v) for v in values])
-        return self.finish(latest)
+
+    def _snapshot(self, spark: SparkSession, path: str, batch_id: int) -> None:
+        self._latest(spark, path, upto=batch_id).write.mode("overwrite").parquet(
+            f"{path}/{SNAPSHOTS}/{batch_id}"
+        )
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self.finish(self._latest(spark, path))
 
 
 def _daily(acc: DataFrame) -> DataFrame:

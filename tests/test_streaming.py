@@ -151,3 +151,18 @@ def test_document_store_prunes_day_partitions(spark, sf0001, tmp_path):
     whole = store.read(spark)
     want = whole.where("date >= timestamp'2023-05-16 00:00:00' and date < timestamp'2023-06-16 00:00:00'")
     assert _rows(recent) == _rows(want) and recent.count() > 0
+
+
+def test_live_snapshots_bound_the_read_and_keep_results(spark, sf0001, tmp_path):
+    landing, updates, ck = str(tmp_path / "in"), str(tmp_path / "up"), str(tmp_path / "ck")
+    records = spark.read.parquet(_topic(sf0001))
+    spec = live.terms_aggregate(10)
+    spec.snapshot_every = 2
+    for k in range(5):
+        records.where(F.col("offset") % 5 == k).write.mode("append").parquet(landing)
+        spec.start(spark, topic_stream(spark, landing), updates, ck).awaitTermination()
+    assert spec._snapshots(spark, updates) == [1, 3]
+    parsed = messages.parse_accepted_messages(spark, sf0001)
+    assert _rows(spec.read(spark, updates)) == _rows(agg.terms(parsed, "weather_code", 10))
+    plan = spec._latest(spark, updates)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
