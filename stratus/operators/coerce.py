@@ -35,3 +35,11 @@ def to_index_profile(df: DataFrame) -> DataFrame:
     return df.select(
         *[index_value(c, F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns]
     )
+
+
+def to_table_profile(df: DataFrame) -> DataFrame:
+    """Cast every observation column present in ``df`` to the relational profile."""
+    names = {f.name for f in FIELDS if f.name != "date"}
+    return df.select(
+        *[table_value(c, F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns]
+    )

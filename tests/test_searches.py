@@ -200,3 +200,13 @@ def test_day_spine_spans_chunks(spark, monkeypatch):
     )
     days = [r.day for r in agg.date_histogram(df, "date").orderBy("day").collect()]
     assert days == [dt.date(2021, 2, 26) + dt.timedelta(days=i) for i in range(12)]
+
+
+def test_index_and_table_profiles_differ_as_the_stores_do(spark):
+    from stratus.operators.coerce import to_index_profile, to_table_profile
+
+    df = spark.createDataFrame([(2.5, 359.9)], "weather_code double, wind_direction_10m double")
+    idx = to_index_profile(df).collect()[0]
+    tab = to_table_profile(df).collect()[0]
+    assert (idx.weather_code, idx.wind_direction_10m) == (2, 359)
+    assert (tab.weather_code, tab.wind_direction_10m) == (3, 359.9)
