@@ -33,16 +33,26 @@ def outcome_metrics() -> list:
     ]
 
 
+def needs_status(stores: Sequence) -> bool:
+    return any(getattr(s, "needs_status", True) for s in stores)
+
+
 def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool = True) -> DataFrame:
-    """Classified, narrowed and collapsed records carrying every store's columns."""
-    classified = val.classify(records)
+    """Narrowed and collapsed records carrying every store's columns.
+
+    Records are validated only when some store needs their status; an
+    unvalidated archive alone skips that work.
+    """
+    with_status = needs_status(stores)
+    prepared = val.classify(records) if with_status else records
     for store in stores:
         if hasattr(store, "prepare"):
-            classified = store.prepare(classified)
+            prepared = store.prepare(prepared)
     cols: dict = {}
     for store in stores:
         cols.update(store.columns())
-    narrow = classified.select(*RECORD_ID, "status", *[c.alias(n) for n, c in cols.items()])
+    status = ["status"] if with_status else []
+    narrow = prepared.select(*RECORD_ID, *status, *[c.alias(n) for n, c in cols.items()])
     return narrow.dropDuplicates(list(RECORD_ID)) if dedupe else narrow
 
 
@@ -54,7 +64,9 @@ def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, chec
                  available_now: bool = True, processing_time: str | None = None,
                  dedupe: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start one streaming query that delivers ``records`` to all ``stores``."""
-    prepared = prepare_stream(records, stores, dedupe).observe(METRICS_NAME, *outcome_metrics())
+    prepared = prepare_stream(records, stores, dedupe)
+    metrics = outcome_metrics() if needs_status(stores) else [F.count(F.lit(1)).alias("records")]
+    prepared = prepared.observe(METRICS_NAME, *metrics)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         pending = [

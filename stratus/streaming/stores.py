@@ -69,6 +69,7 @@ class CsvArchive:
 
     path: str
     name: str = "csv"
+    needs_status: bool = False
 
     def prepare(self, df: DataFrame) -> DataFrame:
         return val.with_archive_parse(df)
@@ -91,6 +92,7 @@ class DocumentStore:
 
     path: str
     name: str = "document"
+    needs_status: bool = True
 
     def columns(self) -> dict[str, Column]:
         return {"doc_payload": F.when(_accepted(), F.col("_text")), **_typed_columns()}
@@ -136,6 +138,7 @@ class RejectsStore:
 
     path: str
     name: str = "rejects"
+    needs_status: bool = True
 
     def columns(self) -> dict[str, Column]:
         return {"rej_value": F.when(~_accepted(), F.col("value"))}
@@ -164,6 +167,7 @@ class RelationalTable:
     table: str
     location: str | None = None
     name: str = "relational"
+    needs_status: bool = True
     _ready: bool = field(default=False, repr=False)
 
     def columns(self) -> dict[str, Column]:
