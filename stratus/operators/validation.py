@@ -40,6 +40,18 @@ REASONS: tuple[str, ...] = (
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
+# A negative-zero number token such as -0.0 or -0e0 ending at a delimiter.  The
+# variant keeps exact decimals but has no negative zero, so texts holding one
+# take their measures from a typed parse instead, which keeps the sign.
+_NEGATIVE_ZERO = r"-0(\.0*)?([eE][+-]?[0-9]+)?[ \t\r\n]*[,}\]]"
+_FLOAT_MEASURES = tuple(f.name for f in FIELDS[1:] if f.table_type != "int")
+
+
+def _signed_zero_parse(text: Column) -> Column:
+    """Typed parse of the floating measures, only for texts with a negative zero."""
+    ddl = ", ".join(f"{m} double" for m in _FLOAT_MEASURES)
+    return F.when(text.rlike(_NEGATIVE_ZERO), F.from_json(text, ddl))
+
 
 def json_kind(v: Column, key: str) -> Column:
     """Variant type name of ``key`` in object ``v``; null when the key is absent."""
@@ -88,6 +100,7 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     parsed = df.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
     extra = _wrapped_parses(F.col("_text"), F.col("_v"))
     extra.update({_kind_col(f.name): json_kind(F.col("_v"), f.name) for f in FIELDS})
+    extra["_z"] = _signed_zero_parse(F.col("_text"))
     return parsed.withColumns(extra)
 
 
@@ -150,10 +163,14 @@ def typed_fields(v: Column | None = None) -> list[Column]:
     the nearest integer; absent keys give null; extra keys are dropped.
     """
     v = F.col("_v") if v is None else v
+    signed = F.col("_z")
     cols = [parse_timestamp(F.variant_get(v, "$.date", "string")).alias("date")]
     for f in FIELDS[1:]:
         num = F.try_variant_get(v, f"$.{f.name}", "double")
-        cols.append((round_to_int(num) if f.table_type == "int" else num).alias(f.name))
+        if f.table_type == "int":
+            cols.append(round_to_int(num).alias(f.name))
+        else:
+            cols.append(F.when(signed.isNotNull(), signed.getField(f.name)).otherwise(num).alias(f.name))
     return cols
 
 
@@ -270,9 +287,9 @@ def with_archive_parse(df: DataFrame, value: str = "value") -> DataFrame:
     field's JSON kind, each in its own projection so neither is repeated."""
     text = F.make_valid_utf8(F.col(value).cast("string"))
     parsed = df.withColumn("_a", F.from_json(text, _archive_struct_ddl()))
-    return parsed.withColumns(
-        {f"_ak_{f.name}": F.schema_of_variant(F.col("_a").getField(f.name)) for f in FIELDS}
-    )
+    kinds = {f"_ak_{f.name}": F.schema_of_variant(F.col("_a").getField(f.name)) for f in FIELDS}
+    kinds["_az"] = _signed_zero_parse(text)
+    return parsed.withColumns(kinds)
 
 
 def archive_fields() -> list[Column]:
@@ -294,7 +311,12 @@ def archive_fields() -> list[Column]:
             cols.append(F.when(keep, F.variant_get(fv, "$", "string")).alias("date"))
             continue
         num = F.when(is_number_kind(kind), F.variant_get(fv, "$", "double"))
-        cols.append((truncate_to_int(num) if f.table_type == "int" else num).alias(f.name))
+        if f.table_type == "int":
+            cols.append(truncate_to_int(num).alias(f.name))
+            continue
+        signed = F.col("_az")
+        exact = F.when(signed.isNotNull() & is_number_kind(kind), signed.getField(f.name))
+        cols.append(F.coalesce(exact, num).alias(f.name))
     return cols
 
 

@@ -72,3 +72,79 @@ def stored_to_messages(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "republish") + "/messages"
     publish(messages, out)
     return spark.read.parquet(out)
+
+
+# The message rules in DuckDB SQL over the record table.  DuckDB's JSON reader
+# accepts bare NaN and repeated keys, so both are checked explicitly: NaN and
+# Infinity tokens outside string literals, and top-level keys seen twice.
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+_MEASURE_KEYS = (
+    "temperature_2m", "relative_humidity_2m", "rain", "snowfall", "weather_code",
+    "surface_pressure", "cloud_cover", "cloud_cover_low", "cloud_cover_high",
+    "wind_direction_10m", "wind_direction_100m", "soil_temperature_28_to_100cm",
+)
+_WRONG_MEASURE = " OR ".join(
+    f"(json_type(doc, '$.{m}') IS NOT NULL AND json_type(doc, '$.{m}') NOT IN {_NUMBER_TYPES})"
+    for m in _MEASURE_KEYS
+)
+_CLASSIFIED_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+  FROM topic_records),
+t AS (SELECT *, try(decode(value)) AS txt FROM r),
+j AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt::JSON END AS doc,
+         regexp_replace(coalesce(txt, ''), '"(\\\\.|[^"\\\\])*"', '""', 'g') AS bare
+  FROM t),
+c AS (
+  SELECT *, json_extract_string(doc, '$.date') AS date_text, CASE
+    WHEN value IS NULL THEN 'null_payload'
+    WHEN txt IS NULL THEN 'bad_encoding'
+    WHEN doc IS NULL OR regexp_matches(bare, 'NaN|Infinity')
+         OR (json_type(doc) = 'OBJECT' AND len(json_keys(doc)) <> len(list_distinct(json_keys(doc))))
+      THEN 'malformed_json'
+    WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(doc, '$.date') IS NULL OR json_type(doc, '$.temperature_2m') IS NULL
+         OR json_type(doc, '$.relative_humidity_2m') IS NULL THEN 'missing_required'
+    WHEN json_type(doc, '$.date') <> 'VARCHAR' OR {_WRONG_MEASURE} THEN 'wrong_type'
+    WHEN NOT regexp_full_match(json_extract_string(doc, '$.date'),
+                               '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+         OR try_strptime(json_extract_string(doc, '$.date'), '%Y-%m-%d %H:%M:%S') IS NULL
+      THEN 'bad_timestamp'
+    ELSE 'accepted' END AS status
+  FROM j)
+"""
+
+MESSAGE_VALIDATION_SQL = _CLASSIFIED_RECORDS_SQL + 'SELECT topic, "partition", "offset", status FROM c'
+
+QUARANTINE_REJECTS_SQL = (
+    _CLASSIFIED_RECORDS_SQL
+    + "SELECT value, status AS reason, topic, \"partition\", \"offset\" FROM c WHERE status <> 'accepted'"
+)
+
+INGEST_METRICS_SQL = _CLASSIFIED_RECORDS_SQL + "SELECT status AS outcome, count(*) AS records FROM c GROUP BY 1"
+
+
+def _typed_sql(m: str) -> str:
+    x = f"CAST(json_extract(doc, '$.{m}') AS DOUBLE)"
+    return f"CAST(round({x}) AS INTEGER) AS {m}" if m == "weather_code" else f"{x} AS {m}"
+
+
+_ACCEPTED_ROWS_SQL = (
+    _CLASSIFIED_RECORDS_SQL
+    + ", a AS (SELECT topic, \"partition\", \"offset\", try(decode(key)) AS station_code, "
+    + "try_strptime(date_text, '%Y-%m-%d %H:%M:%S') AS date, "
+    + ", ".join(_typed_sql(m) for m in _MEASURE_KEYS)
+    + " FROM c WHERE status = 'accepted') "
+)
+
+PARSE_ACCEPTED_MESSAGES_SQL = _ACCEPTED_ROWS_SQL + "SELECT * FROM a"
+
+DAILY_MEAN_FROM_MESSAGES_SQL = _ACCEPTED_ROWS_SQL + """
+, d AS (SELECT CAST(date AS DATE) AS day, count(*) AS doc_count, avg(temperature_2m) AS avg_temperature
+        FROM a GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP),
+             INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT s.day, CAST(coalesce(d.doc_count, 0) AS BIGINT) AS doc_count, d.avg_temperature
+FROM s LEFT JOIN d ON s.day = d.day
+"""

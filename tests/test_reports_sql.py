@@ -4,7 +4,7 @@ import pytest
 
 import compare
 from compare import odd_root
-from stratus.plans import backfill, reports
+from stratus.plans import backfill, messages, reports
 
 CASES = [
     (backfill, "day_sequence", backfill.day_sequence_rows),
@@ -15,6 +15,11 @@ CASES = [
     (reports, "station_hour_gaps", reports.station_hour_gaps),
     (reports, "backfill_coverage", reports.backfill_coverage),
     (reports, "station_rolling_mean", reports.station_rolling_mean),
+    (messages, "message_validation", messages.message_validation),
+    (messages, "quarantine_rejects", messages.quarantine_rejects),
+    (messages, "ingest_metrics", messages.ingest_metrics),
+    (messages, "parse_accepted_messages", messages.parse_accepted_messages),
+    (messages, "daily_mean_from_messages", messages.daily_mean_from_messages),
 ]
 
 

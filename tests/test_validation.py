@@ -81,6 +81,17 @@ def test_rejects_and_accepted_partition_the_input(spark):
     assert bytes(rejected[116][1]) == CORPUS[16][0]
 
 
+def test_negative_zero_keeps_its_sign(spark):
+    # Made-up messages with a negative zero, written as a float and as an integer.
+    msgs = [BASE[:-1].encode() + b', "rain": -0.0, "snowfall": -0}',
+            BASE[:-1].encode() + b', "notes": "-0.0,", "rain": 0.0}']
+    rows = sorted(val.parse_accepted(_records(spark, msgs)).collect(), key=lambda r: r.offset)
+    assert math.copysign(1.0, rows[0].rain) == -1.0 and math.copysign(1.0, rows[0].snowfall) == 1.0
+    assert math.copysign(1.0, rows[1].rain) == 1.0
+    arch = sorted(val.archive_rows(_records(spark, msgs), ("offset",)).collect(), key=lambda r: r.offset)
+    assert math.copysign(1.0, arch[0].rain) == -1.0
+
+
 def test_archive_fields_parse_leniently(spark):
     from stratus.schema import FIELDS
 
