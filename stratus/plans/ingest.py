@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
+from .messages import _ACCEPTED_ROWS_SQL, _CLASSIFIED_RECORDS_SQL
 from ..sources.tables import table_path
 from ..sources.topic import topic_stream
 from ..streaming import live
@@ -116,3 +117,75 @@ def live_station_daily_mean(spark: SparkSession, root: str) -> DataFrame:
 def live_terms(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Top weather codes of accepted messages kept current over the stream."""
     return _live(spark, root, live.terms_aggregate(size), "live-terms")
+
+
+# DuckDB statements of what each stream job's store holds after the run.  They
+# build on the message rules stated in DuckDB SQL beside the batch jobs.
+_MEASURES = (
+    "temperature_2m", "relative_humidity_2m", "rain", "snowfall", "weather_code",
+    "surface_pressure", "cloud_cover", "cloud_cover_low", "cloud_cover_high",
+    "wind_direction_10m", "wind_direction_100m", "soil_temperature_28_to_100cm",
+)
+
+RAW_TOPIC_LANDING_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset",
+       "timestamp", timestampType
+FROM topic_records
+"""
+
+FAN_OUT_INGEST_SQL = _CLASSIFIED_RECORDS_SQL + """
+SELECT 'csv' AS store, count(*) AS row_count FROM c
+UNION ALL SELECT 'document', count(*) FILTER (WHERE status = 'accepted') FROM c
+UNION ALL SELECT 'relational', count(*) FILTER (WHERE status = 'accepted') FROM c
+UNION ALL SELECT 'rejects', count(*) FILTER (WHERE status <> 'accepted') FROM c
+"""
+
+TOPIC_TO_RELATIONAL_TABLE_SQL = _ACCEPTED_ROWS_SQL + (
+    'SELECT CAST("partition" AS BIGINT) * 1099511627776 + "offset" AS id, date, '
+    + ", ".join(_MEASURES) + " FROM a"
+)
+
+
+def _index_sql(m: str) -> str:
+    if m in ("wind_direction_10m", "wind_direction_100m"):
+        return f"CAST(trunc({m}) AS INTEGER) AS {m}"
+    if m == "weather_code":
+        return m
+    return f"CAST({m} AS FLOAT) AS {m}"
+
+
+TOPIC_TO_DOCUMENT_STORE_SQL = (
+    _ACCEPTED_ROWS_SQL.replace(" FROM c WHERE status = 'accepted') ", ", txt FROM c WHERE status = 'accepted') ")
+    + 'SELECT topic, "partition", "offset", CAST(date AS DATE) AS day, date, '
+    + ", ".join(_index_sql(m) for m in _MEASURES) + ", txt AS payload FROM a"
+)
+
+LIVE_DAILY_AGGREGATES_SQL = _ACCEPTED_ROWS_SQL + """
+, d AS (SELECT CAST(date AS DATE) AS day, count(*) AS doc_count, avg(temperature_2m) AS avg_temperature
+        FROM a GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP),
+             INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT s.day, CAST(coalesce(d.doc_count, 0) AS BIGINT) AS doc_count, d.avg_temperature
+FROM s LEFT JOIN d ON s.day = d.day
+"""
+
+LIVE_HISTOGRAM_SQL = _ACCEPTED_ROWS_SQL + """
+, h AS (SELECT CAST(floor(temperature_2m / 5) AS BIGINT) AS b, count(*) AS n FROM a GROUP BY 1),
+s AS (SELECT unnest(generate_series(min(b), max(b))) AS b FROM h)
+SELECT CAST(s.b * 5 AS DOUBLE) AS key, CAST(coalesce(h.n, 0) AS BIGINT) AS doc_count
+FROM s LEFT JOIN h ON s.b = h.b
+"""
+
+LIVE_TERMS_SQL = _ACCEPTED_ROWS_SQL + """
+, codes AS (SELECT weather_code, count(*) AS doc_count FROM a WHERE weather_code IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY doc_count DESC, weather_code) AS rk FROM codes)
+SELECT CAST(rk AS INTEGER) AS rank, weather_code, doc_count,
+       CAST((SELECT sum(doc_count) FROM codes) - (SELECT sum(doc_count) FROM ranked WHERE rk <= 10)
+            AS BIGINT) AS sum_other_doc_count
+FROM ranked WHERE rk <= 10
+"""
+
+LIVE_STATION_DAILY_MEAN_SQL = _ACCEPTED_ROWS_SQL + """
+SELECT station_code, CAST(date AS DATE) AS day, count(*) AS doc_count, avg(temperature_2m) AS avg_temperature
+FROM a WHERE station_code IS NOT NULL GROUP BY 1, 2
+"""
