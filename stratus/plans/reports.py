@@ -157,3 +157,21 @@ FROM h
 WINDOW w AS (PARTITION BY station_id ORDER BY hour
              RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW)
 """
+
+
+def _arrival_lateness_sql() -> str:
+    from .messages import _CLASSIFIED_RECORDS_SQL
+
+    return _CLASSIFIED_RECORDS_SQL + """
+, l AS (
+  SELECT CAST(try_strptime(date_text, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+         CAST(floor(epoch("timestamp")) AS BIGINT)
+           - CAST(epoch(try_strptime(date_text, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS late
+  FROM c WHERE status = 'accepted')
+SELECT day, count(*) AS records, count(*) FILTER (WHERE late > 3600) AS late,
+       count(*) FILTER (WHERE late > 2592000) AS very_late, max(late) / 3600e0 AS max_lateness_hours
+FROM l GROUP BY 1
+"""
+
+
+ARRIVAL_LATENESS_SQL = _arrival_lateness_sql()

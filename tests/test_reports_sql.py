@@ -15,6 +15,7 @@ CASES = [
     (reports, "station_hour_gaps", reports.station_hour_gaps),
     (reports, "backfill_coverage", reports.backfill_coverage),
     (reports, "station_rolling_mean", reports.station_rolling_mean),
+    (reports, "arrival_lateness", reports.arrival_lateness),
     (messages, "message_validation", messages.message_validation),
     (messages, "quarantine_rejects", messages.quarantine_rejects),
     (messages, "ingest_metrics", messages.ingest_metrics),
