@@ -50,7 +50,7 @@ _FLOAT_MEASURES = tuple(f.name for f in FIELDS[1:] if f.table_type != "int")
 def _signed_zero_parse(text: Column) -> Column:
     """Typed parse of the floating measures, only for texts with a negative zero."""
     ddl = ", ".join(f"{m} double" for m in _FLOAT_MEASURES)
-    return F.when(text.rlike(_NEGATIVE_ZERO), F.from_json(text, ddl))
+    return F.when(text.contains("-0") & text.rlike(_NEGATIVE_ZERO), F.from_json(text, ddl))
 
 
 def json_kind(v: Column, key: str) -> Column:
