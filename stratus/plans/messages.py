@@ -148,3 +148,22 @@ s AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(d
 SELECT s.day, CAST(coalesce(d.doc_count, 0) AS BIGINT) AS doc_count, d.avg_temperature
 FROM s LEFT JOIN d ON s.day = d.day
 """
+
+
+INFER_SCHEMA_SQL = _CLASSIFIED_RECORDS_SQL + f"""
+, m AS (
+  SELECT unnest(json_keys(doc)) AS field, doc FROM c
+  WHERE status IN ('missing_required', 'wrong_type', 'bad_timestamp', 'accepted')),
+k AS (
+  SELECT field, CASE json_type(doc, '$."' || field || '"')
+      WHEN 'NULL' THEN NULL WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'struct'
+      ELSE CASE WHEN json_type(doc, '$."' || field || '"') IN {_NUMBER_TYPES} THEN 'double' ELSE 'string' END
+    END AS kind
+  FROM m)
+SELECT field,
+       CASE WHEN count(DISTINCT kind) = 0 THEN 'void' WHEN count(DISTINCT kind) = 1 THEN max(kind)
+            ELSE 'string' END AS type,
+       count(*) AS records, count(*) FILTER (WHERE kind IS NULL) AS nulls
+FROM k GROUP BY field
+"""

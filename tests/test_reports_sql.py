@@ -21,6 +21,7 @@ CASES = [
     (messages, "ingest_metrics", messages.ingest_metrics),
     (messages, "parse_accepted_messages", messages.parse_accepted_messages),
     (messages, "daily_mean_from_messages", messages.daily_mean_from_messages),
+    (messages, "infer_schema", messages.infer_schema),
 ]
 
 
