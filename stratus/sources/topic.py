@@ -45,3 +45,11 @@ def topic_stream(spark: SparkSession, path: str | None = None,
     if widen:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
+
+
+def delivers_each_offset_once(records: DataFrame) -> bool:
+    """True for a Kafka stream: a query reads every offset exactly once, so no
+    record can arrive twice and deduplicating by identity would only add state.
+    Any other source (such as a folder of captured records) may hold copies."""
+    plan = records._jdf.queryExecution().logical().toString()
+    return records.isStreaming and "org.apache.spark.sql.kafka010" in plan

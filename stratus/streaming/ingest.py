@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import validation as val
 from ..schema import RECORD_ID
 from ..session import hadoop_path_exists, hadoop_touch
+from ..sources.topic import delivers_each_offset_once
 from .config import start_with_state_partitions
 
 METRICS_NAME = "ingest_outcomes"
@@ -37,12 +38,15 @@ def needs_status(stores: Sequence) -> bool:
     return any(getattr(s, "needs_status", True) for s in stores)
 
 
-def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool = True) -> DataFrame:
+def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | None = None) -> DataFrame:
     """Narrowed and collapsed records carrying every store's columns.
 
     Records are validated only when some store needs their status; an
-    unvalidated archive alone skips that work.
+    unvalidated archive alone skips that work.  ``dedupe`` defaults to
+    collapsing copies unless the source is Kafka, which never repeats an offset.
     """
+    if dedupe is None:
+        dedupe = not delivers_each_offset_once(records)
     with_status = needs_status(stores)
     prepared = val.classify(records) if with_status else records
     for store in stores:
@@ -62,7 +66,7 @@ def _commit_marker(checkpoint: str, store_name: str, batch_id: int) -> str:
 
 def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
-                 dedupe: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                 dedupe: bool | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start one streaming query that delivers ``records`` to all ``stores``."""
     prepared = prepare_stream(records, stores, dedupe)
     metrics = outcome_metrics() if needs_status(stores) else [F.count(F.lit(1)).alias("records")]
@@ -94,7 +98,7 @@ def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, chec
 
 
 def run_available(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,
-                  dedupe: bool = True) -> list[dict]:
+                  dedupe: bool | None = None) -> list[dict]:
     """Deliver everything available now, then stop; returns the per-batch metrics."""
     q = start_ingest(spark, records, stores, checkpoint, available_now=True, dedupe=dedupe)
     q.awaitTermination()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schema import RECORD_ID, TOPIC_SCHEMA
+from ..sources.topic import delivers_each_offset_once
 from .config import start_with_state_partitions
 
 
 def start_landing(records: DataFrame, path: str, checkpoint: str,
-                  available_now: bool = True, dedupe: bool = True,
+                  available_now: bool = True, dedupe: bool | None = None,
                   state_partitions: int | None = None) -> StreamingQuery:
     """Append each distinct record to a Parquet table through the exactly-once file sink.
 
@@ -19,6 +20,8 @@ def start_landing(records: DataFrame, path: str, checkpoint: str,
     checkpointed offsets make a restart continue where the last run stopped.
     """
     rows = records.select(*[f.name for f in TOPIC_SCHEMA.fields])
+    if dedupe is None:
+        dedupe = not delivers_each_offset_once(records)
     if dedupe:
         rows = rows.dropDuplicates(list(RECORD_ID))
     writer = (
@@ -33,7 +36,7 @@ def start_landing(records: DataFrame, path: str, checkpoint: str,
 
 
 def position_at_latest(spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
-                       dedupe: bool = True) -> bool:
+                       dedupe: bool | None = None) -> bool:
     """On a first start, mark everything already in a folder source as read.
 
     A folder source has no "latest offset" option; this runs the landing once

@@ -24,12 +24,13 @@ from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..schema import FIELDS, RECORD_ID
 from ..session import hadoop_list
+from ..sources.topic import delivers_each_offset_once
 from .config import start_with_state_partitions
 from .stores import BATCH_COLUMN, _write_batch_partition
 
 
 def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool | None = None) -> DataFrame:
     """Typed accepted observations of a record stream, each record once.
 
     Records that are not accepted keep null observation columns.  They fall
@@ -42,6 +43,8 @@ def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
     for n, c in (extra or {}).items():
         typed[n] = F.when(accepted, c)
     narrow = classified.select(*RECORD_ID, "status", *[c.alias(n) for n, c in typed.items()])
+    if dedupe is None:
+        dedupe = not delivers_each_offset_once(records)
     return narrow.dropDuplicates(list(RECORD_ID)) if dedupe else narrow
 
 
@@ -59,7 +62,7 @@ class LiveAggregate:
     snapshot_every: int = 50
 
     def start(self, spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
-              available_now: bool = True, dedupe: bool = True,
+              available_now: bool = True, dedupe: bool | None = None,
               state_partitions: int | None = None):
         aggregated = self.build(accepted_stream(records, self.extra, dedupe))
 

@@ -166,3 +166,10 @@ def test_live_snapshots_bound_the_read_and_keep_results(spark, sf0001, tmp_path)
     assert _rows(spec.read(spark, updates)) == _rows(agg.terms(parsed, "weather_code", 10))
     plan = spec._latest(spark, updates)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_folder_streams_are_deduplicated_by_default(spark, sf0001):
+    from stratus.sources.topic import delivers_each_offset_once
+
+    assert not delivers_each_offset_once(topic_stream(spark, _topic(sf0001)))
+    assert not delivers_each_offset_once(spark.read.parquet(_topic(sf0001)))
