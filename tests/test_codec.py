@@ -50,3 +50,34 @@ def test_wire_timestamp_round_trip(spark):
                                "ts timestamp")
     back = df.select("ts", parse_timestamp(format_timestamp(F.col("ts"))).alias("back")).collect()
     assert all(r.ts == r.back for r in back)
+
+
+def test_stored_to_messages_round_trips(spark, sf001):
+    import math
+
+    from stratus.plans import messages
+
+    published = messages.stored_to_messages(spark, sf001)
+    records = published.select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+    )
+    statuses = {r.status for r in val.record_status(records).collect()}
+    assert statuses == {"accepted"}
+    back = {r.offset: r for r in val.parse_accepted(records).collect()}
+    stored = spark.read.parquet(f"{sf001}/stored_observations.parquet").collect()
+    sent = 0
+    for row in stored:
+        t, h = row.temperature_2m, row.relative_humidity_2m
+        ok = t is not None and h is not None and not math.isnan(t) and not math.isnan(h)
+        assert (row.id in back) == ok
+        if not ok:
+            continue
+        sent += 1
+        got = back[row.id]
+        assert got.date == row.date
+        for m in MEASURES:
+            v = row[m]
+            want = None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+            assert got[m] == want and (want is None or math.copysign(1, got[m]) == math.copysign(1, want))
+    assert sent == len(back)
