@@ -250,3 +250,46 @@ def test_arrival_lateness_by_brute_force(spark, sf001):
     want = {d: (len(v), sum(x > 3600 for x in v), sum(x > 30 * 86400 for x in v), max(v) / 3600)
             for d, v in days.items()}
     assert got == want
+
+
+def _lenient(value):
+    """Plain-Python lenient parse: any JSON object, last repeated key wins, NaN allowed."""
+    names = ["date", *ref.MEASURES]
+    if value is None:
+        return tuple([None] * len(names))
+    try:
+        obj = json.loads(bytes(value).decode("utf-8", errors="replace"))
+    except ValueError:
+        return tuple([None] * len(names))
+    if not isinstance(obj, dict):
+        return tuple([None] * len(names))
+    out = []
+    d = obj.get("date")
+    out.append(d if isinstance(d, str) else (json.dumps(d) if ref.is_number(d) else None))
+    for m in ref.MEASURES:
+        x = obj.get(m)
+        if not ref.is_number(x):
+            out.append(None)
+        elif m == "weather_code":
+            out.append(int(x) if math.isfinite(x) and abs(x) < 2**31 else None)
+        else:
+            out.append(float(x))
+    return tuple(out)
+
+
+def test_csv_archive_parse_matches_lenient_rules(spark, sf001):
+    from stratus.plans import ingest
+
+    rows = pq.read_table(f"{sf001}/topic_records.parquet").to_pylist()
+    seen, want = set(), []
+    for r in rows:
+        rid = (r["topic"], r["partition"], r["offset"])
+        if rid not in seen:
+            seen.add(rid)
+            want.append(_lenient(r["value"]))
+    got = [tuple(r) for r in ingest.topic_to_csv_archive(spark, sf001).collect()]
+
+    def key(t):
+        return repr(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in t))
+
+    assert sorted(map(key, got)) == sorted(map(key, want))
