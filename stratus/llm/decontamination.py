@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.tables import written
 from stratus.llm.words import LOWER, hash_spans, mix, raw_bytes, slices, words, words_of
 from stratus.sources.tables import read_table
@@ -24,8 +25,6 @@ WINDOW = 5
 #: Words of a window that must be literal; placeholders alone tell nothing.
 LITERAL_WORDS = 2
 LEAST_SHARE = 0.8
-#: Bits of the filter of benchmark windows that goes to every task, whatever the benchmark's size.
-FILTER_BITS = 1 << 23
 
 # Units of measurement and currency, as they follow a number.
 UNITS = """
@@ -113,8 +112,7 @@ def _windows(source: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
             use = (literal >= LITERAL_WORDS) & (owner[:n] == owner[WINDOW - 1 : n + WINDOW - 1])
             window = mix(window).view(np.int64)
             if shared is not None:
-                bit = window & (FILTER_BITS - 1)
-                use &= (shared.value[bit >> 6] >> (bit & 63)) & 1 == 1
+                use &= may_hold(shared.value, window)
             at = np.flatnonzero(use)
             slots = np.stack([slot[at + k] for k in range(WINDOW)], axis=1).reshape(-1).view(np.int64)
             yield pa.record_batch(
@@ -129,16 +127,6 @@ def _windows(source: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
     return source.mapInArrow(run, "key long, window long, place long, slots array<long>")
 
 
-def _filter(windows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for every window."""
-    bit = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    cells = windows.select(F.shiftright(bit, 6).alias("cell"), F.expr("shiftleft(1L, CAST(window & 63 AS INT))").alias("bits"))
-    out = np.zeros(FILTER_BITS >> 6, np.int64)
-    for cell, bits in cells.groupBy("cell").agg(F.bit_or("bits")).collect():
-        out[cell] = bits
-    return out
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Questions of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold.
 
@@ -153,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark-windows",
     )
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    hits = _windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), _filter(items))
+    hits = _windows(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), bitmap(items, F.col("window")))
     once = hits.join(items, "window").groupBy(F.col("key").alias("doc_id"), "item_id", "window").agg(
         F.min_by(F.struct("item_slots", "slots"), "place").alias("s")
     )

@@ -7,8 +7,8 @@ links.  Every link counts, however it arises, yet no list of all pairs is made.
    sets are one node from here on, so exact copies cost nothing further.
 2. Sizes fall into bands.  Two sets above the threshold differ in at most D
    shingles, D following from the band; cut into more than D parts by hash range,
-   they agree on a part.  Each part's hash is a signature, and nodes that share one
-   fall into the same candidate group.
+   they agree on a part.  Each part's hash is a signature, and nodes of a band that
+   share one fall into the same candidate group.
 3. Candidate groups are cut into tiles of bounded size.  In a tile, hashed bitmaps
    bound each pair's overlap from above; only pairs that may still reach the
    threshold, and aren't connected already, get an exact array intersection.
@@ -23,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.components import components
 from stratus.llm.tables import written
 from stratus.llm.words import mix, shingle_sets, slices, words
 from stratus.sources.tables import read_table
 
 _SIGNATURES_AT_ONCE = 1 << 21
-_TILE_NODES, _TILE_SHINGLES = 1500, 1 << 20
+#: Shingles from which a part is telling enough to sign for its set.
+_FULL_PART = 2
+_TILE_NODES, _TILE_SHINGLES = 4000, 1 << 20
 
 
 def set_hash(found: np.ndarray) -> int:
@@ -47,7 +50,7 @@ class Bands:
             self.low.append(max(self.low[-1] + 1, self.low[-1] * 3 // 2))
         #: The most shingles in which two linked sets of at most the band's top size differ.
         self.apart = np.array([2 * (high - 1) * (100 - percent) // (100 + percent) for high in self.low[1:]])
-        self.parts = self.apart + self.apart // 10 + 2
+        self.parts = self.apart + self.apart // 5 + 2
         self.low = np.array(self.low)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -57,16 +60,23 @@ class Bands:
         return 100 * sizes >= self.percent * self.low[band + 1]
 
 
-def signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Part hashes of every set, and the index of the set each belongs to.
+def place(node: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """Names a node within a size band; positive, like the node."""
+    return (mix(node.astype(np.uint64) * np.uint64(64) + band.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
-    A set near the top of its band also signs for the next one, where a larger
-    partner may lie.  A set with so many empty parts that all its others may
-    differ from a partner's signs once more, by its band alone.
+
+def signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Part hashes of every set, the index of the set each belongs to, and the band it signs for.
+
+    Parts of few shingles would often agree by chance, as where many texts share
+    a sentence.  They sign only for sets that haven't enough fuller parts to
+    agree with any partner on one of those, and a band's own signature stands in
+    where even the filled parts are too few.  A set near the top of its band also
+    signs for the next one, where a larger partner may lie.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     own = bands.of(np.maximum(sizes, 1))
-    out, of = [], []
+    out, of, signed = [], [], []
     for step in (0, 1):
         band = own + step
         use = np.flatnonzero((sizes > 0) & (bands.apart[band] > 0) & ((step == 0) | bands.reaches_next(sizes, own)))
@@ -77,18 +87,18 @@ def signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.nda
         parts = bands.parts[band]
         part = ((every >> np.uint64(32)) * parts[index].astype(np.uint64)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], (index[1:] != index[:-1]) | (part[1:] != part[:-1])]))
-        sums = np.add.reduceat(mix(every), starts)
-        at = index[starts]
+        at, full = index[starts], np.diff(np.append(starts, len(every))) >= _FULL_PART
         tag = part[starts] * np.uint64(1 << 20) + band[at].astype(np.uint64)
-        out.append(mix(sums + mix(tag)))
-        of.append(at)
-        filled = np.bincount(at, minlength=len(sets))
-        sparse = use[filled[use] <= bands.apart[band[use]]]
-        out.append(mix(band[sparse].astype(np.uint64) + np.uint64(7 << 50)))
-        of.append(sparse)
+        signature = mix(np.add.reduceat(mix(every), starts) + mix(tag))
+        needy = np.bincount(at[full], minlength=len(sets)) <= bands.apart[band]
+        signs = full | needy[at]
+        sparse = use[np.bincount(at, minlength=len(sets))[use] <= bands.apart[band[use]]]
+        out += [signature[signs], mix(band[sparse].astype(np.uint64) + np.uint64(7 << 50))]
+        of += [at[signs], sparse]
+        signed += [band[at[signs]], band[sparse]]
     if not out:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(out), np.concatenate(of)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return np.concatenate(out), np.concatenate(of), np.concatenate(signed)
 
 
 def stars(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +127,7 @@ def _packed(signature: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordB
 
 
 def _candidate_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges between nodes that share a signature.
+    """Edges between nodes that share a signature, each node named by its place in the band.
 
     Rows are packed by hash bucket.  Nodes that meet within a task are joined to
     the smallest of them there, so a signature leaves a task once, however many
@@ -137,9 +147,9 @@ def _candidate_edges(docs: DataFrame, size: int, percent: int, buckets: int) ->
         for batch in slices(batches, "text"):
             sets = shingle_sets(words(batch.column("text")), size)
             unique = {set_hash(s): s for s in sets if len(s)}
-            signature, of = signatures(list(unique.values()), bands)
+            signature, of, band = signatures(list(unique.values()), bands)
             if len(of):
-                held.append((signature, np.array(list(unique), np.int64)[of]))
+                held.append((signature, place(np.array(list(unique), np.int64)[of], band)))
             if sum(len(x[0]) for x in held) >= _SIGNATURES_AT_ONCE:
                 yield flush()
         if held:
@@ -194,27 +204,25 @@ def links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None)
 
 
 def _true_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within candidate groups; ``members``: doc_id, node, n_shingles, component."""
+    """Links within candidate groups; ``members``: node, n_shingles, component."""
     spread = members.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.count("*") / _TILE_NODES), F.ceil(F.sum("n_shingles") / _TILE_SHINGLES)
-        ).alias("blocks")
+        F.greatest(F.ceil(F.count("*") / _TILE_NODES), F.ceil(F.sum("n_shingles") / _TILE_SHINGLES)).alias("blocks")
     )
     members = written(members.join(spread, "component"), "jaccard-members")
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    shared_tiles = total // _TILE_SHINGLES + 1
+    shared_tiles = (members.agg(F.sum("n_shingles")).first()[0] or 0) // _TILE_SHINGLES + 1
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(members, F.col("node")))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, "text"):
-            sets = shingle_sets(words(batch.column("text")), size)
-            node = batch.column("node").to_pylist()
-            # A repeated doc_id brings other texts along; the node tells them apart.
-            keep = [i for i, s in enumerate(sets) if len(s) and set_hash(s) == node[i]]
-            kept = batch.select(["node", "component", "blocks"]).take(pa.array(keep, pa.int64()))
-            yield kept.append_column("shingles", pa.array([sets[i].tobytes() for i in keep], pa.binary()))
+            sets = {set_hash(s): s for s in shingle_sets(words(batch.column("text")), size) if len(s)}
+            nodes = np.array(list(sets), np.int64)
+            nodes = [n for n in nodes[may_hold(wanted.value, nodes)].tolist() if n not in seen]
+            seen.update(nodes)
+            yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "shingles": pa.array([sets[n].tobytes() for n in nodes], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("component").to_pydict()
+        rows = table.sort_by([("component", "ascending"), ("node", "ascending")]).to_pydict()
         group, node, side = rows["component"], rows["node"], rows["side"]
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         edges, start = [], 0
@@ -226,26 +234,18 @@ def _true_links(docs: DataFrame, members: DataFrame, size: int, percent: int) ->
                 start = stop
         return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
-    found = docs.select("doc_id", "text").join(members.select("doc_id", "node", "component", "blocks"), "doc_id")
-    sets = found.select("text", "node", "component", "blocks").mapInArrow(
-        read_sets, "node long, component long, blocks long, shingles binary"
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    small = sets.where("blocks = 1").select(
-        F.pmod(F.xxhash64("component"), F.lit(shared_tiles)).alias("tile"), F.lit(-1).cast("long").alias("x"), F.lit(-1).cast("long").alias("y"),
-        "component", "node", F.lit(None).cast("boolean").alias("side"), "shingles",
-    )
-    large = (
-        sets.where("blocks > 1")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            F.col("component").alias("tile"), F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-            "component", "node", F.when(F.col("block") != F.col("other"), F.col("block") < F.col("other")).alias("side"), "shingles",
-        )
+    # Copies read by different tasks send the same set; a tile takes a copy as one more linked row.
+    sets = docs.select("text").mapInArrow(read_sets, "node long, shingles binary").join(members, "node")
+    block, whole = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("blocks") == 1
+    tiles = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.when(whole, F.pmod(F.xxhash64("component"), F.lit(shared_tiles))).otherwise(F.col("component")).alias("tile"),
+        F.when(~whole, F.least(block, "other")).alias("x"),
+        F.when(~whole, F.greatest(block, "other")).alias("y"),
+        F.when(block != F.col("other"), block < F.col("other")).alias("side"),
+        "component", "node", "shingles",
     )
     # A block's own tile has no sides; in a tile of two blocks only pairs across them remain to be seen.
-    return small.union(large).groupBy("tile", "x", "y").applyInArrow(compare, "a long, b long")
+    return tiles.groupBy("tile", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -259,6 +259,14 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
     with copies of their own set.
     """
 
+    bands = Bands(percent)
+
+    def places(found: np.ndarray) -> list[int]:
+        if not len(found):
+            return []
+        band = bands.of(np.array([len(found)])) + np.arange(2)
+        return place(np.full(2, set_hash(found)), band).tolist()
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(words(batch.column("text")), words_per_shingle)
@@ -267,15 +275,17 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "node": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
+                    "places": pa.array([places(s) for s in sets], pa.list_(pa.int64())),
                 }
             )
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "jaccard-sizes")
-    nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, places array<long>"), "jaccard-sizes")
+    nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("places").alias("places"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     near = components(_candidate_edges(docs, words_per_shingle, percent, total // (4 * _SIGNATURES_AT_ONCE) + 1))
-    members = nodes.join(near, "node")
+    here = nodes.select("node", "n_shingles", F.explode("places").alias("place"))
+    members = here.join(near.withColumnRenamed("node", "place"), "place").drop("place")
     linked = components(_true_links(docs, members, words_per_shingle, percent))
     named = linked.join(nodes.select("node", "doc_id"), "node")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -290,9 +300,13 @@ def keep_one_of_each_group(docs: DataFrame, *, words_per_shingle: int = 5, perce
     Rows that repeat a doc_id keep one of them; rows without a doc_id all stay.
     """
     groups = similar_groups(docs, words_per_shingle=words_per_shingle, percent=percent)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL")).select(docs.columns)
+    extra = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "jaccard-extra")
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    repeated = written(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
