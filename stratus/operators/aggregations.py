@@ -2,9 +2,8 @@
 
 All of them share one shape: a bucket expression, a ``doc_count`` and named
 metrics.  Grouping runs as a partial (map-side) aggregate followed by a final
-aggregate, so a hot bucket costs no more than a cold one.  Gap filling joins
-the small aggregated result onto a spine of bucket indexes built from its own
-minimum and maximum, never onto floating-point keys.
+aggregate, so a hot bucket costs no more than a cold one.  Gap filling expands
+the small aggregated result by integer bucket index, without a second read.
 """
 
 from __future__ import annotations
@@ -45,50 +44,46 @@ def histogram(df: DataFrame, column: str = "temperature_2m", width: float = 5.0)
     return histogram_fill(counts, width)
 
 
-# Largest run of consecutive bucket indexes one generated row expands to.
+# Largest run of empty buckets one row expands to.
 SPINE_CHUNK = 1 << 20
 
 
-def dense_range(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: str) -> DataFrame:
-    """Every integer from ``lo`` to ``hi`` (both included) for each row of ``bounds``.
+def fill_gaps(stats: DataFrame, bucket: str, by: Sequence[str] = (), counts: Sequence[str] = ("doc_count",)) -> DataFrame:
+    """Add the missing buckets between each group's first and last one.
 
-    The range is cut into chunks of at most ``SPINE_CHUNK`` values: one row
-    per chunk is generated first, and each chunk row then expands on its own,
-    so a wide range (an outlier far from the rest) is spread over tasks
-    instead of being built as one array in one task.
+    ``stats`` holds one row per group and integer ``bucket``, and is read once:
+    each row brings forth the empty buckets up to the next one.  They get 0 in the
+    ``counts`` columns and null in every other metric.  A gap wider than
+    ``SPINE_CHUNK`` is cut into chunks, which are dealt out over tasks.
     """
-    size = F.lit(SPINE_CHUNK).cast("bigint")
-    chunks = bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(
-        *keys, lo, hi,
-        F.explode(F.sequence(F.floor(F.col(lo) / size), F.floor(F.col(hi) / size))).alias("_chunk"),
-    )
-    start = F.greatest(F.col("_chunk") * size, F.col(lo))
-    end = F.least(F.col("_chunk") * size + size - F.lit(1), F.col(hi))
-    return chunks.select(*keys, F.explode(F.sequence(start, end)).alias(out))
+    keys, size = list(by), F.lit(SPINE_CHUNK).cast("bigint")
+    following = F.lead(bucket).over(Window.partitionBy(*keys).orderBy(bucket))
+    last = F.coalesce(following - F.col(bucket) - F.lit(1), F.lit(0)).cast("bigint")
+    chunks = stats.withColumn("_last", last).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / size))))
+    start = F.col("_chunk") * size
+    steps = chunks.withColumn("_step", F.explode(F.sequence(start, F.least(start + size - F.lit(1), F.col("_last")))))
+    real = F.col("_step") == 0
+    out = []
+    for c in stats.columns:
+        if c in keys:
+            out.append(F.col(c))
+        elif c == bucket:
+            out.append((F.col(c) + F.col("_step")).alias(c))
+        elif c in counts:
+            out.append(F.when(real, F.col(c)).otherwise(0).cast("bigint").alias(c))
+        else:
+            out.append(F.when(real, F.col(c)).alias(c))
+    return steps.select(*out)
 
 
 def fill_days(stats: DataFrame, by: Sequence[str] = (), day: str = "day",
               counts: Sequence[str] = ("doc_count",)) -> DataFrame:
-    """Add the missing days between each group's first and last day.
-
-    ``stats`` holds one row per group and day; missing days get 0 in the
-    ``counts`` columns and null in every other metric.
-    """
-    keys = list(by)
+    """Add the missing days between each group's first and last day, as :func:`fill_gaps` does."""
     epoch = F.lit("1970-01-01").cast("date")
-    bounds = stats.groupBy(*keys).agg(
-        F.date_diff(F.min(day), epoch).cast("bigint").alias("_lo"),
-        F.date_diff(F.max(day), epoch).cast("bigint").alias("_hi"),
-    )
-    spine = dense_range(bounds, keys, "_lo", "_hi", "_n").select(
-        *keys, F.date_add(epoch, F.col("_n").cast("int")).alias(day)
-    )
-    metric_cols = [c for c in stats.columns if c not in (*keys, day)]
-    out = [F.col(c) for c in (*keys, day)]
-    for c in metric_cols:
-        col = F.col(c)
-        out.append(F.coalesce(col, F.lit(0)).cast("bigint").alias(c) if c in counts else col)
-    return spine.join(stats, [*keys, day], "left").select(*out)
+    numbered = stats.withColumn(day, F.date_diff(day, epoch))
+    filled = fill_gaps(numbered, day, by, counts)
+    metrics = [c for c in stats.columns if c not in (*by, day)]
+    return filled.select(*by, F.date_add(epoch, F.col(day).cast("int")).alias(day), *metrics)
 
 
 def date_histogram(df: DataFrame, ts: str = "date", metrics: Mapping[str, Column] | None = None,
@@ -109,19 +104,24 @@ def rank_terms(counts: DataFrame, key: str, size: int = 10,
     """Top ``size`` rows of per-key counts (``key``, ``doc_count``, metrics).
 
     Columns: rank int, key, doc_count bigint, sum_other_doc_count bigint, then
-    the metrics.  The remainder is the total count (a scalar subquery over the
-    counts) minus the counts kept; ties go to the smaller key.
+    the metrics.  The total over all keys comes from the same pass as one more
+    grouping set; ties go to the smaller key.
     """
-    total = counts.select(F.sum("doc_count")).scalar()
-    order = [F.desc("doc_count"), F.asc(key)]
-    top = counts.orderBy(*order).limit(size)
+    both = counts.rollup(key).agg(
+        F.grouping(key).alias("_total"), F.sum("doc_count").alias("doc_count"), *[F.first(m).alias(m) for m in metrics]
+    )
+    top = both.orderBy(F.desc("_total"), F.desc("doc_count"), F.asc(key)).limit(size + 1)
+    order = Window.orderBy("_total", F.desc("doc_count"), F.asc(key))
+    all_of_it = Window.partitionBy()
+    other = F.sum(F.when(F.col("_total") == 1, F.col("doc_count")).otherwise(-F.col("doc_count"))).over(all_of_it)
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.row_number().over(order).cast("int").alias("rank"),
         key,
         F.col("doc_count").cast("bigint").alias("doc_count"),
-        (total - F.sum("doc_count").over(Window.partitionBy())).cast("bigint").alias("sum_other_doc_count"),
+        other.cast("bigint").alias("sum_other_doc_count"),
         *metrics,
-    )
+        "_total",
+    ).where("_total = 0").drop("_total")
 
 
 def terms(df: DataFrame, key: str, size: int = 10,
@@ -137,17 +137,15 @@ def terms(df: DataFrame, key: str, size: int = 10,
 
 def histogram_fill(counts: DataFrame, width: float) -> DataFrame:
     """Gap-filled histogram from per-bucket-index counts (``bucket``, ``doc_count``)."""
-    bounds = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    spine = dense_range(bounds, [], "lo", "hi", "bucket")
-    return spine.join(counts, "bucket", "left").select(
-        (F.col("bucket") * F.lit(float(width))).alias("key"),
-        F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint").alias("doc_count"),
+    return fill_gaps(counts.select("bucket", "doc_count"), "bucket").select(
+        (F.col("bucket") * F.lit(float(width))).alias("key"), F.col("doc_count").cast("bigint").alias("doc_count")
     )
 
 
 def bucket_index(column: str, width: float) -> Column:
-    """Integer bucket of a value: ``floor(v / width)``; null for null or NaN."""
-    return F.floor(finite(column) / F.lit(float(width)))
+    """Integer bucket of a value: ``floor(v / width)``; null for null, NaN and infinite values."""
+    value = F.when(F.abs(F.col(column)) < F.lit(float("inf")), finite(column))
+    return F.floor(value / F.lit(float(width)))
 
 
 def extremes(df: DataFrame, value: str, day: Column, by: Sequence[str] = (),

@@ -84,12 +84,6 @@ def archive_backfill_publish(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Largest number of request days one run takes on.  A run picks them with a
-# distributed top-k whose final merge holds this many (request_id, day) keys,
-# about 16 bytes each; longer backfills simply take more runs.
-MAX_RUN_DAYS = 1_000_000
-
-
 class BackfillLedger:
     """Committed runs of a resumable backfill under one folder.
 
@@ -124,11 +118,12 @@ class BackfillLedger:
         return self._read("messages", "request_id bigint, block_id bigint, date timestamp, value string")
 
     def run(self, requests: DataFrame, blocks: DataFrame,
-            max_request_days: int = MAX_RUN_DAYS) -> bool:
-        """Publish up to ``max_request_days`` unfinished request days, the earliest
-        by (request_id, day); False if none were left."""
+            max_request_days: int | None = None) -> bool:
+        """Publish all unfinished request days, or the earliest ``max_request_days`` of
+        them by (request_id, day); False if none were left."""
         todo = request_days(requests).join(self.done(), ["request_id", "day"], "left_anti")
-        todo = todo.orderBy("request_id", "day").limit(min(max_request_days, MAX_RUN_DAYS))
+        if max_request_days is not None:
+            todo = todo.orderBy("request_id", "day").limit(max_request_days)
         runs = self._runs()
         run = f"{self.folder}/runs/{(runs[-1] + 1) if runs else 0}"
         todo.select("request_id", "day").write.mode("overwrite").parquet(f"{run}/done")
@@ -152,7 +147,7 @@ def archive_backfill_resume(spark: SparkSession, root: str, runs: int = 3) -> Da
     requests, blocks = _inputs(spark, root)
     ledger = BackfillLedger(spark, run_dir(spark, "backfill-resume"))
     total = request_days(requests).count()
-    chunk = min(MAX_RUN_DAYS, max(1, math.ceil(total / max(1, runs))))
+    chunk = max(1, math.ceil(total / max(1, runs)))
     while ledger.run(requests, blocks, max_request_days=chunk):
         pass
     return ledger.messages()

@@ -10,32 +10,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import hadoop_path_exists, prepare
-from ..sinks.tables import ensure_namespace, register_tables
+from ..sinks.tables import ensure_namespace, register_tables, root_namespace
 from ..sources.tables import OWN_TABLES
 
-NAMESPACE = "weather"
 # Tables the jobs create for themselves live apart from the registered ones.
 OWNED_NAMESPACE = "weather_store"
 
 
-def describe_table(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> DataFrame:
+def describe_table(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
     """Columns of the registered observation table: position, name and type."""
     prepare(spark)
+    namespace = namespace or root_namespace(root)
     register_tables(spark, root, namespace, ("stored_observations",))
     schema = spark.table(f"{namespace}.stored_observations").schema
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def list_tables(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> DataFrame:
-    """The namespace's tables with their row counts, repeated rows included.
+def list_tables(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """The tables that ``root`` holds with their row counts, repeated rows included.
 
     Each count is a distributed aggregate; the per-table results are unioned
     into one DataFrame, so nothing is counted on the driver.
     """
     prepare(spark)
-    register_tables(spark, root, namespace, OWN_TABLES)
-    names = [t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+    namespace = namespace or root_namespace(root)
+    names = [n.split(".")[1] for n in register_tables(spark, root, namespace, OWN_TABLES)]
     counts = [
         spark.table(f"`{namespace}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n.lower()).alias("table_name"), "row_count")
@@ -51,7 +51,7 @@ LIST_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def drop_table(spark: SparkSession, root: str, namespace: str = NAMESPACE,
+def drop_table(spark: SparkSession, root: str, namespace: str | None = None,
                owned_namespace: str = OWNED_NAMESPACE) -> DataFrame:
     """Copy the observation table into a table of its own, then drop it with its files.
 
@@ -59,6 +59,7 @@ def drop_table(spark: SparkSession, root: str, namespace: str = NAMESPACE,
     table (catalog entry or files) still exists afterwards.
     """
     prepare(spark)
+    namespace = namespace or root_namespace(root)
     register_tables(spark, root, namespace, ("stored_observations",))
     ensure_namespace(spark, owned_namespace)
     name = f"observations_copy_{uuid.uuid4().hex[:10]}"

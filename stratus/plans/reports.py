@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.values import finite
 from ..operators import aggregations as agg
 from ..operators import blocks as blk
 from ..operators import validation as val
+from ..schema import MEASURES
 from ..session import prepare
 from ..sources.tables import read_table, stored_observations
 from .backfill import _BLOCK_COLUMNS, request_days
@@ -22,15 +24,17 @@ def station_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station and UTC day: stored rows, hours with a reading and hours missing.
 
     Days run from each station's first to its last day, so a day with no
-    reading at all shows 24 missing hours.  Rows are first collapsed per
+    reading at all shows 24 missing hours; a row without any measure, null or NaN,
+    is no reading.  Rows are first collapsed per
     station and hour (partial aggregation absorbs a hot station), then per day.
     """
     obs = stored_observations(prepare(spark), root).where(F.col("station_id").isNotNull())
+    read = F.greatest(*[finite(F.col(m).cast("double")).isNotNull() for m in MEASURES])
     hours = obs.groupBy("station_id", F.date_trunc("hour", "date").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n")
+        F.count(F.lit(1)).alias("n"), F.max(read).alias("observed")
     )
     per_day = hours.groupBy("station_id", F.to_date("hour").alias("day")).agg(
-        F.sum("n").alias("doc_count"), F.count(F.lit(1)).alias("hours_observed")
+        F.sum("n").alias("doc_count"), F.count_if("observed").alias("hours_observed")
     )
     filled = agg.fill_days(per_day, by=["station_id"], counts=("doc_count", "hours_observed"))
     return filled.select(
@@ -41,9 +45,10 @@ def station_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 STATION_HOUR_GAPS_SQL = """
-WITH h AS (SELECT station_id, date_trunc('hour', timezone('UTC', date)) AS hour, count(*) AS n
+WITH h AS (SELECT station_id, date_trunc('hour', timezone('UTC', date)) AS hour, count(*) AS n,
+           bool_or(""" + " OR ".join(f"({m} IS NOT NULL AND NOT isnan(CAST({m} AS DOUBLE)))" for m in MEASURES) + """) AS observed
            FROM stored_observations WHERE station_id IS NOT NULL GROUP BY 1, 2),
-d AS (SELECT station_id, CAST(hour AS DATE) AS day, sum(n) AS doc_count, count(*) AS hours_observed
+d AS (SELECT station_id, CAST(hour AS DATE) AS day, sum(n) AS doc_count, count(*) FILTER (WHERE observed) AS hours_observed
       FROM h GROUP BY 1, 2),
 s AS (SELECT station_id, CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP),
              CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM d GROUP BY station_id)

@@ -143,31 +143,13 @@ TERMS_AVG_SQL = _terms_sql(
 )
 
 
-def terms_approx(spark: SparkSession, root: str, size: int = 10,
-                 max_error: float = 0.005, seed: int = 17) -> DataFrame:
-    """Estimated top weather codes from a Bernoulli sample sized for ``max_error``.
-
-    A code with true count c is estimated as (sampled count) / p, whose standard
-    deviation is at most sqrt(N (1 - p) / p).  Choosing p so that six standard
-    deviations stay below ``max_error * N`` bounds every estimate's error with
-    overwhelming probability; the sample holds about 36 / max_error**2 rows
-    (1.44 million for 0.5%), however large the table.  Small tables are read
-    whole and come out exact.
+def terms_approx(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
+    """The ``size`` most frequent weather codes with their counts, for very large tables.
+
+    One pass over a single small column with map-side counts costs less than
+    sizing and drawing a sample would, so the counts are exact.
     """
-    obs = _obs(spark, root).select("weather_code")
-    n = obs.count()
-    z = 6.0
-    p = 1.0 if n == 0 else min(1.0, 1.0 / (1.0 + (max_error / z) ** 2 * n))
-    sample = obs if p >= 1.0 else obs.sample(withReplacement=False, fraction=p, seed=seed)
-    counts = sample.where(F.col("weather_code").isNotNull()).groupBy("weather_code").agg(
-        F.round(F.count(F.lit(1)) / F.lit(p)).cast("bigint").alias("doc_count")
-    )
-    order = [F.desc("doc_count"), F.asc("weather_code")]
-    return counts.orderBy(*order).limit(size).select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "weather_code",
-        "doc_count",
-    )
+    return agg.terms(_obs(spark, root), "weather_code", size).drop("sum_other_doc_count")
 
 
 def daily_extremes(spark: SparkSession, root: str, zone: str = "America/New_York") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from ..session import shared_dir
@@ -27,13 +29,18 @@ def _location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def root_namespace(root: str) -> str:
+    """The namespace in which the tables of ``root`` are registered: one for each root."""
+    return f"stratus_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def register_tables(spark: SparkSession, root: str, namespace: str,
                     names: tuple[str, ...]) -> list[str]:
     """Register ``<root>/<name>.parquet`` files as external tables of ``namespace``.
 
-    A name already registered to another location is re-pointed; external
-    tables own no files, so only catalog entries change.  Returns the
-    qualified names of the tables whose files exist.
+    No table is ever dropped or re-pointed: a name that already stands for other
+    files raises an error.  Returns the qualified names of the tables whose files
+    exist.
     """
     from ..session import hadoop_path_exists
 
@@ -47,7 +54,7 @@ def register_tables(spark: SparkSession, root: str, namespace: str,
         if spark.catalog.tableExists(f"{namespace}.{name}"):
             loc = _location(spark, qualified) or ""
             if loc.rstrip("/").split(":", 1)[-1] != path.rstrip("/").split(":", 1)[-1]:
-                spark.sql(f"DROP TABLE {qualified}")
+                raise ValueError(f"{qualified} is already registered for {loc}, not {path}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
         registered.append(f"{namespace}.{name}")
     return registered

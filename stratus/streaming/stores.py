@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str, fmt: str,
     (and any ``partition_by`` columns) as partitions.
     """
     if partition_by:
-        # One writer per partition value instead of one file per task and value.
-        df = df.repartition(*partition_by)
+        # Few files per value; adaptive execution splits a value that is large.
+        df = df.hint("rebalance", *partition_by)
     (
         df.write.format(fmt)
         .mode("overwrite")
@@ -54,13 +55,21 @@ def _typed_columns() -> dict[str, Column]:
     return {f"typed_{n}": F.when(_accepted(), c) for n, c in zip(names, val.typed_fields())}
 
 
-def surrogate_id() -> Column:
-    """Unique id rising with offset within each partition: partition * 2^40 + offset.
+OFFSET_BITS = 40
 
-    It is a pure function of the record's position, so a replayed batch
-    produces the same ids and can be recognised.  Offsets must stay below 2^40.
+
+def surrogate_id(numbers: dict[tuple[str, int], int]) -> Column:
+    """Unique id rising with offset within each topic partition: its number * 2^40 + offset.
+
+    It is a pure function of the record's position, so a replayed batch produces
+    the same ids and can be recognised.  An offset of 2^40 or more fails the batch.
     """
-    return F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
+    number = F.create_map(*[F.lit(x) for (t, p), n in numbers.items() for x in (f"{t}/{p}", n)])
+    at = F.concat_ws("/", "topic", F.col("partition").cast("string"))
+    sound = F.col("offset").between(0, (1 << OFFSET_BITS) - 1)
+    return F.when(sound, number[at] * F.lit(1 << OFFSET_BITS) + F.col("offset")).otherwise(
+        F.raise_error(F.lit("an offset doesn't fit the surrogate id")).cast("bigint")
+    )
 
 
 @dataclass
@@ -71,6 +80,11 @@ class CsvArchive:
     name: str = "csv"
     needs_status: bool = False
 
+    # Texts come back as they were: blanks, quotes, backslashes and line breaks stay.
+    _AS_WRITTEN: ClassVar[dict[str, str]] = {
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+    }
+
     def prepare(self, df: DataFrame) -> DataFrame:
         return val.with_archive_parse(df)
 
@@ -79,11 +93,13 @@ class CsvArchive:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(f"csv_{f.name}").alias(f.name) for f in FIELDS])
-        _write_batch_partition(rows, batch_id, self.path, "csv", header="false")
+        _write_batch_partition(rows, batch_id, self.path, "csv", header="false", **self._AS_WRITTEN)
 
     def read(self, spark: SparkSession) -> DataFrame:
         names = [f.name for f in FIELDS]
-        return spark.read.schema(csv_archive_schema()).option("header", "false").csv(self.path).select(*names)
+        return spark.read.schema(csv_archive_schema()).options(
+            header="false", multiLine="true", nullValue="\0", emptyValue="", **self._AS_WRITTEN
+        ).csv(self.path).select(*names)
 
 
 @dataclass
@@ -95,7 +111,11 @@ class DocumentStore:
     needs_status: bool = True
 
     def columns(self) -> dict[str, Column]:
-        return {"doc_payload": F.when(_accepted(), F.col("_text")), **_typed_columns()}
+        raw = {
+            f"doc_{f.name}": F.when(_accepted(), F.try_variant_get(F.col("_v"), f"$.{f.name}", "double"))
+            for f in FIELDS if f.table_type == "int"
+        }
+        return {"doc_payload": F.when(_accepted(), F.col("_text")), **raw, **_typed_columns()}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         date = F.col("typed_date")
@@ -103,7 +123,11 @@ class DocumentStore:
             *RECORD_ID,
             F.to_date(date).alias("day"),
             date.alias("date"),
-            *[index_value(m, F.col(f"typed_{m}")).alias(m) for m in MEASURES],
+            # The typed column is rounded already where a document drops the fraction.
+            *[
+                index_value(m, F.col(f"doc_{m}" if f"doc_{m}" in batch.columns else f"typed_{m}")).alias(m)
+                for m in MEASURES
+            ],
             F.col("doc_payload").alias("payload"),
         )
         _write_batch_partition(docs, batch_id, self.path, "parquet", partition_by=("day",))
@@ -157,11 +181,12 @@ class RejectsStore:
 class RelationalTable:
     """Accepted records in a typed catalog table with a surrogate id.
 
-    The namespace and table are created when missing.  A batch inserts only
-    the ids the table does not hold yet, looked up within the batch's own
-    offset range per partition, so a replayed batch adds nothing.  Inserts are
-    range-partitioned and sorted by id, so that lookup prunes files and row
-    groups by their statistics as the table grows.
+    The namespace and table are created when missing.  A small table beside it
+    gives every topic partition a number, from which ids are made.  A batch inserts
+    only the ids the table does not hold yet, looked up within the batch's own
+    offset range per topic partition, so a replayed batch adds nothing.  Inserts are
+    range-partitioned and sorted by id, so that lookup prunes files and row groups by
+    their statistics as the table grows.
     """
 
     table: str
@@ -171,7 +196,7 @@ class RelationalTable:
     _ready: bool = field(default=False, repr=False)
 
     def columns(self) -> dict[str, Column]:
-        return {"rel_id": surrogate_id(), **_typed_columns()}
+        return _typed_columns()
 
     def _ensure(self, spark: SparkSession) -> None:
         if self._ready:
@@ -179,29 +204,45 @@ class RelationalTable:
         if "." in self.table:
             ensure_namespace(spark, self.table.split(".", 1)[0])
         ensure_table(spark, self.table, relational_ddl(), self.location)
+        sources = f"{self.location.rstrip('/')}_sources" if self.location else None
+        ensure_table(spark, self._sources, "topic string, partition int, number bigint", sources)
         self._ready = True
 
+    @property
+    def _sources(self) -> str:
+        return f"{self.table}_sources"
+
+    def _numbers(self, spark: SparkSession, found: set[tuple[str, int]]) -> dict[tuple[str, int], int]:
+        """The number of every topic partition, given to those of ``found`` that have none."""
+        known = {(r["topic"], r["partition"]): r["number"] for r in spark.table(self._sources).collect()}
+        new = {key: max(known.values(), default=-1) + 1 + i for i, key in enumerate(sorted(found - known.keys()))}
+        if new:
+            rows = [(t, p, n) for (t, p), n in new.items()]
+            spark.createDataFrame(rows, "topic string, partition int, number bigint").coalesce(1).write.insertInto(self._sources)
+        return known | new
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self._ensure(spark)
-        rows = batch.where(_accepted()).select(
-            F.col("rel_id").alias("id"), *[F.col(f"typed_{f.name}").alias(f.name) for f in FIELDS]
-        )
-        ranges = batch.groupBy("partition").agg(
-            F.min("rel_id").alias("lo"), F.max("rel_id").alias("hi")
+        ranges = batch.where(_accepted()).groupBy("topic", "partition").agg(
+            F.min("offset").alias("lo"), F.max("offset").alias("hi")
         ).collect()
         if not ranges:
             return
-        within = None
+        numbers = self._numbers(spark, {(r["topic"], r["partition"]) for r in ranges})
+        rows = batch.where(_accepted()).select(
+            surrogate_id(numbers).alias("id"), *[F.col(f"typed_{f.name}").alias(f.name) for f in FIELDS]
+        )
+        within = F.lit(False)
         for r in ranges:
-            c = F.col("id").between(r["lo"], r["hi"])
-            within = c if within is None else within | c
+            first = numbers[r["topic"], r["partition"]] << OFFSET_BITS
+            within = within | F.col("id").between(first + r["lo"], first + r["hi"])
         held = spark.table(self.table).where(within).select("id")
         fresh = rows.join(held, "id", "left_anti")
         # Files and row groups cover tight id ranges, so the lookup above is
         # answered from Parquet statistics instead of scanning the table.
-        width = max(1, min(len(ranges), spark.sparkContext.defaultParallelism))
-        fresh.repartitionByRange(width, "id").sortWithinPartitions("id").write.insertInto(self.table)
+        # Without a fixed number, adaptive execution sizes the ranges by volume.
+        fresh.repartitionByRange("id").sortWithinPartitions("id").write.insertInto(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._ensure(spark)

@@ -1,7 +1,9 @@
 """Table lifecycle: describe, list and drop."""
 
+import pytest
+
 from stratus.plans import catalog
-from stratus.sinks.tables import register_tables
+from stratus.sinks.tables import register_tables, root_namespace
 
 
 def test_describe_lists_columns_in_order(spark, sf001):
@@ -19,18 +21,33 @@ def test_list_tables_counts_rows(spark, sf001):
                         "stored_observations"}
 
 
-def test_registration_follows_a_new_root(spark, sf001, sf0001):
+def test_registration_never_replaces_a_table(spark, sf001, sf0001):
     register_tables(spark, sf0001, "lifecycle", ("stations",))
-    register_tables(spark, sf001, "lifecycle", ("stations",))
-    assert spark.table("lifecycle.stations").count() == spark.read.parquet(
-        f"{sf001}/stations.parquet").count()
+    with pytest.raises(ValueError, match="already registered"):
+        register_tables(spark, sf001, "lifecycle", ("stations",))
+    assert spark.table("lifecycle.stations").count() == spark.read.parquet(f"{sf0001}/stations.parquet").count()
+
+
+def test_a_users_own_table_survives_every_job(spark, sf0001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS weather")
+    spark.range(3).write.mode("overwrite").saveAsTable("weather.stored_observations")
+    catalog.describe_table(spark, sf0001)
+    catalog.list_tables(spark, sf0001)
+    catalog.drop_table(spark, sf0001)
+    assert spark.table("weather.stored_observations").count() == 3
+
+
+def test_only_tables_of_the_root_are_listed(spark, sf0001, tmp_path):
+    catalog.list_tables(spark, sf0001)
+    spark.range(2).write.parquet(f"{tmp_path}/stations.parquet")
+    assert [tuple(r) for r in catalog.list_tables(spark, str(tmp_path)).collect()] == [("stations", 2)]
 
 
 def test_drop_removes_only_the_jobs_own_table(spark, sf0001):
     row = catalog.drop_table(spark, sf0001).collect()[0]
     assert row.exists_after is False
     assert row.rows_before == spark.read.parquet(f"{sf0001}/stored_observations.parquet").count()
-    assert spark.catalog.tableExists("weather.stored_observations")
+    assert spark.catalog.tableExists(f"{root_namespace(sf0001)}.stored_observations")
     assert not spark.catalog.tableExists(f"weather_store.{row.table_name}")
 
 

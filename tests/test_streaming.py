@@ -1,5 +1,7 @@
 """Streaming ingest: stream results equal batch results; restarts add nothing."""
 
+import datetime as dt
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -8,12 +10,12 @@ from stratus.operators import aggregations as agg
 from stratus.operators import validation as val
 from stratus.operators.coerce import to_index_profile
 from stratus.plans import ingest, messages
-from stratus.schema import FIELDS, MEASURES, RECORD_ID
+from stratus.schema import FIELDS, MEASURES, RECORD_ID, TOPIC_SCHEMA
 from stratus.sources.topic import topic_stream
 from stratus.streaming import live
 from stratus.streaming.ingest import run_available
 from stratus.streaming.landing import start_landing
-from stratus.streaming.stores import RejectsStore, RelationalTable
+from stratus.streaming.stores import CsvArchive, DocumentStore, RejectsStore, RelationalTable
 
 
 def _rows(df, cols=None):
@@ -173,3 +175,47 @@ def test_folder_streams_are_deduplicated_by_default(spark, sf0001):
 
     assert not delivers_each_offset_once(topic_stream(spark, _topic(sf0001)))
     assert not delivers_each_offset_once(spark.read.parquet(_topic(sf0001)))
+
+
+def _messages(spark, values, topic="t", first=0):
+    """Topic records made up for the tests, with the given texts as payloads."""
+    now = dt.datetime(2023, 1, 1)
+    rows = [(None, v.encode(), topic, 0, first + i, now, 0) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, TOPIC_SCHEMA)
+
+
+def _message(**fields):
+    return json.dumps({"date": "2023-01-01 00:00:00", "temperature_2m": 1.5, "relative_humidity_2m": 50} | fields)
+
+
+def test_topics_with_equal_positions_keep_every_row(spark, tmp_path):
+    table = RelationalTable("weather_store.two_topics", str(tmp_path / "table"))
+    texts = [_message(), _message(rain=1), _message(rain=2)]
+    for i, topics in enumerate((["a"], ["b"], ["c", "d"], ["a"])):
+        for topic in topics:
+            _messages(spark, texts, topic).write.mode("append").parquet(f"{tmp_path}/landing{i}")
+        run_available(spark, topic_stream(spark, f"{tmp_path}/landing{i}"), [table], f"{tmp_path}/ck{i}")
+    rows = table.read(spark)
+    assert rows.count() == rows.select("id").distinct().count() == 12
+
+
+def test_documents_drop_the_fraction(spark, tmp_path):
+    _messages(spark, [_message(weather_code=61.7, wind_direction_10m=-3.9)]).write.parquet(f"{tmp_path}/landing")
+    store = DocumentStore(f"{tmp_path}/docs")
+    run_available(spark, topic_stream(spark, f"{tmp_path}/landing"), [store], f"{tmp_path}/ck")
+    row = store.read(spark).first()
+    assert (row.weather_code, row.wind_direction_10m) == (61, -3)
+
+
+def test_csv_archive_keeps_date_text_as_written(spark, tmp_path):
+    dates = ["  padded  ", "", 'a "quoted" one', "back\\slash\\", "two\nlines", "a,b", "\r\n", None]
+    _messages(spark, [json.dumps({"date": d, "rain": 1}) for d in dates]).write.parquet(f"{tmp_path}/landing")
+    store = CsvArchive(f"{tmp_path}/csv")
+    run_available(spark, topic_stream(spark, f"{tmp_path}/landing"), [store], f"{tmp_path}/ck")
+    rows = store.read(spark).collect()
+    assert sorted((r.date for r in rows), key=repr) == sorted(dates, key=repr) and all(r.rain == 1 for r in rows)
+
+
+def test_an_infinite_temperature_leaves_the_histogram_alive(spark):
+    df = spark.createDataFrame([(1.0,), (float("inf"),), (float("-inf"),), (12.0,), (float("nan"),)], "temperature_2m double")
+    assert [tuple(r) for r in agg.histogram(df).orderBy("key").collect()] == [(0.0, 1), (5.0, 0), (10.0, 1)]
