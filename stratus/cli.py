@@ -14,9 +14,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from .plans import backfill, catalog, ingest, messages, reports, searches
+from .plans import backfill, catalog, history, ingest, messages, reports, searches
 
-_MODULES = (searches, messages, backfill, ingest, catalog, reports)
+_MODULES = (searches, messages, backfill, ingest, catalog, reports, history)
 
 
 def jobs() -> dict[str, Callable]:

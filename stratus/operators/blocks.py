@@ -101,11 +101,10 @@ def grid(blocks: DataFrame) -> DataFrame:
     )
 
 
-def daily_temperature_extremes(blocks: DataFrame) -> DataFrame:
-    """Per block: largest and smallest non-NaN temperature, widened to double."""
+def temperature_extremes() -> list[Column]:
+    """A block's largest and smallest non-NaN temperature, widened to double."""
     t = F.filter(variable_array("temperature_2m"), lambda x: ~F.isnan(x))
-    return blocks.select(
-        "station_id", "day", "block_id",
+    return [
         F.array_max(t).cast("double").alias("temperature_2m_max"),
         F.array_min(t).cast("double").alias("temperature_2m_min"),
-    )
+    ]

@@ -27,21 +27,22 @@ def infer_fields(records: DataFrame) -> DataFrame:
 
     Columns: field, type, records (objects holding the key), nulls (those
     where it is null).  ``type`` is the common kind of the non-null values,
-    ``string`` when kinds mix and ``void`` when all are null.  Keys are
-    exploded inside each task; the record-identity shuffle then carries only
-    (record, key, kind) and the per-key totals aggregate partially.
+    ``string`` when kinds mix and ``void`` when all are null.  The
+    record-identity shuffle carries one row per record with its keys and kinds;
+    they are exploded after it, and the per-key totals aggregate partially.
     """
     # Non-objects explode to no members (null map), so no filter on status is
     # needed; a filter there would be pushed into the parse and repeat it.
     classified = classify(records)
     is_object = F.col("status").isin(*_OBJECT_STATUSES)
     obj = F.when(is_object, F.variant_get(F.col("_v"), "$", "map<string,variant>"))
-    members = classified.select(*RECORD_ID, F.explode(obj).alias("field", "_m")).select(
-        *RECORD_ID, "field", _kind_name(F.schema_of_variant(F.col("_m"))).alias("kind")
+    kinds_of = F.transform(
+        F.map_entries(obj),
+        lambda m: F.struct(m["key"].alias("field"), _kind_name(F.schema_of_variant(m["value"])).alias("kind")),
     )
     # Copies of a record agree on every key and kind, so a plain distinct
     # collapses them with a hash aggregate.
-    distinct = members.distinct()
+    distinct = classified.select(*RECORD_ID, kinds_of.alias("_members")).distinct().select(F.inline("_members"))
     per_field = distinct.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("kind").isNull()).alias("nulls"),

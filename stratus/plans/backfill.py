@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_sequence
+from ..functions.values import finite
 from ..operators import blocks as blk
 from ..operators import validation as val
 from ..schema import DAILY_MAX, DAILY_MIN, MEASURES
 from ..session import hadoop_list, hadoop_touch, prepare, run_dir
 from ..sinks.topic import publish
+from ..sources.archive import land_blocks, station_days
 from ..sources.tables import read_table
 
 
@@ -48,16 +50,15 @@ def chosen_blocks(days: DataFrame, blocks: DataFrame) -> DataFrame:
     return blk.latest_blocks(needed)
 
 
-def backfill_messages(days: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Valid hourly messages for the given request days.
+def valid_hours(days: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The hourly rows that can be sent as messages for the given request days.
 
     Blocks are matched to request days one row per block, and only then
     expanded to hours, so the join moves blocks rather than hourly rows.
-    Each candidate row is checked against the message schema before it is
-    encoded; rows lacking a required measure (absent, not requested or NaN)
-    are skipped.
+    Each candidate row is checked against the message schema; rows lacking a
+    required measure (absent, not requested or NaN) are skipped.
 
-    Columns: request_id, block_id, date, value (JSON text).
+    Columns: request_id, block_id, date and the twelve measures.
     """
     chosen = chosen_blocks(days, blocks)
     matched = days.select("request_id", "station_id", "day", "hourly").join(
@@ -65,8 +66,12 @@ def backfill_messages(days: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     rows = blk.expand(matched, carry=("request_id", "block_id", "hourly"))
     kept = [F.when(F.array_contains("hourly", m), F.col(m)).alias(m) for m in MEASURES]
-    candidates = rows.select("request_id", "block_id", "date", *kept)
-    return candidates.where(val.row_conforms()).select(
+    return rows.select("request_id", "block_id", "date", *kept).where(val.row_conforms())
+
+
+def backfill_messages(days: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Valid hourly messages: request_id, block_id, date, value (JSON text)."""
+    return valid_hours(days, blocks).select(
         "request_id", "block_id", "date", val.encode_message().alias("value")
     )
 
@@ -153,16 +158,34 @@ def archive_backfill_resume(spark: SparkSession, root: str, runs: int = 3) -> Da
     return ledger.messages()
 
 
+def archive_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archive's answer for every requested station-day, each asked for once.
+
+    The stored blocks answer as the archive does, with a day's latest block.
+    """
+    requests, blocks = _inputs(spark, root)
+    folder = run_dir(spark, "archive-fetch") + "/blocks"
+    landed = land_blocks(requests, lambda days: chosen_blocks(days, blocks), folder)
+    return station_days(requests).select("station_id", "day").join(landed, ["station_id", "day"], "left").select(
+        "station_id", "day", F.col("block_id").isNotNull().alias("found"),
+        "block_id", "start_s", "end_s", "step_s", "variables", "values",
+    )
+
+
+def _asking_for_extremes(requests: DataFrame) -> DataFrame:
+    daily = F.coalesce(F.col("daily"), F.array().cast("array<string>"))
+    return requests.where(F.array_contains(daily, DAILY_MAX) | F.array_contains(daily, DAILY_MIN))
+
+
 def archive_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Daily maximum and minimum temperature for requests that ask for them."""
     requests, blocks = _inputs(spark, root)
-    daily = F.coalesce(F.col("daily"), F.array().cast("array<string>"))
-    asking = requests.where(
-        F.array_contains(daily, DAILY_MAX) | F.array_contains(daily, DAILY_MIN)
+    days = request_days(_asking_for_extremes(requests))
+    # Only the figures of each block are shuffled, not its arrays.
+    figures = blocks.select(
+        "station_id", "day", "block_id", "fetched_at", blk.arrays_fit_grid().alias("fits"), *blk.temperature_extremes()
     )
-    days = request_days(asking)
-    chosen = chosen_blocks(days, blocks).where(blk.arrays_fit_grid())
-    ext = blk.daily_temperature_extremes(chosen)
+    ext = blk.latest_blocks(figures).where("fits")
     want = F.coalesce(F.col("daily"), F.array().cast("array<string>"))
     return days.join(ext, ["station_id", "day"]).select(
         "request_id", "day",
@@ -171,6 +194,71 @@ def archive_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def request_extremes_vs_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered daily extremes beside those of the hours published for the same request day.
+
+    Delivered extremes must enclose the published hours; ``consistent`` is null
+    where nothing can be compared.
+    """
+    requests, blocks = _inputs(spark, root)
+    days = request_days(_asking_for_extremes(requests))
+    latest = blk.latest_blocks(blocks.select("station_id", "day", "block_id", "fetched_at")).drop("fetched_at")
+    delivered = read_table(spark, root, "archive_daily").select(
+        "block_id", *[finite(blk.variable_array(v).cast("double")).alias(v) for v in (DAILY_MAX, DAILY_MIN)]
+    )
+    published = valid_hours(days, blocks).groupBy("request_id", "block_id").agg(
+        F.count(F.lit(1)).alias("published_hours"),
+        F.max("temperature_2m").alias("published_max"),
+        F.min("temperature_2m").alias("published_min"),
+    )
+    high = F.col("published_max") <= F.col("delivered_max")
+    low = F.col("published_min") >= F.col("delivered_min")
+    both = days.join(latest, ["station_id", "day"]).join(delivered, "block_id", "left").join(
+        published, ["request_id", "block_id"], "left"
+    )
+    return both.select(
+        "request_id", "day", "block_id",
+        F.when(F.array_contains("daily", DAILY_MAX), F.col(DAILY_MAX)).alias("delivered_max"),
+        F.when(F.array_contains("daily", DAILY_MIN), F.col(DAILY_MIN)).alias("delivered_min"),
+        "published_max", "published_min",
+        F.coalesce("published_hours", F.lit(0).cast("bigint")).alias("published_hours"),
+    ).withColumn("consistent", F.coalesce(high & low, high, low))
+
+
+REQUEST_EXTREMES_VS_HOURLY_SQL = """
+WITH d AS (
+  SELECT request_id, station_id, hourly, daily,
+         CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP),
+              INTERVAL 1 DAY)) AS DATE) AS day
+  FROM backfill_requests
+  WHERE end_date IS NOT NULL AND start_date <= end_date
+    AND (list_contains(daily, 'temperature_2m_max') OR list_contains(daily, 'temperature_2m_min'))),
+b AS (
+  SELECT *, len(list_filter(values, lambda x: len(x) != CAST(ceil((end_s - start_s) / step_s) AS BIGINT))) = 0 AS fits,
+         row_number() OVER (PARTITION BY station_id, day ORDER BY fetched_at DESC, block_id DESC) AS rn
+  FROM archive_blocks),
+j AS (SELECT d.*, b.block_id, b.variables, b.values, b.fits
+      FROM d JOIN b ON d.station_id = b.station_id AND d.day = b.day AND b.rn = 1),
+h AS (SELECT request_id, block_id, unnest(values[list_position(variables, 'temperature_2m')]) AS t,
+             unnest(values[list_position(variables, 'relative_humidity_2m')]) AS humidity
+      FROM j WHERE fits AND list_has_all(hourly, ['temperature_2m', 'relative_humidity_2m'])
+               AND list_has_all(variables, ['temperature_2m', 'relative_humidity_2m'])),
+p AS (SELECT request_id, block_id, count(*) AS n, CAST(max(t) AS DOUBLE) AS hi, CAST(min(t) AS DOUBLE) AS lo
+      FROM h WHERE NOT isnan(t) AND NOT isnan(humidity) GROUP BY 1, 2),
+e AS (SELECT block_id, CAST(values[list_position(variables, 'temperature_2m_max')] AS DOUBLE) AS hi,
+             CAST(values[list_position(variables, 'temperature_2m_min')] AS DOUBLE) AS lo FROM archive_daily),
+r AS (SELECT j.request_id, j.day, j.block_id,
+             CASE WHEN list_contains(daily, 'temperature_2m_max') AND NOT isnan(e.hi) THEN e.hi END AS delivered_max,
+             CASE WHEN list_contains(daily, 'temperature_2m_min') AND NOT isnan(e.lo) THEN e.lo END AS delivered_min,
+             p.hi AS published_max, p.lo AS published_min, coalesce(p.n, 0) AS published_hours
+      FROM j LEFT JOIN e ON j.block_id = e.block_id
+             LEFT JOIN p ON j.block_id = p.block_id AND j.request_id = p.request_id)
+SELECT *, coalesce(published_max <= delivered_max AND published_min >= delivered_min,
+                   published_max <= delivered_max, published_min >= delivered_min) AS consistent
+FROM r
+"""
+
+
 def day_sequence_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every day of every request's range, both ends included."""
     requests, _ = _inputs(spark, root)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..schema import MEASURES
 from ..session import prepare, run_dir
 from .messages import _ACCEPTED_ROWS_SQL, _CLASSIFIED_RECORDS_SQL
 from ..sources.tables import table_path
@@ -119,14 +120,23 @@ def live_terms(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     return _live(spark, root, live.terms_aggregate(size), "live-terms")
 
 
+def live_terms_avg(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
+    """Mean temperature of the top weather codes kept current over the stream."""
+    return _live(spark, root, live.terms_avg_aggregate(size), "live-terms-avg")
+
+
+def live_global_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean temperature and humidity extremes kept current over the stream."""
+    return _live(spark, root, live.global_aggregate(), "live-global")
+
+
+def live_station_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's newest observation kept current; late messages never replace it."""
+    return _live(spark, root, live.station_latest_aggregate(), "live-station-latest")
+
+
 # DuckDB statements of what each stream job's store holds after the run.  They
 # build on the message rules stated in DuckDB SQL beside the batch jobs.
-_MEASURES = (
-    "temperature_2m", "relative_humidity_2m", "rain", "snowfall", "weather_code",
-    "surface_pressure", "cloud_cover", "cloud_cover_low", "cloud_cover_high",
-    "wind_direction_10m", "wind_direction_100m", "soil_temperature_28_to_100cm",
-)
-
 RAW_TOPIC_LANDING_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset",
        "timestamp", timestampType
@@ -142,7 +152,7 @@ UNION ALL SELECT 'rejects', count(*) FILTER (WHERE status <> 'accepted') FROM c
 
 TOPIC_TO_RELATIONAL_TABLE_SQL = _ACCEPTED_ROWS_SQL + (
     'SELECT CAST("partition" AS BIGINT) * 1099511627776 + "offset" AS id, date, '
-    + ", ".join(_MEASURES) + " FROM a"
+    + ", ".join(MEASURES) + " FROM a"
 )
 
 
@@ -157,7 +167,7 @@ def _index_sql(m: str) -> str:
 TOPIC_TO_DOCUMENT_STORE_SQL = (
     _ACCEPTED_ROWS_SQL.replace(" FROM c WHERE status = 'accepted') ", ", txt FROM c WHERE status = 'accepted') ")
     + 'SELECT topic, "partition", "offset", CAST(date AS DATE) AS day, date, '
-    + ", ".join(_index_sql(m) for m in _MEASURES) + ", txt AS payload FROM a"
+    + ", ".join(_index_sql(m) for m in MEASURES) + ", txt AS payload FROM a"
 )
 
 LIVE_DAILY_AGGREGATES_SQL = _ACCEPTED_ROWS_SQL + """
@@ -189,3 +199,27 @@ LIVE_STATION_DAILY_MEAN_SQL = _ACCEPTED_ROWS_SQL + """
 SELECT station_code, CAST(date AS DATE) AS day, count(*) AS doc_count, avg(temperature_2m) AS avg_temperature
 FROM a WHERE station_code IS NOT NULL GROUP BY 1, 2
 """
+
+LIVE_TERMS_AVG_SQL = _ACCEPTED_ROWS_SQL + """
+, codes AS (SELECT weather_code, count(*) AS doc_count, avg(temperature_2m) AS avg_temperature
+            FROM a WHERE weather_code IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY doc_count DESC, weather_code) AS rk FROM codes)
+SELECT CAST(rk AS INTEGER) AS rank, weather_code, doc_count,
+       CAST((SELECT sum(doc_count) FROM codes) - (SELECT sum(doc_count) FROM ranked WHERE rk <= 10)
+            AS BIGINT) AS sum_other_doc_count, avg_temperature
+FROM ranked WHERE rk <= 10
+"""
+
+LIVE_GLOBAL_METRICS_SQL = _ACCEPTED_ROWS_SQL + """
+SELECT count(*) AS doc_count, avg(temperature_2m) AS avg_temperature,
+       max(relative_humidity_2m) AS max_humidity, min(relative_humidity_2m) AS min_humidity FROM a
+"""
+
+LIVE_STATION_LATEST_SQL = _ACCEPTED_ROWS_SQL + f"""
+SELECT station_code, date, {", ".join(MEASURES)}, topic, "partition", "offset"
+FROM (SELECT a.*, row_number() OVER (PARTITION BY station_code
+        ORDER BY date DESC, r."timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM a JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records) r
+      USING (topic, "partition", "offset") WHERE station_code IS NOT NULL)
+WHERE rn = 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..operators.schema_inference import infer_fields
+from ..schema import MEASURES
 from ..session import prepare
 from ..sources.tables import read_table
 
@@ -58,7 +59,6 @@ def stored_to_messages(spark: SparkSession, root: str) -> DataFrame:
     A row is sent only when it conforms to the message schema (both required
     measures present and not NaN); null and NaN measures are left out.
     """
-    from ..schema import MEASURES
     from ..session import run_dir
     from ..sinks.topic import publish
     from ..sources.tables import stored_observations
@@ -78,14 +78,9 @@ def stored_to_messages(spark: SparkSession, root: str) -> DataFrame:
 # accepts bare NaN and repeated keys, so both are checked explicitly: NaN and
 # Infinity tokens outside string literals, and top-level keys seen twice.
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
-_MEASURE_KEYS = (
-    "temperature_2m", "relative_humidity_2m", "rain", "snowfall", "weather_code",
-    "surface_pressure", "cloud_cover", "cloud_cover_low", "cloud_cover_high",
-    "wind_direction_10m", "wind_direction_100m", "soil_temperature_28_to_100cm",
-)
 _WRONG_MEASURE = " OR ".join(
     f"(json_type(doc, '$.{m}') IS NOT NULL AND json_type(doc, '$.{m}') NOT IN {_NUMBER_TYPES})"
-    for m in _MEASURE_KEYS
+    for m in MEASURES
 )
 _CLASSIFIED_RECORDS_SQL = f"""
 WITH r AS (
@@ -134,7 +129,7 @@ _ACCEPTED_ROWS_SQL = (
     _CLASSIFIED_RECORDS_SQL
     + ", a AS (SELECT topic, \"partition\", \"offset\", try(decode(key)) AS station_code, "
     + "try_strptime(date_text, '%Y-%m-%d %H:%M:%S') AS date, "
-    + ", ".join(_typed_sql(m) for m in _MEASURE_KEYS)
+    + ", ".join(_typed_sql(m) for m in MEASURES)
     + " FROM c WHERE status = 'accepted') "
 )
 

@@ -17,7 +17,7 @@ from ..operators import validation as val
 from ..schema import MEASURES
 from ..session import prepare
 from ..sources.tables import read_table, stored_observations
-from .backfill import _BLOCK_COLUMNS, request_days
+from .backfill import request_days
 
 
 def station_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -92,12 +92,12 @@ def backfill_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     prepare(spark)
     requests = read_table(spark, root, "backfill_requests")
-    blocks = read_table(spark, root, "archive_blocks").select(*_BLOCK_COLUMNS)
+    blocks = read_table(spark, root, "archive_blocks")
     days = request_days(requests).select("request_id", "station_id", "day")
-    wanted = days.select("station_id", "day").distinct()
-    latest = blk.latest_blocks(blocks.join(wanted, ["station_id", "day"], "left_semi")).select(
-        "station_id", "day", blk.arrays_fit_grid().alias("_fits")
-    )
+    # Only whether a block fits is shuffled, not its arrays.
+    latest = blk.latest_blocks(
+        blocks.select("station_id", "day", "block_id", "fetched_at", blk.arrays_fit_grid().alias("_fits"))
+    ).select("station_id", "day", "_fits")
     per_day = days.join(latest, ["station_id", "day"], "left")
     counts = per_day.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("requested_days"),

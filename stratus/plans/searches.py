@@ -297,17 +297,14 @@ FROM s LEFT JOIN c ON s.station_id = c.station_id AND s.day = c.day
 def station_local_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Highest and lowest temperature per station and local day in its own zone.
 
-    Stations are a dimension: the join broadcasts them when their size is
-    within the broadcast limit and shuffles otherwise; AQE splits the hot
-    station's partition in the shuffled case.
+    Stations are a dimension: Spark broadcasts them while their bytes are within
+    its threshold and shuffles otherwise, splitting the hot station's partition.
     """
-    from ..operators.joins import join_dimension
-
     obs = _obs(spark, root).where(F.col("station_id").isNotNull()).select(
         "station_id", "date", "temperature_2m"
     )
     stations = read_table(spark, root, "stations").select("station_id", "timezone")
-    joined = join_dimension(spark, obs, stations, "station_id")
+    joined = obs.join(stations, "station_id")
     day = local_day(F.col("date"), F.coalesce(F.col("timezone"), F.lit("UTC")))
     return agg.extremes(joined, "temperature_2m", day, by=["station_id"])
 

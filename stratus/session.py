@@ -66,3 +66,9 @@ def hadoop_list(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def hadoop_delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

@@ -1,12 +1,11 @@
 """Distributed fetch of hourly day blocks from a weather archive service.
 
-Each backfill request is split into its days; the request-days are spread
-over tasks and every task asks the archive for its days, one call per day as
-the service is queried, so fetching scales with the cluster instead of one
-loop.  The transport is pluggable: :func:`http_transport` calls a JSON
+The days that backfill requests ask for are spread over tasks, each station-day
+once, and every task asks the archive for its days, one call per day as the
+service is queried, so fetching scales with the cluster instead of one loop.  The transport is pluggable: :func:`http_transport` calls a JSON
 archive endpoint; tests and offline runs pass any function with the same
-shape.  Fetched blocks have the archive_blocks layout and are meant to be
-landed as a table, which every later run reads instead of refetching.
+shape.  Fetched blocks are landed as a table that the backfill reads, and later
+runs ask only for days that it lacks.
 """
 
 from __future__ import annotations
@@ -24,14 +23,17 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import day_sequence
 from ..schema import HOURLY_VARIABLES
+from ..session import hadoop_path_exists
 
 BLOCK_DDL = (
-    "request_id bigint, station_id bigint, day date, latitude double, longitude double, "
-    "timezone string, start_s bigint, end_s bigint, step_s int, variables array<string>, "
-    "values array<array<float>>, fetched_at timestamp"
+    "station_id bigint, day date, start_s bigint, end_s bigint, step_s int, "
+    "variables array<string>, values array<array<float>>, fetched_at timestamp"
 )
+# More days than the calendar has up to the year 9999.
+_DAYS = 4_000_000
+_ANSWERS_AT_ONCE = 256
 
-# A transport takes one request-day and returns its block fields
+# A transport takes one station-day and returns its block fields
 # (start_s, end_s, step_s, variables, values), or None when the archive has no data.
 Transport = Callable[[dict], dict | None]
 
@@ -84,32 +86,59 @@ def _fetcher(transport: Transport) -> Callable[[Iterable[pd.DataFrame]], Iterato
     columns = [c.split()[0] for c in BLOCK_DDL.split(", ")]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[dict] = []
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
-                req["hourly"] = list(req["hourly"]) if req["hourly"] is not None else []
-                block = transport(req)
+                block = transport({**req, "hourly": list(HOURLY_VARIABLES)})
                 if block is None:
                     continue
-                out.append({**{k: req[k] for k in ("request_id", "station_id", "day", "latitude",
-                                                     "longitude", "timezone")},
-                            **block, "fetched_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc))})
+                now = pd.Timestamp(_dt.datetime.now(_dt.timezone.utc))
+                out.append({"station_id": req["station_id"], "day": req["day"], **block, "fetched_at": now})
+                if len(out) == _ANSWERS_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        if out:
             yield pd.DataFrame(out, columns=columns)
 
     return run
 
 
-def fetch_blocks(requests: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
-    """One block per requested day that the archive can serve.
+def station_days(requests: DataFrame) -> DataFrame:
+    """Every station-day that ``requests`` ask for, once, with its place and time zone.
 
-    Requests are expanded to their days (none when reversed or open), spread
-    over ``tasks`` partitions (default: the cluster's parallelism) and fetched
-    inside the tasks.
+    Reversed and open ranges ask for none.
     """
     days = requests.select(
-        "request_id", "station_id", "latitude", "longitude", "timezone",
-        F.coalesce("hourly", F.array(*[F.lit(v) for v in HOURLY_VARIABLES])).alias("hourly"),
+        "station_id", F.struct("timezone", "latitude", "longitude").alias("place"),
         F.explode(day_sequence(F.col("start_date"), F.col("end_date"))).alias("day"),
     )
-    n = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return days.repartition(n, "request_id", "day").mapInPandas(_fetcher(transport), BLOCK_DDL)
+    # Of several requests, one that names a time zone wins.
+    return days.groupBy("station_id", "day").agg(F.max("place").alias("place")).select("station_id", "day", "place.*")
+
+
+def fetch_blocks(days: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
+    """One block with all hourly variables per station-day that the archive can serve.
+
+    ``days`` comes from :func:`station_days`; it is spread over ``tasks`` partitions
+    (default: the cluster's parallelism) and fetched inside the tasks.
+    """
+    n = tasks or days.sparkSession.sparkContext.defaultParallelism
+    return days.repartition(n, "station_id", "day").mapInPandas(_fetcher(transport), BLOCK_DDL)
+
+
+def land_blocks(requests: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Fetch the requested station-days that ``folder`` lacks; returns all blocks landed there.
+
+    ``fetch`` takes station-days and returns their blocks, such as
+    :func:`fetch_blocks` with a transport.  Days without an answer are asked for
+    again next time.  ``block_id`` numbers the station-days, so it is unique.
+    """
+    spark, schema = requests.sparkSession, f"block_id bigint, {BLOCK_DDL}"
+    days = station_days(requests)
+    if hadoop_path_exists(spark, folder):
+        landed = spark.read.schema(schema).parquet(folder).select("station_id", "day")
+        days = days.join(landed, ["station_id", "day"], "left_anti")
+    number = F.col("station_id") * F.lit(_DAYS) + F.date_diff("day", F.lit("0001-01-01").cast("date"))
+    names = [c.split()[0] for c in schema.split(", ")]
+    fetch(days).withColumn("block_id", number).select(*names).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)

@@ -18,33 +18,26 @@ from .tables import stream_glob
 def topic_stream(spark: SparkSession, path: str | None = None,
                  kafka: Mapping[str, str] | None = None,
                  starting_offsets: str = "earliest",
-                 max_files_per_trigger: int | None = None,
-                 widen: bool = True) -> DataFrame:
+                 batch_bytes: int = 32 << 30, batch_records: int = 100_000_000) -> DataFrame:
     """Streaming DataFrame of topic records (key, value, topic, partition, offset, ...).
 
     ``starting_offsets`` applies to Kafka on the first run only; afterwards
     the checkpoint decides.  For a folder, see ``position_at_latest`` in the
-    streaming package.  A folder of a few large files yields few tasks per
-    micro-batch; with ``widen`` the records are spread over one partition per
-    core before the CPU-bound parsing.  For Kafka, set ``minPartitions``.
+    streaming package.  A backlog is read in micro-batches of about ``batch_bytes``
+    of files, or ``batch_records`` Kafka records; nothing is skipped.
     """
     if kafka:
         return (
             spark.readStream.format("kafka")
-            .options(**kafka)
+            .options(**{"maxOffsetsPerTrigger": str(batch_records), **kafka})
             .option("startingOffsets", starting_offsets)
             .load()
             .select(*[f.name for f in TOPIC_SCHEMA.fields])
         )
     if path is None:
         raise ValueError("give a folder path or Kafka options")
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(stream_glob(path))
-    if widen:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxBytesPerTrigger", str(batch_bytes))
+    return reader.parquet(stream_glob(path))
 
 
 def delivers_each_offset_once(records: DataFrame) -> bool:

@@ -10,21 +10,34 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+_STATE_STORE = {
+    # State lies on disk, so its size isn't bound by executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def start_with_state_partitions(spark: SparkSession, start: Callable[[], T],
                                 partitions: int | None = None) -> T:
-    """Run ``start`` with the shuffle width a new stream's state is created with.
+    """Run ``start`` with the state settings a new stream is created with.
 
-    A stateful stream keeps the number of state partitions it first started
-    with for its whole life, so it is chosen here from the cluster's
-    parallelism rather than inherited from whatever the session's batch
-    setting is.  The session's own setting is restored afterwards; a query
-    restarted from a checkpoint keeps its recorded width regardless.
+    A stateful stream keeps its number of state partitions and its state store
+    for its whole life, so they are chosen here, the number from the cluster's
+    parallelism, rather than inherited from the session's batch settings.  The
+    session's own settings are restored afterwards; a query restarted from a
+    checkpoint keeps what was recorded there.
     """
     width = partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(width))
+    wanted = {"spark.sql.shuffle.partitions": str(width), **_STATE_STORE}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

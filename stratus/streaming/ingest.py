@@ -1,8 +1,8 @@
 """One read of the topic delivered to several stores.
 
-The stream is classified row by row, narrowed to the columns the stores
-need, collapsed by record identity, observed for per-batch outcome counts,
-and handed to ``foreachBatch``.  Each micro-batch is cached once and written
+The stream is collapsed by record identity, which also spreads it over the
+cluster, classified row by row, narrowed to the columns the stores need,
+observed for per-batch outcome counts, and handed to ``foreachBatch``.  Each micro-batch is cached once and written
 to every store.  Each store keeps its own commit log under the checkpoint
 folder: after a failure the batch is replayed and only the stores that had
 not committed it write it, and their writes replace rather than add.
@@ -47,6 +47,8 @@ def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | None = N
     """
     if dedupe is None:
         dedupe = not delivers_each_offset_once(records)
+    if dedupe:
+        records = records.dropDuplicates(list(RECORD_ID))
     with_status = needs_status(stores)
     prepared = val.classify(records) if with_status else records
     for store in stores:
@@ -56,8 +58,7 @@ def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | None = N
     for store in stores:
         cols.update(store.columns())
     status = ["status"] if with_status else []
-    narrow = prepared.select(*RECORD_ID, *status, *[c.alias(n) for n, c in cols.items()])
-    return narrow.dropDuplicates(list(RECORD_ID)) if dedupe else narrow
+    return prepared.select(*RECORD_ID, *status, *[c.alias(n) for n, c in cols.items()])
 
 
 def _commit_marker(checkpoint: str, store_name: str, batch_id: int) -> str:

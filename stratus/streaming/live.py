@@ -8,7 +8,8 @@ batch's own partition (a replayed batch overwrites its partition), and the
 current result is the latest row per bucket.  Every ``snapshot_every``
 batches the current rows are also written as a snapshot, so a reader takes
 the latest snapshot plus only the batches after it, however long the stream
-has run.  Gap filling and top-N ranking apply when the result is read, as
+has run.  Updates that an older snapshot covers are removed by the run that
+wrote them.  Gap filling and top-N ranking apply when the result is read, as
 they depend on all buckets together.
 """
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregations as agg
 from ..operators import validation as val
-from ..schema import FIELDS, RECORD_ID
-from ..session import hadoop_list
+from ..schema import FIELDS, MEASURES, RECORD_ID
+from ..session import hadoop_delete, hadoop_list
 from ..sources.topic import delivers_each_offset_once
 from .config import start_with_state_partitions
 from .stores import BATCH_COLUMN, _write_batch_partition
@@ -37,15 +38,14 @@ def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
     into a null bucket that is dropped when the result is read, so no filter
     sits in the streaming plan where it could be pushed into the parse.
     """
-    classified = val.classify(records)
+    if dedupe is None:
+        dedupe = not delivers_each_offset_once(records)
+    classified = val.classify(records.dropDuplicates(list(RECORD_ID)) if dedupe else records)
     accepted = F.col("status") == val.ACCEPTED
     typed = {f.name: F.when(accepted, c) for f, c in zip(FIELDS, val.typed_fields())}
     for n, c in (extra or {}).items():
         typed[n] = F.when(accepted, c)
-    narrow = classified.select(*RECORD_ID, "status", *[c.alias(n) for n, c in typed.items()])
-    if dedupe is None:
-        dedupe = not delivers_each_offset_once(records)
-    return narrow.dropDuplicates(list(RECORD_ID)) if dedupe else narrow
+    return classified.select(*RECORD_ID, "status", *[c.alias(n) for n, c in typed.items()])
 
 
 SNAPSHOTS = "_snapshots"
@@ -66,10 +66,16 @@ class LiveAggregate:
               state_partitions: int | None = None):
         aggregated = self.build(accepted_stream(records, self.extra, dedupe))
 
+        mine: list[int] = []
+
         def append(batch: DataFrame, batch_id: int) -> None:
             _write_batch_partition(batch, batch_id, path, "parquet")
+            mine.append(batch_id)
             if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
                 self._snapshot(batch.sparkSession, path, batch_id)
+                # Readers may still use the snapshot before this one, and the updates after it.
+                while mine and mine[0] <= batch_id - self.snapshot_every:
+                    hadoop_delete(batch.sparkSession, f"{path}/{BATCH_COLUMN}={mine.pop(0)}")
 
         writer = (
             aggregated.writeStream.outputMode("update")
@@ -171,3 +177,49 @@ def terms_aggregate(size: int = 10) -> LiveAggregate:
             latest.where(F.col("weather_code").isNotNull()), "weather_code", size
         ),
     )
+
+
+def terms_avg_aggregate(size: int = 10) -> LiveAggregate:
+    def build(acc: DataFrame) -> DataFrame:
+        return acc.groupBy("weather_code").agg(
+            F.count(F.lit(1)).alias("doc_count"), agg.mean_of("temperature_2m").alias("avg_temperature")
+        )
+
+    return LiveAggregate(
+        keys=("weather_code",), build=build,
+        finish=lambda latest: agg.rank_terms(
+            latest.where(F.col("weather_code").isNotNull()), "weather_code", size, ["avg_temperature"]
+        ),
+    )
+
+
+def global_aggregate() -> LiveAggregate:
+    def build(acc: DataFrame) -> DataFrame:
+        return acc.groupBy().agg(
+            F.count("date").alias("doc_count"),
+            agg.mean_of("temperature_2m").alias("avg_temperature"),
+            F.max("relative_humidity_2m").alias("max_humidity"),
+            F.min("relative_humidity_2m").alias("min_humidity"),
+        )
+
+    return LiveAggregate(
+        keys=(), build=build,
+        finish=lambda latest: latest.withColumn("doc_count", F.coalesce("doc_count", F.lit(0).cast("bigint"))),
+    )
+
+
+def station_latest_aggregate() -> LiveAggregate:
+    """The record with the latest date per station; ties go to the one sent last."""
+    order = ("date", "timestamp", *RECORD_ID)
+
+    def build(acc: DataFrame) -> DataFrame:
+        latest = F.max(F.struct(*order, *MEASURES)).alias("latest")
+        return acc.groupBy("station_code").agg(latest).select("station_code", "latest.*")
+
+    return LiveAggregate(
+        keys=("station_code",), build=build,
+        finish=lambda latest: latest.where(F.col("station_code").isNotNull()).select(
+            "station_code", "date", *MEASURES, *RECORD_ID
+        ),
+        extra={"station_code": F.col("key").cast("string"), "timestamp": F.col("timestamp")},
+    )

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "stations", "backfill_requests", "archive_blocks", "topic_records", "stored_observations",
+    "stations", "backfill_requests", "archive_blocks", "archive_daily", "topic_records", "stored_observations",
     "events",
 )
 

@@ -5,9 +5,11 @@ import json
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from stratus.operators import blocks as blk
-from stratus.sources.archive import fetch_blocks, http_transport
+from stratus.plans import backfill
+from stratus.sources.archive import fetch_blocks, http_transport, land_blocks
 
 
 # Ship this module's fake transport to the Python workers by value.
@@ -34,13 +36,35 @@ def _fake_transport(req):
             "variables": req["hourly"], "values": [[1.0, 2.0, float(req["day"].day)]] * len(req["hourly"])}
 
 
-def test_fetch_gives_one_block_per_served_day(spark):
-    blocks = fetch_blocks(_requests(spark), _fake_transport, tasks=3)
-    got = sorted((r.request_id, r.day) for r in blocks.collect())
-    assert got == [(1, dt.date(2021, 3, 1)), (1, dt.date(2021, 3, 3))]
-    rows = blk.to_rows(blocks.withColumnRenamed("request_id", "block_id"))
-    assert rows.count() == 6
+def test_fetched_blocks_are_landed_once_and_published(spark, tmp_path):
+    requests, folder, asked = _requests(spark), str(tmp_path / "blocks"), []
+
+    def fetch(days):
+        asked.append(sorted((r.station_id, r.day) for r in days.collect()))
+        return fetch_blocks(days, _fake_transport, tasks=3)
+
+    twice = requests.union(requests.withColumn("request_id", F.col("request_id") + 10))
+    blocks = land_blocks(twice, fetch, folder)
+    got = sorted((r.station_id, r.day) for r in blocks.collect())
+    assert got == [(10, dt.date(2021, 3, 1)), (10, dt.date(2021, 3, 3))]
+    assert blocks.where("block_id IS NOT NULL").select("block_id").distinct().count() == 2
+    assert land_blocks(twice, fetch, folder).count() == 2
+    assert asked == [[(10, dt.date(2021, 3, d)) for d in (1, 2, 3)], [(10, dt.date(2021, 3, 2))]]
+    rows = blk.to_rows(blocks)
     assert sorted(r.rain for r in rows.collect()) == [1.0, 1.0, 1.0, 2.0, 2.0, 3.0]
+    wanted = twice.withColumns({"hourly": F.array(F.lit("temperature_2m"), F.lit("relative_humidity_2m")), "daily": F.array()})
+    assert backfill.backfill_messages(backfill.request_days(wanted), blocks).count() == 12
+
+
+def test_landed_blocks_publish_what_the_archive_does(spark, sf0001):
+    requests = spark.read.parquet(f"{sf0001}/backfill_requests.parquet")
+    fetched = backfill.archive_fetch(spark, sf0001)
+    landed = fetched.where("found").withColumn("fetched_at", F.current_timestamp())
+    days = backfill.request_days(requests)
+    got = backfill.backfill_messages(days, landed).select("request_id", "date", "value")
+    want = backfill.archive_backfill_publish(spark, sf0001).select("request_id", "date", "value")
+    assert fetched.count() == days.select("station_id", "day").distinct().count()
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_http_transport_reads_unix_time_answers():

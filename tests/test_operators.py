@@ -1,22 +1,23 @@
-"""Adaptive helpers: the dimension join's two strategies and partition spreading."""
+"""Adaptive helpers: the dimension join and partition spreading."""
 
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import join_dimension
 from stratus.operators.validation import spread
+from stratus.plans import searches
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_dimension_join_broadcasts_small_and_shuffles_large(spark, sf001):
-    obs = spark.read.parquet(f"{sf001}/stored_observations.parquet").select("station_id", "id")
-    stations = spark.read.parquet(f"{sf001}/stations.parquet").select("station_id", "timezone")
-    small = join_dimension(spark, obs, stations, "station_id")
-    large = join_dimension(spark, obs, stations, "station_id", row_limit=0)
-    assert "BroadcastExchange" in _plan(small)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+def test_small_dimension_is_broadcast_by_its_bytes(spark, sf001):
+    assert "BroadcastHashJoin" in _plan(searches.station_local_daily_extremes(spark, sf001))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(searches.station_local_daily_extremes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_spread_widens_narrow_input_only(spark):
@@ -31,6 +32,6 @@ def test_spread_widens_narrow_input_only(spark):
 def test_spread_leaves_streams_alone(spark, sf0001):
     from stratus.sources.topic import topic_stream
 
-    stream = topic_stream(spark, f"{sf0001}/topic_records.parquet", widen=False)
+    stream = topic_stream(spark, f"{sf0001}/topic_records.parquet")
     assert spread(stream) is stream
     assert spread(stream.select(F.col("offset"))).isStreaming

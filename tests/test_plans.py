@@ -2,7 +2,7 @@
 
 import pytest
 
-from stratus.plans import backfill, messages, searches
+from stratus.plans import backfill, messages, reports, searches
 from stratus.sources.tables import table_path
 from stratus.streaming.ingest import prepare_stream
 from stratus.streaming.stores import CsvArchive, DocumentStore, RejectsStore, RelationalTable
@@ -58,3 +58,19 @@ def test_ingest_projection_parses_once(spark, sf001):
     records = spark.read.parquet(table_path(sf001, "topic_records"))
     stores = [CsvArchive("/x"), DocumentStore("/y"), RejectsStore("/z"), RelationalTable("t.t")]
     assert _plan(prepare_stream(records, stores)).count("parseJson") <= 3
+
+
+@pytest.mark.parametrize("job", [
+    searches.histogram, searches.date_histogram_avg, searches.station_daily_mean, searches.recent_daily_mean,
+    searches.terms_avg, searches.terms_approx, searches.rainy_hours_by_code, messages.daily_mean_from_messages,
+    reports.station_hour_gaps,
+])
+def test_aggregations_read_their_table_once(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and plan.count("parseJson") <= 3
+
+
+@pytest.mark.parametrize("job", [backfill.archive_daily_extremes, reports.backfill_coverage])
+def test_no_value_array_is_shuffled(spark, sf001, job):
+    exchanges = [e for e in job(spark, sf001)._jdf.queryExecution().sparkPlan().toString().split("\n") if "Aggregate" in e]
+    assert exchanges and not any("values#" in e for e in exchanges)

@@ -4,7 +4,7 @@ import pytest
 
 import compare
 from compare import odd_root
-from stratus.plans import backfill, messages, reports
+from stratus.plans import backfill, history, messages, reports
 
 CASES = [
     (backfill, "day_sequence", backfill.day_sequence_rows),
@@ -12,6 +12,10 @@ CASES = [
     (backfill, "block_to_rows", backfill.block_to_rows),
     (backfill, "archive_block_rejects", backfill.archive_block_rejects),
     (backfill, "archive_daily_extremes", backfill.archive_daily_extremes),
+    (backfill, "request_extremes_vs_hourly", backfill.request_extremes_vs_hourly),
+    (history, "complete_hourly_history", history.complete_hourly_history),
+    (history, "monthly_station_report", history.monthly_station_report),
+    (history, "rain_spells", history.rain_spells),
     (reports, "station_hour_gaps", reports.station_hour_gaps),
     (reports, "backfill_coverage", reports.backfill_coverage),
     (reports, "station_rolling_mean", reports.station_rolling_mean),

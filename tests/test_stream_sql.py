@@ -6,7 +6,8 @@ import compare
 from stratus.plans import ingest
 
 JOBS = ["raw_topic_landing", "topic_to_document_store", "topic_to_relational_table", "fan_out_ingest",
-        "live_daily_aggregates", "live_histogram", "live_station_daily_mean", "live_terms"]
+        "live_daily_aggregates", "live_histogram", "live_station_daily_mean", "live_terms",
+        "live_terms_avg", "live_global_metrics", "live_station_latest"]
 
 
 @pytest.mark.parametrize("name", JOBS)

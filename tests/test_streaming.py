@@ -219,3 +219,35 @@ def test_csv_archive_keeps_date_text_as_written(spark, tmp_path):
 def test_an_infinite_temperature_leaves_the_histogram_alive(spark):
     df = spark.createDataFrame([(1.0,), (float("inf"),), (float("-inf"),), (12.0,), (float("nan"),)], "temperature_2m double")
     assert [tuple(r) for r in agg.histogram(df).orderBy("key").collect()] == [(0.0, 1), (5.0, 0), (10.0, 1)]
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
+    for i in range(3):
+        _messages(spark, [_message(rain=i)], first=i).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    store = CsvArchive(f"{tmp_path}/csv")
+    batches = run_available(spark, topic_stream(spark, f"{tmp_path}/landing", batch_bytes=1), [store], f"{tmp_path}/ck")
+    assert len([b for b in batches if b["records"]]) >= 3 and store.read(spark).count() == 3
+
+
+def test_old_updates_go_once_a_later_snapshot_covers_them(spark, tmp_path):
+    for i in range(6):
+        _messages(spark, [_message(weather_code=i % 2)], first=i).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    spec = live.terms_aggregate(10)
+    spec.snapshot_every = 2
+    spec.start(spark, topic_stream(spark, f"{tmp_path}/landing", batch_bytes=1), f"{tmp_path}/up", f"{tmp_path}/ck").awaitTermination()
+    assert not (tmp_path / "up" / "ingest_batch=0").exists() and (tmp_path / "up" / "ingest_batch=5").exists()
+    assert {(r.weather_code, r.doc_count) for r in spec.read(spark, f"{tmp_path}/up").collect()} == {(0, 3), (1, 3)}
+
+
+def test_one_large_day_is_written_by_several_tasks(spark, tmp_path):
+    store, key = DocumentStore(f"{tmp_path}/docs"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    records = _messages(spark, [_message(rain=i) for i in range(4000)]).repartition(8)
+    batch = val.classify(records).select(*RECORD_ID, "status", *[c.alias(n) for n, c in store.columns().items()])
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        store.write(batch, 0)
+    finally:
+        spark.conf.set(key, before)
+    assert len(list((tmp_path / "docs").glob("ingest_batch=0/day=2023-01-01/*.parquet"))) > 1
+    assert store.read(spark).count() == 4000
