@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,19 @@ def start_with_state_partitions(spark: SparkSession, start: Callable[[], T],
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution size the writes of a micro-batch.
+
+    Stateful streams turn it off in their session, as their state needs a fixed
+    width; what is written from a finished batch does not.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -21,7 +21,7 @@ from ..operators import validation as val
 from ..schema import RECORD_ID
 from ..session import hadoop_path_exists, hadoop_touch
 from ..sources.topic import delivers_each_offset_once
-from .config import start_with_state_partitions
+from .config import adaptive, start_with_state_partitions
 
 METRICS_NAME = "ingest_outcomes"
 
@@ -83,7 +83,8 @@ def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, chec
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for store in pending:
-                store.write(batch, batch_id)
+                with adaptive(batch.sparkSession):
+                    store.write(batch, batch_id)
                 hadoop_touch(spark, _commit_marker(checkpoint, store.name, batch_id))
         finally:
             batch.unpersist()

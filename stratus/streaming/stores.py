@@ -83,6 +83,7 @@ class CsvArchive:
     # Texts come back as they were: blanks, quotes, backslashes and line breaks stay.
     _AS_WRITTEN: ClassVar[dict[str, str]] = {
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+        "lineSep": "\n",  # else a line break within a text may be taken for the file's own
     }
 
     def prepare(self, df: DataFrame) -> DataFrame:

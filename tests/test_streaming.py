@@ -241,12 +241,11 @@ def test_old_updates_go_once_a_later_snapshot_covers_them(spark, tmp_path):
 
 def test_one_large_day_is_written_by_several_tasks(spark, tmp_path):
     store, key = DocumentStore(f"{tmp_path}/docs"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    records = _messages(spark, [_message(rain=i) for i in range(4000)]).repartition(8)
-    batch = val.classify(records).select(*RECORD_ID, "status", *[c.alias(n) for n, c in store.columns().items()])
+    _messages(spark, [_message(rain=i) for i in range(4000)]).write.parquet(f"{tmp_path}/landing")
     before = spark.conf.get(key)
-    spark.conf.set(key, "64k")
+    spark.conf.set(key, "8k")
     try:
-        store.write(batch, 0)
+        run_available(spark, topic_stream(spark, f"{tmp_path}/landing"), [store], f"{tmp_path}/ck")
     finally:
         spark.conf.set(key, before)
     assert len(list((tmp_path / "docs").glob("ingest_batch=0/day=2023-01-01/*.parquet"))) > 1
