@@ -1,173 +1,147 @@
 """Scores texts with a probabilistic suffix tree over their words.
 
-Tokens are the words of a text and one end.  The next token depends on up to two
-tokens before it, as far as the corpus bears that out: the tree grows level by level
-from contexts that are frequent enough, and keeps one if its next-token distribution
-diverges from that of the shorter context by more than chance explains.  Each token
-is scored by the longest suffix that is a state, smoothed with the next shorter one.
-
-Frequent words are symbols of their own.  All others share a symbol, and divide its
-probability by their discounted counts; words never seen share what the discount
-frees.  So the tree has a bound by share of the corpus and can be broadcast, while
-counts of rarer words, which grow with it, are joined.
+Tokens are the words of a text and one end.  The next token depends on the tokens
+before it, as far as the corpus bears that out: the tree grows level by level from all
+contexts seen often enough to tell, and keeps one if its next-token distribution
+diverges from that of the shorter context by more than chance explains.  It ends with
+the first level that adds hardly any, as only repeated passages go on.  Each token is scored by the longest suffix that is
+a state, smoothed with the next shorter one.
+
+The tree grows with the corpus, so it is a table.  Every run of tokens has one value
+there: what it changes in the log probability of its last token, and in that of the
+token after it by being a state.  The score of a text is the sum over its runs.
+Values of frequent runs go to every task, the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.tables import written
-from stratus.llm.words import Words, slices, words
+from stratus.llm.words import Words, mix, slices, words
 from stratus.sources.tables import read_table
 
-DEPTH = 2
-#: Least share of all tokens for a word to be a symbol, and for a context to be a state.
-LEAST_CONTEXT = 1e-4
-#: Least share for a token after a context to be listed; rarer ones follow the shorter context.
-LEAST_MOVE = 1e-6
-#: Words of at least this share have their counts broadcast: two million at most.
-FREQUENT_WORD = 5e-7
+#: Times a context must be seen to be a state; fewer can't tell its distribution from chance.
+LEAST_CONTEXT = 16
+#: Times a token must follow a context to be listed; others follow the shorter context.
+LEAST_MOVE = 2
+#: Part of all states that a level must add for the tree to grow on.
+LEAST_GROWTH = 0.01
+#: Runs of at least this share of all tokens have their values broadcast: a million of each length at most.
+FREQUENT = 1e-6
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 4.0
-_BITS, _OTHER, _FIRST = 15, 1, 2
 _END = np.int64(-1)
 _HELD = 1 << 21
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, of = np.unique(keys, return_inverse=True)
-    return unique, np.bincount(of, counts, len(unique)).astype(np.int64)
+def with_ends(found: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` of all words with ``end`` after each text, and each one's place in its text."""
+    texts = len(found.bounds) - 1
+    ends = found.bounds[1:] + np.arange(texts)
+    out = np.full(len(values) + texts, end, np.int64)
+    inside = np.ones(len(out), bool)
+    inside[ends] = False
+    out[inside] = values
+    starts = ends - found.counts()
+    return out, np.arange(len(out)) - np.repeat(starts, found.counts() + 1)
+
 
+def runs(found: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest`` tokens: the runs' keys, the keys without the last
+    and without the first token, and the place of each run's last token in the batch.
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, n) over all of ``docs``; ``keys_of`` gives the keys of a batch's words.  Tasks add up first."""
+    The end of a text also stands for the beginning of the next one.
+    """
+    tokens, place = with_ends(found, found.hashes.view(np.int64), _END)
+    yield tokens, tokens, tokens, np.arange(len(tokens))
+    keys = np.append(_END, tokens).view(np.uint64)
+    for before in range(1, longest):
+        if len(keys) < 2:
+            return
+        context, shorter = keys[:-1], keys[1:]
+        keys = mix(mix(context) + shorter)
+        at = np.flatnonzero(place[before - 1 :] >= before - 1)
+        yield keys[at].view(np.int64), context[at].view(np.int64), shorter[at].view(np.int64), at + before - 1
+
+
+def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, known: np.ndarray | None = None) -> DataFrame:
+    """(key, context, shorter, n) of the runs of ``length`` tokens whose parts pass the filters.  Tasks add up first."""
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        contexts, known = shared.value
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            keys, n = _totals(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            keys, context, shorter, n = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            return pa.record_batch({"key": pa.array(keys, pa.int64()), "n": pa.array(n, pa.int64())})
+            keys, first, of = np.unique(keys, return_index=True, return_inverse=True)
+            total = np.bincount(of, n, len(keys)).astype(np.int64)
+            return pa.record_batch({"key": keys, "context": context[first], "shorter": shorter[first], "n": total})
 
         for batch in slices(batches, "text"):
-            held.append(np.unique(keys_of(words(batch.column("text"))), return_counts=True))
+            *_, (keys, context, shorter, at) = runs(words(batch.column("text")), length)
+            if contexts is not None:
+                use = may_hold(contexts, context) & may_hold(known, shorter)
+                keys, context, shorter = keys[use], context[use], shorter[use]
+            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+            held.append((keys, context[first], shorter[first], n))
             if sum(len(x[0]) for x in held) > _HELD:
                 yield flush()
         if held:
             yield flush()
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(count, "key long, context long, shorter long, n long")
+    return counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n"))
 
 
-def with_ends(found: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` of all words with ``end`` after each text, and each one's place in its text."""
-    texts = len(found.bounds) - 1
-    ends = found.bounds[1:] + np.arange(texts)
-    out = np.full(len(values) + texts, end, np.int64)
-    inside = np.ones(len(out), bool)
-    inside[ends] = False
-    out[inside] = values
-    starts = ends - found.counts()
-    return out, np.arange(len(out)) - np.repeat(starts, found.counts() + 1)
-
+def grow(docs: DataFrame, tokens: DataFrame) -> tuple[list[DataFrame], int]:
+    """The values (key, n, value) of all runs longer than one token, and of single ones as
+    states, in several tables; and the length of the longest run.
 
-class Level(NamedTuple):
-    """Contexts of one length with their counts, and the listed moves out of them, all sorted."""
-
-    contexts: np.ndarray
-    totals: np.ndarray
-    moves: np.ndarray
-    counts: np.ndarray
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-class Tree(NamedTuple):
-    """The words that are symbols, and the states by context length."""
-
-    symbols: np.ndarray
-    levels: list[Level]
-
-    def sequence(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of a batch's tokens, and each one's place in its text."""
-        at, own = _find(self.symbols, found.hashes.view(np.int64))
-        end = _FIRST + int(np.searchsorted(self.symbols, _END))
-        return with_ends(found, np.where(own, at + _FIRST, _OTHER), end)
-
-    def keys(self, symbols: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token packed with ``length`` tokens before it, and which have that many.
-
-        The end of a text before stands for the beginning of the next one.
-        """
-        end = _FIRST + int(np.searchsorted(self.symbols, _END))
-        padded = np.concatenate([np.full(length, end), symbols])
-        out = symbols.copy()
-        for back in range(1, length + 1):
-            out += padded[length - back : len(padded) - back] << (_BITS * back)
-        return out, place >= length - 1
-
-    def chance(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Probability of each symbol after the longest suffix that is a state."""
-        out = np.ones(len(symbols))
-        for length, level in enumerate(self.levels):
-            keys, long = self.keys(symbols, place, length)
-            at, known = _find(level.contexts, keys >> _BITS)
-            use = np.flatnonzero(known & long)
-            out[use] = _smoothed(level, at[use], keys[use], out[use])
-        return out
-
-
-def _smoothed(level: Level, at: np.ndarray, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    listed = np.bincount(np.searchsorted(level.contexts, level.moves >> _BITS), level.counts, len(level.contexts))
-    to, known = _find(level.moves, keys)
-    seen = np.where(known, level.counts[to], 0) if len(level.moves) else 0
-    free = SMOOTHING + level.totals - listed
-    return (seen + free[at] * shorter) / (level.totals[at] + SMOOTHING)
-
-
-def grow(docs: DataFrame, symbols: np.ndarray, counts: np.ndarray, size: int) -> Tree:
-    """Add levels to the plain distribution of ``symbols`` while frequent contexts remain."""
-    moves = np.append(_OTHER, np.arange(len(symbols)) + _FIRST)
-    # The shorter distribution below the first level is one for every symbol, so nothing may be left to it.
-    root = Level(np.zeros(1, np.int64), np.array([size - SMOOTHING]), moves, np.append(size - counts.sum(), counts).astype(float))
-    tree, contexts = Tree(symbols, [root]), moves[1:][counts >= LEAST_CONTEXT * size]
-    for length in range(1, DEPTH + 1):
-        if not len(contexts):
-            break
-
-        def keys_of(found: Words, tree: Tree = tree, length: int = length, contexts: np.ndarray = contexts) -> np.ndarray:
-            keys, long = tree.keys(*tree.sequence(found), length)
-            return keys[long & _find(contexts, keys >> _BITS)[1]]
-
-        counted = written(_counted(docs, keys_of), "suffix-moves")
-        context = F.shiftright("key", _BITS)
-        totals = counted.groupBy(context.alias("key")).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
-        listed = counted.where(F.col("n") >= max(2.0, LEAST_MOVE * size)).toArrow().sort_by("key")
-        level = Level(*(x[c].to_numpy() for x in (totals, listed) for c in ("key", "n")))
-        if not len(level.contexts):
-            break
-        at = np.searchsorted(level.contexts, level.moves >> _BITS)
-        # A move read as a short text gives what the tree so far expects.
-        steps = np.stack([(level.moves >> (_BITS * k)) & ((1 << _BITS) - 1) for k in range(length, -1, -1)], axis=1)
-        expected = tree.chance(steps.ravel(), np.tile(np.arange(length + 1), len(steps))).reshape(steps.shape)[:, -1] if len(steps) else np.empty(0)
-        gain = np.bincount(at, level.counts * np.log(level.counts / level.totals[at] / expected), len(level.contexts))
-        chance = 0.5 * np.bincount(at, minlength=len(level.contexts)) * np.log(level.totals)
-        keep = gain > chance
-        tree = Tree(symbols, [*tree.levels, Level(level.contexts[keep], level.totals[keep], level.moves[keep[at]], level.counts[keep[at]])])
-        contexts = level.moves[(level.counts >= LEAST_CONTEXT * size) & ((level.moves & ((1 << _BITS) - 1)) != _OTHER)]
-    return tree
+    ``tokens`` has the key, count n and probability p of each single token.
+    """
+    values: list[DataFrame] = []
+    shorter, length, n_states, added = tokens, 1, 0, 1
+    while added > LEAST_GROWTH * n_states:
+        contexts = shorter.where(F.col("n") >= LEAST_CONTEXT)
+        filled, known = bitmap(contexts, F.col("key")), bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
+        counted = _counted(docs, length + 1, filled, known).where(F.col("n") >= LEAST_MOVE)
+        # A context is followed as often as it is seen, since every text has an end.
+        moves = written(
+            counted.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+            .join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter")
+            .select("key", "context", "n", "total", "before"),
+            "suffix-moves",
+        )
+        listed, rest = F.sum("n"), F.first("total") - F.sum("n")
+        left = F.greatest(1 - F.sum("before"), F.lit(1e-12))
+        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))) + F.when(rest > 0, rest * F.log(rest / F.first("total") / left)).otherwise(0.0)
+        states = written(
+            moves.groupBy("context")
+            .agg(F.first("total").alias("seen"), listed.alias("listed"), gain.alias("gain"), F.count("*").alias("kinds"))
+            .where(F.col("gain") > 0.5 * F.col("kinds") * F.log("seen"))
+            .select("context", "seen", ((SMOOTHING + F.col("seen") - F.col("listed")) / (F.col("seen") + SMOOTHING)).alias("free")),
+            "suffix-states",
+        )
+        added = states.count()
+        n_states += added
+        after = F.col("free") * F.col("before")
+        chance = F.when(F.col("free").isNull(), F.col("before")).otherwise(F.col("n") / (F.col("total") + SMOOTHING) + after)
+        longer = written(
+            moves.join(states.select("context", "free"), "context", "left").select("key", "n", chance.alias("p"), F.coalesce(F.log10(chance / after), F.lit(0.0)).alias("value")),
+            "suffix-runs",
+        )
+        values += [states.select(F.col("context").alias("key"), F.col("seen").alias("n"), F.log10("free").alias("value")), longer.where("value <> 0").select("key", "n", "value")]
+        shorter, length = longer, length + 1
+    return values, length
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -180,69 +154,74 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     tree finds every token certain, and score is 0.
     """
     spark, training = docs.sparkSession, docs.where(learns)
-    end = _END
-
-    def tokens_of(found: Words) -> np.ndarray:
-        return with_ends(found, found.hashes.view(np.int64), end)[0]
-
-    tokens = written(_counted(training, tokens_of), "corpus-counts").select(F.col("key").alias("word"), F.col("n").alias("c"))
-    size, kinds, once, twice = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    frequent = (F.col("c") >= FREQUENT_WORD * size) | (F.col("word") == int(_END))
-    common = tokens.where(frequent).toArrow().sort_by("word")
-    word, count = common["word"].to_numpy(), common["c"].to_numpy()
-    symbol = (count >= LEAST_CONTEXT * size) | (word == _END)
-    tree = grow(training, word[symbol], count[symbol], size) if size else Tree(np.array([_END]), [])
-    # Words that are no symbol divide the probability of the symbol they share.
-    others, other_kinds = int(size - count[symbol].sum()), int(kinds - symbol.sum())
+    tokens = written(_counted(training, 1).select("key", "n"), "corpus-counts")
+    size, kinds, once, twice = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    # Words never seen share what the discount frees.
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    unseen = discount * other_kinds / others if others else 1.0
-    model = spark.sparkContext.broadcast((tree, word, count))
-    ending = int(count[word == _END].sum())
+    unseen = float(np.log10(discount * kinds / size)) if size else 0.0
+    single = tokens.withColumn("p", (F.col("n") - discount) / max(size, 1))
+    values, longest = grow(training, single) if size else ([], 1)
+    table = single.select("key", "n", F.log10("p").alias("value"), F.col("n").alias("c"))
+    for more in values:
+        table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
+    table = written(table.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("c").alias("c")), "suffix-tree")
+    frequent = (F.col("n") >= FREQUENT * size) | (F.col("key") == int(_END))
+    common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
+    rarer = table.where(~frequent)
+    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(rarer, F.col("key"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, counts = model.value
+        common, value, count, filled = model.value
         rng = np.random.default_rng()
         for batch in slices(batches, "text"):
             found, n = words(batch.column("text")), batch.num_rows
-            hashes, owner = found.hashes.view(np.int64), found.owner()
-            at, known = _find(common, hashes)
-            c = np.where(known, counts[at], 0) if len(common) else np.zeros(len(hashes), np.int64)
-            shares = known & ~_find(tree.symbols, hashes)[1]
-            part = np.zeros(len(hashes))
-            part[shares] = np.log10((c[shares] - discount) / max(others, 1))
-            symbols, place = tree.sequence(found)
-            steps = np.log10(np.maximum(tree.chance(symbols, place), 1e-300))
-            rare = np.flatnonzero(~known)
+            text = np.repeat(np.arange(n), found.counts() + 1)
+            known, base, total = np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
+            rare, owners = [], []
+            for length, (keys, _, _, at) in enumerate(runs(found, longest), 1):
+                owner = text[at]
+                place = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
+                held = common[place] == keys if len(common) else np.zeros(len(keys), bool)
+                place, of = place[held], owner[held]
+                total += np.bincount(of, value[place], n)
+                if length == 1:
+                    known += np.bincount(of, minlength=n)
+                    base += np.bincount(of, np.log10(count[place] + 0.5), n)
+                rest = np.flatnonzero(~held & may_hold(filled, keys))
+                rare.append(keys[rest])
+                owners.append(owner[rest])
+            owner, keys = np.concatenate(owners), np.concatenate(rare)
+            order = np.argsort(owner, kind="stable")
             yield pa.record_batch(
                 {
                     "row": pa.array(rng.integers(1 << 62, size=n)),
                     "doc_id": batch.column("doc_id"),
                     "n_tokens": pa.array(found.counts() + 1),
-                    "n_common": pa.array(np.bincount(owner, known, n).astype(np.int64)),
-                    "common": pa.array(np.bincount(owner, np.where(known, np.log10(c + 0.5), 0.0), n)),
-                    "score": pa.array(np.add.reduceat(steps, np.flatnonzero(place == 0)) + np.bincount(owner, part, n)),
-                    "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, found.bounds).astype(np.int32)), pa.array(hashes[rare])),
+                    "n_common": pa.array(known),
+                    "common": pa.array(base),
+                    "score": pa.array(total),
+                    "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)), pa.array(keys[order])),
                 }
             )
 
     schema = "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<long>"
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(tokens.where(~frequent), "word", "left")
-    share = F.when(F.col("c").isNull(), unseen).otherwise((F.col("c") - discount) / max(others, 1))
-    sums = rare.groupBy("row").agg(
-        F.sum(F.log10(share)).alias("rare_score"),
-        F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_sum"),
+    sums = scored.select("row", F.explode("rare").alias("key")).join(rarer, "key").groupBy("row").agg(
+        F.sum("value").alias("rare_score"),
+        F.sum(F.log10(F.col("c") + 0.5)).alias("rare_sum"),
         F.count("c").alias("n_rare"),
     )
     every = float(np.log10(size + 0.5 * (kinds + 1)))
-    base = F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) + float(np.log10(ending + 0.5)) - F.col("n_tokens") * every
+    known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
+    new = F.col("n_tokens") - known
+    base = F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) + new * float(np.log10(0.5)) - F.col("n_tokens") * every
     return scored.drop("rare").join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ending > 0)).alias("n_known"),
+        known.alias("n_known"),
         F.lit(size).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + new * unseen).alias("score"),
     )
 
 

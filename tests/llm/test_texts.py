@@ -168,3 +168,14 @@ def test_token_statistics_and_scores(spark, odd_docs):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score) and r.score <= 1e-9
     assert suffix_tree.score_texts(odd_docs, odd_docs["doc_id"] < 10).count() == odd_docs.count()
+
+
+def test_contexts_of_several_words_are_learnt_in_a_large_corpus(spark):
+    # Rare beside everything else, but seen often enough: the first word decides the fourth.
+    rng = random.Random(3)
+    filler = [(i, " ".join(f"w{rng.randrange(40000)}" for _ in range(3000))) for i in range(120)]
+    rows = [(1000 + i, f"{first} then they {last}") for i in range(30) for first, last in [("gulls", "dive"), ("moles", "dig")]]
+    rows += [(1, "gulls then they dive"), (3, "gulls then they dig")]
+    docs = spark.createDataFrame([(2 * i, t) for i, t in filler] + [(2 * i if i >= 1000 else i, t) for i, t in rows], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, docs["doc_id"] % 2 == 0).where("doc_id IN (1, 3)").collect()}
+    assert got[1] > got[3] + 1
