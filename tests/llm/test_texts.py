@@ -179,3 +179,11 @@ def test_contexts_of_several_words_are_learnt_in_a_large_corpus(spark):
     docs = spark.createDataFrame([(2 * i, t) for i, t in filler] + [(2 * i if i >= 1000 else i, t) for i, t in rows], "doc_id long, text string")
     got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, docs["doc_id"] % 2 == 0).where("doc_id IN (1, 3)").collect()}
     assert got[1] > got[3] + 1
+
+
+def test_a_leak_is_found_beside_other_questions_of_its_form(spark):
+    form = "a farmer sold {} eggs at the market and then baked a cake with {} more eggs for the whole village"
+    docs = spark.createDataFrame([(1, "a farmer sold 12 eggs at the fair " + "and more " * 40 + form.format(40, 6)), (2, " ".join(form.format(i, i + 1) for i in range(10, 60, 10)))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, form.format(40, 6)), (8, form.format(40, 41))], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.reparameterised for r in found.collect()}
+    assert got[1, 7] is False and got[2, 8] is False and got[2, 7] is True
