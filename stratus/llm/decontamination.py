@@ -106,7 +106,7 @@ def canonical_words(texts: pa.Array) -> list[Reading]:
     capital = upper[np.minimum(start + wide, end - 1)] & ~upper[after]
     place = np.arange(len(start)) - found.bounds[owner]
     out = []
-    for names in (capital & ~begins,):
+    for names in (capital & ~begins, capital):
         kind = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(names, _NAME, 0)))
         keep = np.ones(len(start), bool)
         keep[1:] = (kind[1:] != _NAME) | (kind[:-1] != _NAME) | (owner[1:] != owner[:-1])

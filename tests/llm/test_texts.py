@@ -187,3 +187,10 @@ def test_a_leak_is_found_beside_other_questions_of_its_form(spark):
     found = decontamination.find_leaks(docs, spark.createDataFrame([(7, form.format(40, 6)), (8, form.format(40, 41))], "item_id long, text string"))
     got = {(r.doc_id, r.item_id): r.reparameterised for r in found.collect()}
     assert got[1, 7] is False and got[2, 8] is False and got[2, 7] is True
+
+
+def test_names_that_begin_sentences_may_differ(spark):
+    question = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    docs = spark.createDataFrame([(1, question.replace("Tom", "Anna")), (2, question), (3, "Tom has 5 apples. He eats them all.")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert {r.doc_id: r.reparameterised for r in found.collect()} == {1: True, 2: False}
