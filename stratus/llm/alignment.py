@@ -16,7 +16,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,12 +32,11 @@ from stratus.llm.tables import written
 from stratus.llm.words import raw_bytes, slices
 from stratus.sources.tables import read_table
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 #: Tokens of A after which another place of the state vector takes over.
 _LANE = 512
 #: Most id pairs whose counts are sent to every task; rarer ones are joined.
 COMMON_PAIRS = 1 << 20
-_HELD = 1 << 21
 _ID_BITS = 21
 
 
@@ -89,9 +89,11 @@ def _tokenizers(a: bytes, b: bytes) -> tuple[Codec, Pieces, sentencepiece.Senten
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All values, and where each list starts, with the total last."""
-    bounds = np.zeros(len(lists) + 1, np.int64)
+    values, bounds = array("i"), np.zeros(len(lists) + 1, np.int64)
+    for x in lists:
+        values.extend(x)
     np.cumsum([len(x) for x in lists], out=bounds[1:])
-    return np.fromiter((i for x in lists for i in x), np.int32, int(bounds[-1])), bounds
+    return np.frombuffer(values, np.int32), bounds
 
 
 def lockstep_groups(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,21 +129,11 @@ def lockstep_groups(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray
     return tuple(x[order] for x in groups)
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32)))
+def _lists(values: np.ndarray, bounds: np.ndarray, kind: type = np.int32) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(kind)))
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """The tokens of ``docs`` (doc_id, text; other columns are ignored) by both tokenizers, and their groups.
-
-    Returns a row per input row: doc_id, a_ids, b_ids, and a_sizes and b_sizes, the
-    number of tokens of each in every group.  Both tokenizers start with a space
-    before the text.  Texts that are null or empty, or that don't survive one of
-    the tokenizers byte for byte, have no tokens.
-
-    ``a_path`` names a byte-level BPE in JSON form, ``b_path`` a sentence-piece
-    model; both are read on the driver and broadcast, at the size of a vocabulary.
-    """
+def _aligner(docs: DataFrame, a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     files = docs.sparkSession.sparkContext.broadcast((Path(a_path).read_bytes(), Path(b_path).read_bytes()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +143,9 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             a_lists = [codec.encode(" " + x) if x else [] for x in texts]
             b_lists = model.encode(texts, num_threads=1)
             raw, starts = raw_bytes(pa.array([" " + x if x else "" for x in texts], pa.large_string()))
-            for lists, pieces in ((a_lists, a_pieces), (b_lists, b_pieces)):
-                for i in _changed(lists, pieces, raw, starts):
-                    a_lists[i] = b_lists[i] = []
             (a_ids, a_bounds), (b_ids, b_bounds) = _flat(a_lists), _flat(b_lists)
+            if changed := _changed(a_ids, a_bounds, a_pieces, raw, starts) | _changed(b_ids, b_bounds, b_pieces, raw, starts):
+                (a_ids, a_bounds), (b_ids, b_bounds) = (_flat([[] if i in changed else x for i, x in enumerate(lists)]) for lists in (a_lists, b_lists))
             a_from, a_to, b_from, b_to = lockstep_groups(np.cumsum(a_pieces.sizes[a_ids]), np.cumsum(b_pieces.sizes[b_ids]), a_bounds)
             groups = np.searchsorted(a_from, a_bounds)
             yield pa.record_batch(
@@ -165,17 +156,30 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 }
             )
 
+    return align
+
+
+def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """The tokens of ``docs`` (doc_id, text; other columns are ignored) by both tokenizers, and their groups.
+
+    Returns a row per input row: doc_id, a_ids, b_ids, and a_sizes and b_sizes, the
+    number of tokens of each in every group.  Both tokenizers start with a space
+    before the text.  Texts that are null or empty, or that don't survive one of
+    the tokenizers byte for byte, have no tokens.
+
+    ``a_path`` names a byte-level BPE in JSON form, ``b_path`` a sentence-piece
+    model; both are read on the driver and broadcast, at the size of a vocabulary.
+    """
     schema = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_aligner(docs, a_path, b_path), schema)
 
 
-def _changed(lists: list[list[int]], pieces: Pieces, raw: np.ndarray, starts: np.ndarray) -> list[int]:
+def _changed(ids: np.ndarray, bounds: np.ndarray, pieces: Pieces, raw: np.ndarray, starts: np.ndarray) -> set[int]:
     """The texts whose tokens' bytes, joined, aren't those of the text."""
-    ids, bounds = _flat(lists)
     made, ends = pieces.text(ids), np.concatenate([[0], np.cumsum(pieces.sizes[ids])])[bounds]
     if np.array_equal(ends, starts) and np.array_equal(made, raw):
-        return []
-    return [i for i in range(len(lists)) if not np.array_equal(made[ends[i] : ends[i + 1]], raw[starts[i] : starts[i + 1]])]
+        return set()
+    return {i for i in range(len(starts) - 1) if not np.array_equal(made[ends[i] : ends[i + 1]], raw[starts[i] : starts[i + 1]])}
 
 
 def _column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -209,50 +213,10 @@ def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return code >> 2 * _ID_BITS, code & (1 << 2 * _ID_BITS) - 1, times
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """Number of rows of ``aligned`` that link each pair of ids: pair, n, and whether no pair with its A id has more, as best."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        held: list[np.ndarray] = []
-
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate([keys, *held])
-            weight = np.concatenate([n, np.ones(len(every) - len(keys), np.int64)])
-            held.clear()
-            total, of = np.unique(every, return_inverse=True)
-            return total, np.bincount(of, weight, len(total)).astype(np.int64)
-
-        for batch in batches:
-            for part in _row_slices(batch):
-                held.append(_linked_pairs(part)[1])
-                if sum(map(len, held)) > _HELD:
-                    keys, n = added()
-                    if len(keys) > _HELD:
-                        yield pa.record_batch({"pair": keys, "n": n})
-                        keys = n = np.empty(0, np.int64)
-        keys, n = added()
-        yield pa.record_batch({"pair": keys, "n": n})
-
-    counted = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counted = written(counted.withColumn("a", F.shiftright("pair", _ID_BITS)), "pair-counts")
-    most = counted.groupBy("a").agg(F.max("n").alias("most"))
-    return written(counted.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-best")
-
-
-def _row_slices(batch: pa.RecordBatch, tokens: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about so many tokens."""
-    ends, start = _column(batch, "a_ids")[1][1:], 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + tokens, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 @lru_cache(maxsize=1)
-def _digits() -> np.ndarray:
-    """The decimal digits of every possible id, padded with zero bytes."""
-    return np.array([str(i) for i in range(1 << _ID_BITS)], "S7").view(np.uint8).reshape(-1, 7)
+def _digits(bits: int) -> np.ndarray:
+    """The decimal digits of all ids of so many bits, padded with zero bytes."""
+    return np.array([str(i) for i in range(1 << bits)], "S7").view(np.uint8).reshape(-1, 7)
 
 
 def _written_groups(batch: pa.RecordBatch) -> list[str]:
@@ -262,8 +226,9 @@ def _written_groups(batch: pa.RecordBatch) -> list[str]:
     place_a = np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)
     place_b = np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)
     out = np.zeros((len(a_ids) + len(b_ids), 8), np.uint8)
+    digits = _digits(max(16, int(max(a_ids.max(initial=0), b_ids.max(initial=0))).bit_length()))
     for ids, place, ends, mark in ((a_ids, place_a, a_ends, "|"), (b_ids, place_b, b_ends, ";")):
-        out[place, :7] = _digits()[ids]
+        out[place, :7] = digits[ids]
         out[place, 7] = ord(",")
         out[place[ends - 1], 7] = ord(mark)
     rows = a_rows + b_rows
@@ -271,66 +236,73 @@ def _written_groups(batch: pa.RecordBatch) -> list[str]:
     return [hashlib.sha256(x[x > 0].tobytes()).hexdigest() if len(x) else "" for x in (out[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True))]
 
 
-def link_statistics(aligned: DataFrame) -> DataFrame:
-    """How well the links of each row of ``aligned`` (from :func:`align_tokens`) agree with those of all rows.
+_NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
+
 
-    An id pair's count is the number of rows that link it.  Returns doc_id, n_a, n_b,
-    n_groups, n_links, n_best (links whose pair has the highest count of its A id),
-    count_sum (over links) and groups_sha256.  Rows without tokens have zeros
-    and an empty string.
+def link_statistics(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """How well the links within each of ``docs`` agree with those of all of them.
+
+    Takes what :func:`align_tokens` takes.  An id pair's count is the number of rows
+    that link it.  Returns doc_id, n_a and n_b (tokens), n_groups, n_links, n_best
+    (links whose pair has the highest count of its A id), count_sum (over links) and
+    groups_sha256.  Rows without tokens have zeros and an empty string.
     """
-    spark = aligned.sparkSession
-    aligned = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
-    counts = pair_counts(aligned)
-    # Counts add up to so much that no more than COMMON_PAIRS pairs can reach this one.
+    spark, align = docs.sparkSession, _aligner(docs, a_path, b_path)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in align(batches):
+            row, pair, times = _linked_pairs(batch)
+            bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            numbers = [np.diff(_column(batch, c)[1]) for c in ("a_ids", "b_ids", "a_sizes")] + [_sums(times, bounds)]
+            yield pa.record_batch(
+                {"doc_id": batch.column("doc_id"), **dict(zip(_NUMBERS, numbers, strict=True)), "groups_sha256": pa.array(_written_groups(batch))}
+                | {"pairs": _lists(pair, bounds, np.int64), "times": _lists(times, bounds)}
+            )
+
+    numbers = ", ".join(f"{c} long" for c in _NUMBERS)
+    schema = f"doc_id long, {numbers}, groups_sha256 string, pairs array<long>, times array<int>"
+    linked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(link, schema)
+    linked = written(linked.withColumn("row", F.monotonically_increasing_id()), "linked-tokens")
+
+    counts = linked.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    counts = written(counts.withColumn("a", F.shiftright("pair", _ID_BITS)), "pair-counts")
+    most = counts.groupBy("a").agg(F.max("n").alias("most"))
+    counts = written(counts.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-best")
+    # All counts add up to so much that no more than COMMON_PAIRS pairs can reach this one.
     least = (counts.agg(F.sum("n")).first()[0] or 0) // COMMON_PAIRS + 1
-    frequent = F.col("n") >= least
-    common = counts.where(frequent).toArrow().sort_by("pair")
+    common = counts.where(F.col("n") >= least).toArrow().sort_by("pair")
     model = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts, best = model.value
-        for whole in batches:
-            for batch in _row_slices(whole):
-                row, pair, times = _linked_pairs(batch)
-                place = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-                held = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
-                of, place, n = row[held], place[held], times[held]
-                total = lambda of, values, size=batch.num_rows: pa.array(_sums(of, values, size))
-                rare = np.searchsorted(row[~held], np.arange(batch.num_rows + 1))
-                yield pa.record_batch(
-                    {
-                        "row": batch.column("row"), "doc_id": batch.column("doc_id"),
-                        "n_a": pa.array(np.diff(_column(batch, "a_ids")[1])), "n_b": pa.array(np.diff(_column(batch, "b_ids")[1])),
-                        "n_groups": pa.array(np.diff(_column(batch, "a_sizes")[1])),
-                        "n_links": total(row, times), "n_best": total(of, n * best[place]), "count_sum": total(of, n * counts[place]),
-                        "groups_sha256": pa.array(_written_groups(batch)),
-                        "pairs": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(pair[~held])),
-                        "times": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(times[~held])),
-                    }
-                )
-
-    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    schema = f"row long, doc_id long, {', '.join(f'{c} long' for c in numbers)}, groups_sha256 string, pairs array<long>, times array<long>"
-    scored = aligned.mapInArrow(score, schema)
-    if least > 1:
-        scored = written(scored, "link-statistics")
-    else:  # every pair was common
-        return scored.select("doc_id", *numbers, "groups_sha256")
-    links = scored.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    rest = links.join(counts.where(~frequent), "pair").groupBy("row").agg(F.sum(F.col("times") * F.col("n")).alias("more"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"))
-    added = {"n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("more", F.lit(0))}
-    return scored.join(rest, "row", "left").withColumns(added).select("doc_id", *numbers, "groups_sha256")
-
-
-def _sums(of: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sum of ``values`` for each of ``n`` rows; ``of`` rises."""
-    ends = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.searchsorted(of, np.arange(n + 1))]
-    return np.diff(ends)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts, best = model.value
+        for batch in batches:
+            (pair, bounds), (times, _) = _column(batch, "pairs"), _column(batch, "times")
+            place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
+            held = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+            n = np.where(held, times, 0).astype(np.int64)
+            sums = [_sums(n * x[place] if len(x) else n, bounds) for x in (best, counts)]
+            rare = np.concatenate([[0], np.cumsum(~held)])[bounds]
+            yield pa.record_batch(
+                {"row": batch.column("row"), "n_best": sums[0], "count_sum": sums[1]}
+                | {"pairs": _lists(pair[~held], rare, np.int64), "times": _lists(times[~held], rare)}
+            )
+
+    sums = linked.select("row", "pairs", "times").mapInArrow(look_up, "row long, n_best long, count_sum long, pairs array<long>, times array<int>")
+    sums = written(sums, "common-links")
+    links = sums.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
+    links = links.join(counts.where(F.col("n") < least), "pair")
+    rare = links.select("row", F.when(F.col("best"), F.col("times")).otherwise(0).cast("long").alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum"))
+    every = sums.select("row", "n_best", "count_sum").unionByName(rare).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return linked.select("row", "doc_id", *_NUMBERS, "groups_sha256").join(every, "row").select("doc_id", *_NUMBERS, "n_best", "count_sum", "groups_sha256")
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
 
 def document_alignments(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """How each document's tokens by two tokenizers line up, and how common its links are."""
     folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return link_statistics(align_tokens(docs, str(folder / "byte_bpe_50k.json"), str(folder / "piece_bpe_32k.model")))
+    return link_statistics(docs, str(folder / "byte_bpe_50k.json"), str(folder / "piece_bpe_32k.model"))
