@@ -1,7 +1,7 @@
-"""A bitmap of fixed size that says which hashes a table may hold.
+"""A bitmap that says which hashes a table may hold.
 
-It goes to every task to sort out most rows before a join, whatever the size of
-the table; hits still have to be joined.
+It goes to every task to sort out most rows before a join.  It grows with the table
+up to eight megabytes; hits still have to be joined.
 """
 
 from __future__ import annotations
@@ -10,20 +10,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 23
+_LEAST_BITS, _MOST_BITS = 1 << 20, 1 << 26
 
 
 def bitmap(table: DataFrame, hashes: Column) -> np.ndarray:
-    """One bit set for each of ``hashes`` (long); at most a megabyte reaches the driver."""
-    bit = table.select(hashes.bitwiseAND(BITS - 1).alias("bit"))
+    """One bit set for each of ``hashes`` (long); at most 16 MB reach the driver."""
+    bits = min(max(1 << (16 * table.count()).bit_length(), _LEAST_BITS), _MOST_BITS)
+    bit = table.select(hashes.bitwiseAND(bits - 1).alias("bit"))
     cells = bit.select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bits"))
-    out = np.zeros(BITS >> 6, np.int64)
-    for cell, bits in cells.groupBy("cell").agg(F.bit_or("bits")).collect():
-        out[cell] = bits
+    found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(bits >> 6, np.int64)
+    out[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
 def may_hold(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each of ``hashes`` may be in the table."""
-    bit = np.asarray(hashes).view(np.int64) & (BITS - 1)
+    bit = np.asarray(hashes).view(np.int64) & ((len(filled) << 6) - 1)
     return (filled[bit >> 6] >> (bit & 63)) & 1 == 1

@@ -5,17 +5,18 @@ links.  Every link counts, however it arises, yet no list of all pairs is made.
 
 1. Each text becomes a sorted array of distinct shingle hashes.  Texts with equal
    sets are one node from here on, so exact copies cost nothing further.
-2. Sizes fall into bands.  Two sets above the threshold differ in at most D
-   shingles, D following from the band; cut into more than D parts by hash range,
-   they agree on a part.  Each part's hash is a signature, and nodes of a band that
-   share one fall into the same candidate group.
-3. Candidate groups are cut into tiles of bounded size.  In a tile, hashed bitmaps
-   bound each pair's overlap from above; only pairs that may still reach the
-   threshold, and aren't connected already, get an exact array intersection.
+2. Shingles have one global order, frequent ones last.  Of n shingles, two linked sets
+   share at least m, so they share one of the first n - m + 1 of either.  These sign
+   for a set.  Sets that share a signature are candidates: pair by pair where few do,
+   and else as one group with all that are connected to them.
+3. Candidate groups are cut into tiles by size band, and tiles of bounded size.  In a
+   tile, hashed bitmaps bound each pair's overlap from above; only pairs that may still
+   reach the threshold, and aren't connected already, get an exact array intersection.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,15 @@ from stratus.llm.tables import written
 from stratus.llm.words import mix, shingle_sets, slices, words
 from stratus.sources.tables import read_table
 
-_SIGNATURES_AT_ONCE = 1 << 21
-#: Shingles from which a part is telling enough to sign for its set.
-_FULL_PART = 2
+_SIGNATURES_AT_ONCE = 1 << 19
+#: Sets up to which those that share a signature are paired; more of them form a group.
+_FEW = 8
+#: A shingle in so many of the sets that a task looks at together is frequent.
+_OFTEN, _LOOKED_AT = 4, 1 << 22
+#: Most frequent shingles that are sent to every task.
+_FREQUENT = 1 << 20
 _TILE_NODES, _TILE_SHINGLES = 4000, 1 << 20
+_LARGE = np.int64(-1 << 63)
 
 
 def set_hash(found: np.ndarray) -> int:
@@ -40,80 +46,85 @@ def set_hash(found: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(found ^ np.uint64(len(found))), dtype=np.uint64)[None])[0] >> np.uint64(1))
 
 
-class Bands:
-    """Size bands for a threshold, with the number of parts each band needs."""
+def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Shingles that many different sets hold, the most frequent last; at most ``_FREQUENT``.
 
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
-        self.low = [1]
-        while self.low[-1] < 1 << 40:
-            self.low.append(max(self.low[-1] + 1, self.low[-1] * 3 // 2))
-        #: The most shingles in which two linked sets of at most the band's top size differ.
-        self.apart = np.array([2 * (high - 1) * (100 - percent) // (100 + percent) for high in self.low[1:]])
-        self.parts = self.apart + self.apart // 5 + 2
-        self.low = np.array(self.low)
-
-    def of(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.low, sizes, "right") - 1
-
-    def reaches_next(self, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
-        return 100 * sizes >= self.percent * self.low[band + 1]
-
-
-def place(node: np.ndarray, band: np.ndarray) -> np.ndarray:
-    """Names a node within a size band; positive, like the node."""
-    return (mix(node.astype(np.uint64) * np.uint64(64) + band.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+    They only decide on the order of shingles, so an estimate will do: each task reports
+    those that recur among a few thousand sets.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, np.ndarray] = {}
+        total = 0
 
-def signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Part hashes of every set, the index of the set each belongs to, and the band it signs for.
+        def recurring() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+            seen.clear()
+            return pa.record_batch({"shingle": found[n >= _OFTEN].view(np.int64), "n": n[n >= _OFTEN]})
 
-    Parts of few shingles would often agree by chance, as where many texts share
-    a sentence.  They sign only for sets that haven't enough fuller parts to
-    agree with any partner on one of those, and a band's own signature stands in
-    where even the filled parts are too few.  A set near the top of its band also
-    signs for the next one, where a larger partner may lie.
+        for batch in slices(batches, "text"):
+            for found in shingle_sets(words(batch.column("text")), size):
+                if len(found) and (name := set_hash(found)) not in seen:
+                    seen[name] = found
+                    total += len(found)
+            if total > _LOOKED_AT:
+                yield recurring()
+                total = 0
+        if seen:
+            yield recurring()
+
+    counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = written(counted, "frequent-shingles")
+    # No more than _FREQUENT of them can reach this number.
+    least = (counted.agg(F.sum("n")).first()[0] or 0) // _FREQUENT + 1
+    return counted.where(F.col("n") >= least).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy().view(np.uint64)
+
+
+def signatures(sets: list[np.ndarray], percent: int, frequent: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that sign for each set, and the index of the set each belongs to.
+
+    ``frequent`` is sorted; ``rank`` has the place of each in the order of frequency.
     """
-    sizes = np.array([len(s) for s in sets], np.int64)
-    own = bands.of(np.maximum(sizes, 1))
-    out, of, signed = [], [], []
-    for step in (0, 1):
-        band = own + step
-        use = np.flatnonzero((sizes > 0) & (bands.apart[band] > 0) & ((step == 0) | bands.reaches_next(sizes, own)))
-        if not len(use):
-            continue
-        every = np.concatenate([sets[i] for i in use])
-        index = np.repeat(use, sizes[use])
-        parts = bands.parts[band]
-        part = ((every >> np.uint64(32)) * parts[index].astype(np.uint64)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate([[True], (index[1:] != index[:-1]) | (part[1:] != part[:-1])]))
-        at, full = index[starts], np.diff(np.append(starts, len(every))) >= _FULL_PART
-        tag = part[starts] * np.uint64(1 << 20) + band[at].astype(np.uint64)
-        signature = mix(np.add.reduceat(mix(every), starts) + mix(tag))
-        needy = np.bincount(at[full], minlength=len(sets)) <= bands.apart[band]
-        signs = full | needy[at]
-        sparse = use[np.bincount(at, minlength=len(sets))[use] <= bands.apart[band[use]]]
-        out += [signature[signs], mix(band[sparse].astype(np.uint64) + np.uint64(7 << 50))]
-        of += [at[signs], sparse]
-        signed += [band[at[signs]], band[sparse]]
+    out = []
+    for found in sets:
+        n = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+        if len(frequent) and n:
+            place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+            often = frequent[place] == found
+            rare = found[~often]
+            if len(rare) < n:
+                rare = np.concatenate([rare, found[often][np.argsort(rank[place[often]])]])
+            found = rare
+        out.append(found[:n])
     if not out:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(out), np.concatenate(of), np.concatenate(signed)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return np.concatenate(out), np.repeat(np.arange(len(out)), [len(x) for x in out])
+
 
+def candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures and nodes of small groups; then, for groups of more than ``_FEW`` nodes or
+    with a marked one, signature and smallest node, and edges from it to the others.
 
-def stars(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct signatures with the smallest node of each, and edges from it to the others."""
-    order = np.argsort(signature)
+    A node is marked by its top bit, where it stands for a group that was large already.
+    """
+    order = np.lexsort((node & ~_LARGE, signature))
     signature, node = signature[order], node[order]
-    starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(node) else np.empty(0, np.int64)
-    least = np.minimum.reduceat(node, starts) if len(node) else node
-    hub = np.repeat(least, np.diff(np.append(starts, len(node))))
-    pairs = np.unique(np.stack([hub, node])[:, hub != node], axis=1)
-    return signature[starts], least, pairs[0], pairs[1]
+    plain = node & ~_LARGE
+    new = np.ones(len(node), bool)
+    new[1:] = (signature[1:] != signature[:-1]) | (plain[1:] != plain[:-1])
+    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])) if len(node) else np.empty(0, np.int64)
+    sizes = np.diff(np.append(starts, len(node)))
+    if len(node):
+        large = (np.add.reduceat(new.astype(np.int64), starts) > _FEW) | np.logical_or.reduceat(node < 0, starts)
+    else:
+        large = np.empty(0, bool)
+    hub, of_large = np.repeat(plain[starts], sizes), np.repeat(large, sizes)
+    few, edge = new & ~of_large, new & of_large & (plain != hub)
+    return signature[few], plain[few], signature[starts[large]], plain[starts[large]], hub[edge], plain[edge]
 
 
 def _packed(signature: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = ((signature >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    bucket = ((mix(signature) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     present, starts = np.unique(bucket[order], return_index=True)
     signature, node, ends = signature[order], node[order], np.append(starts, len(order))[1:]
@@ -126,30 +137,42 @@ def _packed(signature: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordB
     )
 
 
+def _pairs(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of different nodes with the same signature; rows are in order of both."""
+    a, b = [], []
+    for k in range(1, _FEW):
+        same = np.flatnonzero(signature[k:] == signature[:-k])
+        a.append(node[same])
+        b.append(node[same + k])
+    return np.concatenate(a), np.concatenate(b)
+
+
 def _candidate_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges between nodes that share a signature, each node named by its place in the band.
+    """Distinct edges (a, b, large) between nodes that share a signature.
 
-    Rows are packed by hash bucket.  Nodes that meet within a task are joined to
-    the smallest of them there, so a signature leaves a task once, however many
-    documents hold it; those edges travel as a signature of two nodes.
+    Rows are packed by hash bucket.  Where many nodes of a task share a signature, they
+    are joined to the smallest of them there, so a signature leaves a task few times,
+    however many documents hold it; those edges travel as a signature of two marked nodes.
     """
-    bands = Bands(percent)
+    often = frequent_shingles(docs, size)
+    order = np.argsort(often)
+    known = docs.sparkSession.sparkContext.broadcast((often[order], order))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
-            signature, least, a, b = stars(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            few, node, large, hub, a, b = candidates(*(np.concatenate(x) for x in zip(*held, strict=True)))
             held.clear()
             pair = mix(mix(a.astype(np.uint64)) + b.astype(np.uint64))
-            return _packed(np.concatenate([signature, pair, pair]), np.concatenate([least, a, b]), buckets)
+            return _packed(np.concatenate([few, large, pair, pair]), np.concatenate([node, hub | _LARGE, a | _LARGE, b | _LARGE]), buckets)
 
         for batch in slices(batches, "text"):
             sets = shingle_sets(words(batch.column("text")), size)
             unique = {set_hash(s): s for s in sets if len(s)}
-            signature, of, band = signatures(list(unique.values()), bands)
+            signature, of = signatures(list(unique.values()), percent, *known.value)
             if len(of):
-                held.append((signature, place(np.array(list(unique), np.int64)[of], band)))
+                held.append((signature, np.array(list(unique), np.int64)[of]))
             if sum(len(x[0]) for x in held) >= _SIGNATURES_AT_ONCE:
                 yield flush()
         if held:
@@ -157,11 +180,13 @@ def _candidate_edges(docs: DataFrame, size: int, percent: int, buckets: int) ->
 
     def meet(table: pa.Table) -> pa.Table:
         whole = [np.frombuffer(b"".join(x.as_py() for x in table.column(c)), kind) for c, kind in (("signature", np.uint64), ("node", np.int64))]
-        _, _, a, b = stars(*whole)
-        return pa.table({"a": a, "b": b})
+        few, node, _, _, a, b = candidates(*whole)
+        pairs = np.unique(np.stack(_pairs(few, node)), axis=1) if len(few) else np.empty((2, 0), np.int64)
+        large = np.repeat([True, False], [len(a), pairs.shape[1]])
+        return pa.table({"a": np.concatenate([a, pairs[0]]), "b": np.concatenate([b, pairs[1]]), "large": large})
 
     packed = docs.select("text").mapInArrow(sign, "bucket long, signature binary, node binary")
-    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long, large boolean").distinct()
 
 
 def links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -172,12 +197,12 @@ def links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None)
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    width = 1 << max(8, int(4 * sizes[-1]).bit_length())
-    width = min(width, 1 << 16)
-    bits = np.zeros((len(sets), width), bool)
+    width = min(1 << max(8, int(4 * sizes[-1]).bit_length()), 1 << 16)
+    bits = np.empty((len(sets), width >> 6), np.uint64)
     for row, i in enumerate(order):
-        bits[row, (sets[i] % np.uint64(width)).astype(np.int64)] = True
-    bits = np.packbits(bits, axis=1).view(np.uint64)
+        line = np.zeros(width, bool)
+        line[(sets[i] % np.uint64(width)).astype(np.int64)] = True
+        bits[row] = np.packbits(line).view(np.uint64)
     root, out = np.arange(len(sets)), []
     top = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i in range(len(sets)):
@@ -185,24 +210,34 @@ def links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None)
         there = there[root[there] != root[i]]
         if side is not None:
             there = there[side[order[there]] != side[order[i]]]
-        if not len(there):
-            continue
-        mine, theirs = bits[i], bits[there]
-        most = np.minimum(
-            sizes[i] - np.bitwise_count(mine & ~theirs).sum(1, dtype=np.int64),
-            sizes[there] - np.bitwise_count(theirs & ~mine).sum(1, dtype=np.int64),
-        )
-        for j in there[(100 + percent) * most >= percent * (sizes[i] + sizes[there])]:
-            if root[j] == root[i]:
+        for part in np.array_split(there, len(there) * width // (1 << 26) + 1):
+            if not len(part):
                 continue
-            a, b = sets[order[i]], sets[order[j]]
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            if 100 * shared >= percent * (len(a) + len(b) - shared):
-                out.append((int(order[i]), int(order[j])))
-                root[root == root[j]] = root[i]
+            mine, theirs = bits[i], bits[part]
+            most = np.minimum(
+                sizes[i] - np.bitwise_count(mine & ~theirs).sum(1, dtype=np.int64),
+                sizes[part] - np.bitwise_count(theirs & ~mine).sum(1, dtype=np.int64),
+            )
+            for j in part[(100 + percent) * most >= percent * (sizes[i] + sizes[part])]:
+                if root[j] != root[i] and _linked(sets[order[i]], sets[order[j]], percent):
+                    out.append((int(order[i]), int(order[j])))
+                    root[root == root[j]] = root[i]
     return out
 
 
+def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def size_bands(nodes: DataFrame, percent: int) -> DataFrame:
+    """``nodes`` (n_shingles and others) with a ``band``: a row for their own, and one for the next if a larger partner may lie there."""
+    width = math.log(1.5)
+    own = F.floor(F.log("n_shingles") / width)
+    reached = F.floor(F.log(F.col("n_shingles") * 100 / percent) / width + 1e-9)
+    return nodes.withColumn("band", F.explode(F.sequence(own, reached)))
+
+
 def _true_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within candidate groups; ``members``: node, n_shingles, component."""
     spread = members.groupBy("component").agg(
@@ -228,7 +263,10 @@ def _true_links(docs: DataFrame, members: DataFrame, size: int, percent: int) ->
         edges, start = [], 0
         for stop in range(1, len(group) + 1):
             if stop == len(group) or group[stop] != group[start]:
-                if stop - start > 1:
+                if stop - start == 2 and (side[start] is None or side[start] != side[start + 1]):
+                    if _linked(*sets[start:stop], percent):
+                        edges.append((node[start], node[start + 1]))
+                elif stop - start > 2:
                     sides = None if side[start] is None else np.array(side[start:stop])
                     edges += [(node[start + i], node[start + j]) for i, j in links(sets[start:stop], percent, sides)]
                 start = stop
@@ -259,14 +297,6 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
     with copies of their own set.
     """
 
-    bands = Bands(percent)
-
-    def places(found: np.ndarray) -> list[int]:
-        if not len(found):
-            return []
-        band = bands.of(np.array([len(found)])) + np.arange(2)
-        return place(np.full(2, set_hash(found)), band).tolist()
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(words(batch.column("text")), words_per_shingle)
@@ -275,17 +305,20 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "node": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                    "places": pa.array([places(s) for s in sets], pa.list_(pa.int64())),
                 }
             )
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, places array<long>"), "jaccard-sizes")
-    nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("places").alias("places"))
+    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "jaccard-sizes")
+    nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    near = components(_candidate_edges(docs, words_per_shingle, percent, total // (4 * _SIGNATURES_AT_ONCE) + 1))
-    here = nodes.select("node", "n_shingles", F.explode("places").alias("place"))
-    members = here.join(near.withColumnRenamed("node", "place"), "place").drop("place")
+    signing = total * (100 - percent) // 100
+    edges = written(_candidate_edges(docs, words_per_shingle, percent, signing // _SIGNATURES_AT_ONCE + 1), "jaccard-candidates")
+    measured = nodes.select("node", "n_shingles")
+    near = size_bands(components(edges.where("large")).join(measured, "node"), percent)
+    near = near.select("node", "n_shingles", F.xxhash64("component", "band").alias("component"))
+    pairs = edges.where("NOT large").select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("component"))
+    members = near.unionByName(pairs.join(measured, "node"))
     linked = components(_true_links(docs, members, words_per_shingle, percent))
     named = linked.join(nodes.select("node", "doc_id"), "node")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
