@@ -31,24 +31,22 @@ from stratus.sources.tables import read_table
 LEAST_CONTEXT = 16
 #: Times a token must follow a context to be listed; others follow the shorter context.
 LEAST_MOVE = 2
-#: Part of all states that a level must add for the tree to grow on.
-LEAST_GROWTH = 0.01
 #: Runs of at least this share of all tokens have their values broadcast: a million of each length at most.
 FREQUENT = 1e-6
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 4.0
 _END = np.int64(-1)
-_HELD = 1 << 21
+_HELD = 1 << 20
 
 
-def with_ends(found: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` of all words with ``end`` after each text, and each one's place in its text."""
+def with_ends(found: Words, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words with ``end`` after each text, and each one's place in its text."""
     texts = len(found.bounds) - 1
     ends = found.bounds[1:] + np.arange(texts)
-    out = np.full(len(values) + texts, end, np.int64)
+    out = np.full(len(found.hashes) + texts, end, np.int64)
     inside = np.ones(len(out), bool)
     inside[ends] = False
-    out[inside] = values
+    out[inside] = found.hashes.view(np.int64)
     starts = ends - found.counts()
     return out, np.arange(len(out)) - np.repeat(starts, found.counts() + 1)
 
@@ -59,7 +57,7 @@ def runs(found: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
     The end of a text also stands for the beginning of the next one.
     """
-    tokens, place = with_ends(found, found.hashes.view(np.int64), _END)
+    tokens, place = with_ends(found, _END)
     yield tokens, tokens, tokens, np.arange(len(tokens))
     keys = np.append(_END, tokens).view(np.uint64)
     for before in range(1, longest):
@@ -71,8 +69,35 @@ def runs(found: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield keys[at].view(np.int64), context[at].view(np.int64), shorter[at].view(np.int64), at + before - 1
 
 
-def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, known: np.ndarray | None = None) -> DataFrame:
-    """(key, context, shorter, n) of the runs of ``length`` tokens whose parts pass the filters.  Tasks add up first."""
+def _single_counts(docs: DataFrame) -> DataFrame:
+    """(key, n) of all tokens.  Tasks add up first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in slices(batches, "text"):
+            held.append(with_ends(words(batch.column("text")), _END)[0])
+            if sum(map(len, held)) > 4 * _HELD:
+                keys, n = np.unique(np.concatenate(held), return_counts=True)
+                held.clear()
+                yield pa.record_batch({"key": keys, "n": n})
+        if held:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.record_batch({"key": keys, "n": n})
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + shorter.view(np.uint64)).view(np.int64)
+
+
+def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np.ndarray, buckets: int) -> DataFrame:
+    """(key, context, shorter, n) of the runs of ``length`` tokens seen at least ``LEAST_MOVE`` times
+    whose context and shorter run may be in the given bitmaps.
+
+    Most runs are seen once and end in the shuffle, so they travel packed: by
+    hash bucket, in the order of their contexts, without keys.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((contexts, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,40 +105,56 @@ def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, k
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            keys, context, shorter, n = (np.concatenate(x) for x in zip(*held, strict=True))
+            keys, context, shorter = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            keys, first, of = np.unique(keys, return_index=True, return_inverse=True)
-            total = np.bincount(of, n, len(keys)).astype(np.int64)
-            return pa.record_batch({"key": keys, "context": context[first], "shorter": shorter[first], "n": total})
+            order = np.argsort(keys)
+            starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            n = np.diff(np.append(starts, len(keys))).astype(np.int32)
+            first = order[starts]
+            bucket = ((keys[first].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((context[first], bucket))
+            present, starts = np.unique(bucket[order], return_index=True)
+            columns = {"context": context[first][order], "shorter": shorter[first][order], "n": n[order]}
+            ends = np.append(starts, len(order))[1:]
+            packed = {c: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for c, x in columns.items()}
+            return pa.record_batch({"bucket": pa.array(present), **packed})
 
         for batch in slices(batches, "text"):
-            *_, (keys, context, shorter, at) = runs(words(batch.column("text")), length)
-            if contexts is not None:
-                use = may_hold(contexts, context) & may_hold(known, shorter)
-                keys, context, shorter = keys[use], context[use], shorter[use]
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            held.append((keys, context[first], shorter[first], n))
+            *_, (keys, context, shorter, _) = runs(words(batch.column("text")), length)
+            use = np.flatnonzero(may_hold(contexts, context))
+            use = use[may_hold(known, shorter[use])]
+            held.append((keys[use], context[use], shorter[use]))
             if sum(len(x[0]) for x in held) > _HELD:
                 yield flush()
-        if held:
+        if held and sum(len(x[0]) for x in held):
             yield flush()
 
-    counted = docs.select("text").mapInArrow(count, "key long, context long, shorter long, n long")
-    return counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n"))
+    def add_up(table: pa.Table) -> pa.Table:
+        context, shorter, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("context", np.int64), ("shorter", np.int64), ("n", np.int32)))
+        keys = _key(context.view(np.uint64), shorter)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n = np.add.reduceat(n[order].astype(np.int64), starts)
+        first, n = order[starts][n >= LEAST_MOVE], n[n >= LEAST_MOVE]
+        return pa.table({"key": keys[first], "context": context[first], "shorter": shorter[first], "n": n})
+
+    packed = docs.select("text").mapInArrow(count, "bucket long, context binary, shorter binary, n binary")
+    return packed.groupBy("bucket").applyInArrow(add_up, "key long, context long, shorter long, n long")
 
 
-def grow(docs: DataFrame, tokens: DataFrame) -> tuple[list[DataFrame], int]:
+def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) -> tuple[list[DataFrame], int]:
     """The values (key, n, value) of all runs longer than one token, and of single ones as
     states, in several tables; and the length of the longest run.
 
-    ``tokens`` has the key, count n and probability p of each single token.
+    ``tokens`` has the key, count n and probability p of each single token; ``size`` is
+    their number.  Growth ends with a level that adds no more than ``least_growth`` of all states.
     """
     values: list[DataFrame] = []
     shorter, length, n_states, added = tokens, 1, 0, 1
-    while added > LEAST_GROWTH * n_states:
+    while added > least_growth * n_states:
         contexts = shorter.where(F.col("n") >= LEAST_CONTEXT)
         filled, known = bitmap(contexts, F.col("key")), bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
-        counted = _counted(docs, length + 1, filled, known).where(F.col("n") >= LEAST_MOVE)
+        counted = _repeated_runs(docs, length + 1, filled, known, size // _HELD + 1)
         # A context is followed as often as it is seen, since every text has an end.
         moves = written(
             counted.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
@@ -144,23 +185,24 @@ def grow(docs: DataFrame, tokens: DataFrame) -> tuple[list[DataFrame], int]:
     return values, length
 
 
-def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01) -> DataFrame:
     """Score ``docs`` (doc_id, text) by what the rows where ``learns`` teach.
 
     Returns doc_id, n_tokens (words and one end), n_known (those seen in training),
     train_tokens, base_score (log10 probability by smoothed single-token
     frequencies) and score (that of the tree).  Words not seen in training are one
-    unknown token for both.  Null texts are empty.  Without any training row the
+    unknown token for both.  The tree ends with the first level that adds no more than
+    ``least_growth`` of all its states; 0 grows it whole.  Null texts are empty.  Without any training row the
     tree finds every token certain, and score is 0.
     """
     spark, training = docs.sparkSession, docs.where(learns)
-    tokens = written(_counted(training, 1).select("key", "n"), "corpus-counts")
+    tokens = written(_single_counts(training), "corpus-counts")
     size, kinds, once, twice = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # Words never seen share what the discount frees.
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unseen = float(np.log10(discount * kinds / size)) if size else 0.0
     single = tokens.withColumn("p", (F.col("n") - discount) / max(size, 1))
-    values, longest = grow(training, single) if size else ([], 1)
+    values, longest = grow(training, single, size, least_growth) if size else ([], 1)
     table = single.select("key", "n", F.log10("p").alias("value"), F.col("n").alias("c"))
     for more in values:
         table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
@@ -168,7 +210,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     frequent = (F.col("n") >= FREQUENT * size) | (F.col("key") == int(_END))
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
-    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(rarer, F.col("key"))))
+    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, value, count, filled = model.value
@@ -179,7 +221,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
             known, base, total = np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             rare, owners = [], []
             for length, (keys, _, _, at) in enumerate(runs(found, longest), 1):
-                owner = text[at]
+                there = np.flatnonzero(may_hold(filled, keys))
+                keys, owner = keys[there], text[at[there]]
                 place = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
                 held = common[place] == keys if len(common) else np.zeros(len(keys), bool)
                 place, of = place[held], owner[held]
@@ -187,9 +230,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 if length == 1:
                     known += np.bincount(of, minlength=n)
                     base += np.bincount(of, np.log10(count[place] + 0.5), n)
-                rest = np.flatnonzero(~held & may_hold(filled, keys))
-                rare.append(keys[rest])
-                owners.append(owner[rest])
+                rare.append(keys[~held])
+                owners.append(owner[~held])
             owner, keys = np.concatenate(owners), np.concatenate(rare)
             order = np.argsort(owner, kind="stable")
             yield pa.record_batch(

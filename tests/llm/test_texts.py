@@ -194,3 +194,51 @@ def test_names_that_begin_sentences_may_differ(spark):
     docs = spark.createDataFrame([(1, question.replace("Tom", "Anna")), (2, question), (3, "Tom has 5 apples. He eats them all.")], "doc_id long, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
     assert {r.doc_id: r.reparameterised for r in found.collect()} == {1: True, 2: False}
+
+
+def plain_suffix_tree(training, text):
+    """Score of ``text`` by a tree that dictionaries hold: each token by its longest context that is a state."""
+    tokens = [[*plain_words(t), "\n"] for t in training]
+    single = Counter(w for t in tokens for w in t)
+    size, once, twice = sum(single.values()), *(sum(c == k for c in single.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    level = {(w,): (n, (n - discount) / size) for w, n in single.items()}
+    chances, free, length = {run: p for run, (_, p) in level.items()}, {}, 1
+    while level:
+        runs = Counter(tuple((["\n"] + t)[i : i + length + 1]) for t in tokens for i in range(len(t) + 1 - length))
+        moves = {r: n for r, n in runs.items() if n >= suffix_tree.LEAST_MOVE and r[1:] in level and r[:-1] in level and level[r[:-1]][0] >= suffix_tree.LEAST_CONTEXT}
+        longer = {}
+        for context in {r[:-1] for r in moves}:
+            here, seen = {r: n for r, n in moves.items() if r[:-1] == context}, level[context][0]
+            rest, left = seen - sum(here.values()), max(1 - sum(level[r[1:]][1] for r in here), 1e-12)
+            gain = sum(n * np.log(n / seen / level[r[1:]][1]) for r, n in here.items()) + (rest * np.log(rest / seen / left) if rest > 0 else 0)
+            state = gain > 0.5 * len(here) * np.log(seen)
+            if state:
+                free[context] = (suffix_tree.SMOOTHING + rest) / (seen + suffix_tree.SMOOTHING)
+            for r, n in here.items():
+                before = level[r[1:]][1]
+                longer[r] = n, n / (seen + suffix_tree.SMOOTHING) + free[context] * before if state else before
+        if not any(r[:-1] in free for r in longer):
+            break
+        chances |= {r: p for r, (_, p) in longer.items()}
+        level, length = longer, length + 1
+    score, words = 0.0, ["\n", *plain_words(text), "\n"]
+    for i in range(1, len(words)):
+        chance = chances.get((words[i],), discount * len(single) / size)
+        for k in range(1, length + 1):
+            context = tuple(words[i - k : i]) if k <= i else None
+            if context in free:
+                chance = chances[*context, words[i]] if (*context, words[i]) in chances else free[context] * chance
+        score += np.log10(chance)
+    return score
+
+
+def test_scores_equal_a_plain_tree(spark):
+    rng = random.Random(8)
+    phrases = ["gulls then they dive deep", "moles then they dig deep", "the cat sat", "a dog ran far away", "then they slept"]
+    texts = [" ".join(rng.choices(phrases + ["odd", "word"], k=rng.randint(1, 12))) for _ in range(160)] + ["gulls then they vanish", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = [t for i, t in enumerate(texts) if i % 3]
+    for r in suffix_tree.score_texts(docs, docs["doc_id"] % 3 > 0, least_growth=0).collect():
+        assert r.score == pytest.approx(plain_suffix_tree(training, texts[r.doc_id])), texts[r.doc_id]
+    assert suffix_tree.score_texts(docs.limit(0), docs["doc_id"] > 0).count() == 0
