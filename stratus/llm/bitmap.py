@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEAST_BITS, _MOST_BITS = 1 << 20, 1 << 26
+#: Where the second bit's place begins in a hash.
+_SECOND = 32
 
 
 def bitmap(table: DataFrame, hashes: Column) -> np.ndarray:
-    """One bit set for each of ``hashes`` (long); at most 16 MB reach the driver."""
+    """Two bits set for each of ``hashes`` (long); at most 16 MB reach the driver."""
     bits = min(max(1 << (16 * table.count()).bit_length(), _LEAST_BITS), _MOST_BITS)
-    bit = table.select(hashes.bitwiseAND(bits - 1).alias("bit"))
+    both = table.select(F.explode(F.array(hashes, F.shiftright(hashes, _SECOND))).alias("hash"))
+    bit = both.select(F.col("hash").bitwiseAND(bits - 1).alias("bit"))
     cells = bit.select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bits"))
     found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(bits >> 6, np.int64)
@@ -26,5 +29,12 @@ def bitmap(table: DataFrame, hashes: Column) -> np.ndarray:
 
 def may_hold(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each of ``hashes`` may be in the table."""
-    bit = np.asarray(hashes).view(np.int64) & ((len(filled) << 6) - 1)
+    hashes = np.asarray(hashes).view(np.int64)
+    out = _is_set(filled, hashes)
+    out[out] = _is_set(filled, hashes[out] >> _SECOND)
+    return out
+
+
+def _is_set(filled: np.ndarray, place: np.ndarray) -> np.ndarray:
+    bit = place & ((len(filled) << 6) - 1)
     return (filled[bit >> 6] >> (bit & 63)) & 1 == 1

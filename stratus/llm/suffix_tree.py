@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.bitmap import bitmap, may_hold
-from stratus.llm.tables import written
+from stratus.llm.tables import Steps, written
 from stratus.llm.words import Words, mix, slices, words
 from stratus.sources.tables import read_table
 
@@ -31,8 +31,8 @@ from stratus.sources.tables import read_table
 LEAST_CONTEXT = 16
 #: Times a token must follow a context to be listed; others follow the shorter context.
 LEAST_MOVE = 2
-#: Runs of at least this share of all tokens have their values broadcast: a million of each length at most.
-FREQUENT = 1e-6
+#: Most runs whose values are sent to every task; those of the less frequent ones are joined.
+COMMON = 1 << 21
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 4.0
 _END = np.int64(-1)
@@ -142,7 +142,7 @@ def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np
     return packed.groupBy("bucket").applyInArrow(add_up, "key long, context long, shorter long, n long")
 
 
-def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) -> tuple[list[DataFrame], int]:
+def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, steps: Steps) -> tuple[list[DataFrame], int]:
     """The values (key, n, value) of all runs longer than one token, and of single ones as
     states, in several tables; and the length of the longest run.
 
@@ -156,7 +156,7 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) ->
         filled, known = bitmap(contexts, F.col("key")), bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
         counted = _repeated_runs(docs, length + 1, filled, known, size // _HELD + 1)
         # A context is followed as often as it is seen, since every text has an end.
-        moves = written(
+        moves = steps.written(
             counted.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
             .join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter")
             .select("key", "context", "n", "total", "before"),
@@ -165,7 +165,7 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) ->
         listed, rest = F.sum("n"), F.first("total") - F.sum("n")
         left = F.greatest(1 - F.sum("before"), F.lit(1e-12))
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))) + F.when(rest > 0, rest * F.log(rest / F.first("total") / left)).otherwise(0.0)
-        states = written(
+        states = steps.written(
             moves.groupBy("context")
             .agg(F.first("total").alias("seen"), listed.alias("listed"), gain.alias("gain"), F.count("*").alias("kinds"))
             .where(F.col("gain") > 0.5 * F.col("kinds") * F.log("seen"))
@@ -176,7 +176,7 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) ->
         n_states += added
         after = F.col("free") * F.col("before")
         chance = F.when(F.col("free").isNull(), F.col("before")).otherwise(F.col("n") / (F.col("total") + SMOOTHING) + after)
-        longer = written(
+        longer = steps.written(
             moves.join(states.select("context", "free"), "context", "left").select("key", "n", chance.alias("p"), F.coalesce(F.log10(chance / after), F.lit(0.0)).alias("value")),
             "suffix-runs",
         )
@@ -185,6 +185,21 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float) ->
     return values, length
 
 
+def _least_common(table: DataFrame) -> int:
+    """A count ``n`` that no more than ``COMMON`` rows of ``table`` reach.
+
+    Counts are taken by their three leading binary digits, so few rows reach the driver.
+    """
+    kind = F.expr("shiftleft(shiftright(n, greatest(length(bin(n)) - 3, 0)), greatest(length(bin(n)) - 3, 0))")
+    least, rows = (1 << 63) - 1, 0
+    for n, count in sorted(table.groupBy(kind.alias("n")).count().collect(), reverse=True):
+        rows += count
+        if rows > COMMON:
+            break
+        least = n
+    return least
+
+
 def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01) -> DataFrame:
     """Score ``docs`` (doc_id, text) by what the rows where ``learns`` teach.
 
@@ -202,12 +217,14 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unseen = float(np.log10(discount * kinds / size)) if size else 0.0
     single = tokens.withColumn("p", (F.col("n") - discount) / max(size, 1))
-    values, longest = grow(training, single, size, least_growth) if size else ([], 1)
+    steps = Steps()
+    values, longest = grow(training, single, size, least_growth, steps) if size else ([], 1)
     table = single.select("key", "n", F.log10("p").alias("value"), F.col("n").alias("c"))
     for more in values:
         table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
     table = written(table.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("c").alias("c")), "suffix-tree")
-    frequent = (F.col("n") >= FREQUENT * size) | (F.col("key") == int(_END))
+    steps.remove()
+    frequent = F.col("n") >= _least_common(table)
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
     model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key"))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stratus.session import run_dir
+from stratus.session import hadoop_delete, run_dir
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -16,3 +16,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """Intermediate tables that their job removes once their result is written."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def written(self, df: DataFrame, job: str) -> DataFrame:
+        path = run_dir(df.sparkSession, job)
+        self._made.append((df, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        for df, path in self._made:
+            hadoop_delete(df.sparkSession, path)
+        self._made.clear()
