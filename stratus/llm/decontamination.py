@@ -94,7 +94,7 @@ def canonical_words(texts: pa.Array) -> list[Reading]:
     second = np.minimum(start + 1, end - 1)
     number = _DIGIT[data[start]] | _DIGIT[data[second]]
     unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, own), len(_UNIT_HASHES) - 1)] == own
-    unit[1:] &= number[:-1]
+    unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
     unit[0] = False
     breaks = np.searchsorted(np.flatnonzero(data == ord("\n")), found.start)
     begins = np.ones(len(start), bool)

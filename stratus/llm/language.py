@@ -108,7 +108,7 @@ def identify(docs: DataFrame, model: Centroids | None) -> DataFrame:
     """``docs`` (text and any others) with lang_pred, score (cosine, 0 to 1) and rejected.
 
     Texts that are null or have no letter, and all texts without a model, are
-    ``und`` with score 0, and rejected.
+    ``und`` with score 0, and rejected.  Existing columns of these names are replaced.
     """
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": F.lit(True)})
@@ -124,7 +124,7 @@ def identify(docs: DataFrame, model: Centroids | None) -> DataFrame:
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     with_answer = docs.withColumn("_answer", answer).withColumn("_readable", readable)
     return with_answer.select(
-        *docs.columns,
+        *[c for c in docs.columns if c not in ("lang_pred", "score", "rejected")],
         F.when(F.col("_readable"), F.col("_answer.lang")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("_readable"), F.col("_answer.score")).otherwise(0.0).alias("score"),
         (F.col("_answer.rejected") | ~F.col("_readable")).alias("rejected"),

@@ -5,7 +5,8 @@ number of words, then by their leading words.  Words that hold a digit are
 variable fields.  Within a leaf, one more field may vary: a line is cut into up to
 ten segments, and its templates are the line without each of them in turn.  Two
 lines of a leaf thus share a template when they agree in all but one segment, at
-least four words of five.
+least four words of five.  Lines of fewer than five words have a single template, the
+line as it is.
 
 Templates are only ever grouped by hash, so a template that a third of all lines
 follow costs no more than any other, and no two lines are compared.
@@ -24,7 +25,8 @@ from stratus.llm.tables import written
 from stratus.llm.words import LOWER, mix, raw_bytes, slices, words_of
 from stratus.sources.tables import read_table
 
-LEAST_WORDS = 5
+#: Words from which a line may vary in a segment.
+_VARYING_WORDS = 5
 _SEGMENTS = 10
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 _DIGIT = np.zeros(256, bool)
@@ -32,40 +34,41 @@ _DIGIT[ord("0") : ord("9") + 1] = True
 
 
 def line_templates(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of at least five words: its text, line number and leaf; then
-    the template hashes of all these lines, and each line's first template."""
+    """For each line with any word: its text, line number and leaf; then the template
+    hashes of all these lines, and each line's first template."""
     data, bounds = raw_bytes(texts)
     found = words_of(LOWER[data], bounds)
     breaks = np.flatnonzero(data == ord("\n"))
     line = np.searchsorted(breaks, found.start) + found.owner()
     digits = np.zeros(len(data) + 1, np.int64)
     np.cumsum(_DIGIT[data], out=digits[1:])
-    token = np.where(digits[found.end] > digits[found.start], _VARIABLE, found.hashes)
-
     first = np.flatnonzero(np.diff(line, prepend=-1))
     count = np.diff(np.append(first, len(line)))
-    long = count >= LEAST_WORDS
-    use = np.repeat(long, count)
-    token, owner, first, count = token[use], found.owner()[first[long]], first[long], count[long]
+    varies = count >= _VARYING_WORDS
+    field = (digits[found.end] > digits[found.start]) & np.repeat(varies, count)
+    token, owner = np.where(field, _VARIABLE, found.hashes), found.owner()[first]
     number = np.searchsorted(breaks, found.start[first]) - np.searchsorted(breaks, bounds[owner])
     start = np.cumsum(count) - count
     place = np.arange(len(token)) - np.repeat(start, count)
     placed = mix(token + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     leaf = count.astype(np.uint64)
     for k in range(depth):
-        leaf = mix(leaf + placed[start + k]) if len(start) else leaf
-    segments = np.minimum(count, _SEGMENTS)
+        leaf = mix(leaf + np.where(k < count, placed[np.minimum(start + k, len(placed) - 1)], np.uint64(0))) if len(start) else leaf
+    segments = np.where(varies, np.minimum(count, _SEGMENTS), 1)
     segment = place * np.repeat(segments, count) // np.repeat(count, count)
     cut = np.flatnonzero((np.diff(segment, prepend=-1) != 0) | (place == 0))
     sums = np.add.reduceat(placed, cut) if len(cut) else placed
     begin = np.cumsum(segments) - segments
     whole = np.add.reduceat(sums, begin) if len(begin) else sums
-    templates = mix(np.repeat(mix(leaf) + whole, segments) - sums + mix(segment[cut].astype(np.uint64) + np.uint64(1)))
+    left_out = np.where(np.repeat(varies, segments), sums, np.uint64(0))
+    templates = mix(np.repeat(mix(leaf) + whole, segments) - left_out + mix(segment[cut].astype(np.uint64) + np.uint64(1)))
     return owner, number, leaf, templates, begin
 
 
 def recurring_lines(docs: DataFrame, depth: int = 3) -> DataFrame:
-    """(row, lines): numbers of the lines that an earlier document of ``docs`` holds.
+    """(row, lines, n): the lines that an earlier document of ``docs`` holds, and their number.
+
+    ``lines`` maps the number of each 64 lines to a bit for each of them.
 
     ``docs`` has row (a key of the text), doc_id and text.
     """
@@ -89,25 +92,29 @@ def recurring_lines(docs: DataFrame, depth: int = 3) -> DataFrame:
     rows = lines.join(shared, "leaf", "left_semi").select("row", "doc_id", "line", F.explode("templates").alias("template"))
     first = rows.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     again = rows.join(first, "template").where("doc_id > first")
-    return written(again.groupBy("row").agg(F.collect_set("line").alias("lines")), "recurring-lines")
+    bit = F.expr("shiftleft(1L, line % 64)")
+    cells = again.groupBy("row", F.floor(F.col("line") / 64).alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    lines = F.map_from_entries(F.collect_list(F.struct("cell", "bits"))).alias("lines")
+    return written(cells.groupBy("row").agg(lines, F.sum(F.bit_count("bits")).alias("n")), "recurring-lines")
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 3) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and their number as ``dropped_lines``.
 
     Of the documents that hold a template, the one with the smallest doc_id keeps
-    its lines; null ids come last.  Lines of fewer than five words stay.  Null
-    texts stay null, other columns as they are.  Rows that repeat a doc_id are one
+    its lines; null ids come last.  Blank lines stay.  Null texts stay null, other
+    columns as they are, but for an existing dropped_lines, which is replaced.  Rows that repeat a doc_id are one
     document here: none of them loses a line to another.
     """
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), "text")
-    found = recurring_lines(texts, depth).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
+    found = recurring_lines(texts, depth).withColumnsRenamed({"row": "_row", "lines": "_lines", "n": "_dropped"})
+    bits = lambda i: F.coalesce(F.try_element_at("_lines", F.floor(i / 64)), F.lit(0))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: F.getbit(bits(i), i % 64) == 0), "\n")
     joined = docs.withColumn("_row", key).join(found, "_row", "left")
     changed = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
-    dropped = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
-    return joined.select(*[changed.alias("text") if c == "text" else F.col(c) for c in docs.columns], dropped.alias("dropped_lines"))
+    columns = [changed.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "dropped_lines"]
+    return joined.select(*columns, F.coalesce("_dropped", F.lit(0)).cast("int").alias("dropped_lines"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

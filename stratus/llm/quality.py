@@ -32,9 +32,8 @@ def text_view(texts: pa.Array) -> np.ndarray:
     data, bounds = raw_bytes(texts)
     grams = unit_rows(np.sqrt(gram_counts(data, bounds, (1, 3), _BITS)))
     found = words(texts)
-    again = np.zeros(len(found.hashes) + 1, np.int64)
-    if len(found.hashes):
-        np.cumsum(np.append(False, found.hashes[1:] == found.hashes[:-1]), out=again[1:])
+    again, owner = np.zeros(len(found.hashes) + 1, np.int64), found.owner()
+    np.cumsum((found.hashes[1:] == found.hashes[:-1]) & (owner[1:] == owner[:-1]), out=again[2:])
     repeats = (again[found.bounds[1:]] - again[found.bounds[:-1]]) / np.maximum(found.counts(), 1)
     return np.column_stack([grams, repeats]).astype(np.float32)
 
@@ -158,7 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` (doc_id, text, source, lang and any others) with quality (0 to 1) and accepted.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad).  Null texts count as empty.
+    Existing columns of these two names are replaced.  ``labels`` has doc_id and
+    quality (1 good, 0 bad).  Null texts count as empty.
     Without labels of both kinds nothing can be learnt: quality is null and every
     document is accepted.
     """

@@ -100,10 +100,55 @@ def test_components_of_a_long_chain(spark):
 def test_recurring_lines_go_from_later_documents(spark):
     shared = "this page was printed 17 times on our old machine"
     again = "this page was printed 4 times on our new machine"
-    rows = [(1, f"{shared}\nfirst own line of the text here", 1), (2, f"something else that only this text says\n{again}", 2), (3, "a b\nc d", 3), (4, "a b", 4), (5, None, 5), (6, "", 6)]
+    rows = [(1, f"{shared}\nfirst own line of the text here", 1), (2, f"something else that only this text says\n{again}", 2), (3, "a b\nc 1", 3), (4, "a b\nc 2\n\nA B", 4), (5, None, 5), (6, "", 6)]
     out = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string, leaf int")).collect()}
     assert out[1].text == rows[0][1] and out[2].text == "something else that only this text says" and out[2].dropped_lines == 1
-    assert out[3].text == "a b\nc d" and out[4].text == "a b" and out[5].text is None and out[6].text == ""
+    assert out[3].text == "a b\nc 1" and out[4].text == "c 2\n" and out[4].dropped_lines == 2 and out[5].text is None and out[6].text == ""
+
+
+def plain_templates(text, depth=3):
+    """For each line: its templates, as the words with one segment left out."""
+    out = []
+    for line in (text or "").split("\n"):
+        words = plain_words(line)
+        if len(words) < 5:
+            out.append({tuple(words)} if words else set())
+            continue
+        words = ["<digits>" if re.search("[0-9]", w) else w for w in words]
+        n, segments = len(words), min(len(words), 10)
+        of = [i * segments // n for i in range(n)]
+        out.append({(n, *words[:depth], k, *(w for w, s in zip(words, of, strict=True) if s != k)) for k in range(segments)})
+    return out
+
+
+def test_dropped_lines_equal_a_plain_version(spark):
+    rng, rows = random.Random(9), []
+    forms = ["the mill closed {} times in {} before the {} flood came", "all rights reserved", "page {}", "a {} b", "", "read more about {} and its long river trade with {}"]
+    for i in range(80):
+        rows.append((i, "\n".join(rng.choice(forms).format(*(rng.choice(["7", "12", "red", "blue", "wet"]) for _ in range(3))) for _ in range(rng.randint(1, 6)))))
+    first = {}
+    for i, text in rows:
+        for templates in plain_templates(text):
+            for t in templates:
+                first.setdefault(t, i)
+    expected = {i: "\n".join(line for line, t in zip(text.split("\n"), plain_templates(text), strict=True) if all(first[x] == i for x in t)) for i, text in rows}
+    docs = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, dropped_lines int")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs.repartition(5)).collect()} == expected
+
+
+def test_many_recurring_lines_in_one_document(spark):
+    lines = "\n".join(f"entry x{i} of the long list" for i in range(100_000))
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(1, lines), (2, lines + "\nown")], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.where("doc_id = 2").collect()} == {2: "own"}
+
+
+def test_neighbours_in_a_batch_change_nothing():
+    texts = ["stop", "costs 5", "minutes pass while we wait for it", "stop stop", ""]
+    views = [quality.text_view(pa.array(x)) for x in (texts, *([t] for t in texts))]
+    assert np.array_equal(views[0], np.vstack(views[1:]))
+    alone = decontamination.canonical_words(pa.array(texts[2:3]))[0].code
+    together = decontamination.canonical_words(pa.array(texts))[0]
+    assert np.array_equal(together.code[together.owner == 2], alone)
 
 
 def test_lines_of_odd_rows(odd_docs):
