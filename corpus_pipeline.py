@@ -16,15 +16,27 @@ from stratus.llm.tables import written
 from stratus.sources.tables import read_table
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all but the ``used`` columns in one, so that those an operator adds can't clash with them."""
+    return docs.select(*used, F.struct(F.lit(0), *[c for c in docs.columns if c not in used]).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of what :func:`_apart` took apart."""
+    others = docs.schema["others"].dataType.names
+    return docs.select(*[F.col("others")[c].alias(c) if c in others else F.col(c) for c in columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.score_quality(docs, read_table(spark, sf_dir, "labels")).where("accepted").select(docs.columns)
+    rows = _apart(docs, "doc_id", "text", "source", "lang")
+    return _together(quality.score_quality(rows, read_table(spark, sf_dir, "labels")).where("accepted"), docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines seen in earlier ones; those with nothing of their own go."""
-    cut = line_templates.drop_recurring_lines(docs).where("dropped_lines = 0 OR text RLIKE '[^ \\t-\\r]'")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = line_templates.drop_recurring_lines(_apart(docs, "doc_id", "text")).where("dropped_lines = 0 OR text RLIKE '[^ \\t-\\r]'")
+    return _together(cut, docs.columns).withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
