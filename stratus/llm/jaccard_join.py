@@ -7,8 +7,10 @@ links.  Every link counts, however it arises, yet no list of all pairs is made.
    sets are one node from here on, so exact copies cost nothing further.
 2. Shingles have one global order, frequent ones last.  Of n shingles, two linked sets
    share at least m, so they share one of the first n - m + 1 of either.  These sign
-   for a set.  Sets that share a signature are candidates: pair by pair where few do,
-   and else as one group with all that are connected to them.
+   for a set.  Sets that share a signature are candidates.  Where few do, hashed bitmaps
+   of a few bits per shingle rule out most pairs.  What is left is compared as a group
+   with all that are connected to them.  Where that would be many, only signatures that
+   many sets share connect; others make single pairs.
 3. Candidate groups are cut into tiles by size band, and tiles of bounded size.  In a
    tile, hashed bitmaps bound each pair's overlap from above; only pairs that may still
    reach the threshold, and aren't connected already, get an exact array intersection.
@@ -37,6 +39,8 @@ _FEW = 8
 _OFTEN, _LOOKED_AT = 4, 1 << 22
 #: Most frequent shingles that are sent to every task.
 _FREQUENT = 1 << 20
+#: Connected candidates up to which all are compared together.
+_TOGETHER = 1000
 _TILE_NODES, _TILE_SHINGLES = 4000, 1 << 20
 _LARGE = np.int64(-1 << 63)
 
@@ -230,6 +234,38 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """A hashed bitmap of a set with two to four bits per shingle."""
+    line = np.zeros(1 << max(6, int(2 * len(found) - 1).bit_length()), bool)
+    line[(found & np.uint64(len(line) - 1)).astype(np.int64)] = True
+    return np.packbits(line).view(np.uint64)
+
+
+def may_link(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int, percent: int) -> bool:
+    """Whether sets of so many shingles, known by their sketches, may link."""
+    width = min(len(a), len(b))
+    # A wider bitmap folds to the narrower one, as places are the hashes' low bits.
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, width)) for x in (a, b))
+    most = min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
+    return (100 + percent) * most >= percent * (n_a + n_b)
+
+
+def _possible(edges: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``edges`` without the pairs whose sketches rule out a link.  ``sketches``: node, n_shingles, sketch."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "n_a", "sketch_b", "n_b")), strict=True)
+            use = [may_link(np.frombuffer(a, np.uint64), n_a, np.frombuffer(b, np.uint64), n_b, percent) for a, n_a, b, n_b in rows]
+            yield batch.select(["a", "b", "large"]).filter(pa.array(use, pa.bool_()))
+
+    pairs = edges.where("NOT large")
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    near = (100 * F.least("n_a", "n_b")) >= percent * F.greatest("n_a", "n_b")
+    return edges.where("large").unionByName(pairs.where(near).mapInArrow(check, "a long, b long, large boolean"))
+
+
 def size_bands(nodes: DataFrame, percent: int) -> DataFrame:
     """``nodes`` (n_shingles and others) with a ``band``: a row for their own, and one for the next if a larger partner may lie there."""
     width = math.log(1.5)
@@ -238,6 +274,22 @@ def size_bands(nodes: DataFrame, percent: int) -> DataFrame:
     return nodes.withColumn("band", F.explode(F.sequence(own, reached)))
 
 
+def _comparisons(edges: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, n_shingles, component): which nodes are to be compared with each other."""
+    near = written(components(edges.select("a", "b")), "jaccard-near")
+    many = written(near.groupBy("component").count().where(F.col("count") > _TOGETHER).select("component"), "jaccard-many")
+    together = near.join(many, "component", "left_anti").select("node", "component")
+    if many.isEmpty():
+        return together.join(nodes, "node").select("node", "n_shingles", "component")
+    edges = edges.join(near.join(many, "component").select(F.col("node").alias("a")), "a")
+    groups = written(components(edges.where("large")), "jaccard-groups")
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    apart = edges.where("NOT large").join(of("a"), "a", "left").join(of("b"), "b", "left").where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b")
+    pairs = apart.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("component"))
+    banded = size_bands(groups.join(nodes, "node"), percent).select("node", "n_shingles", F.xxhash64("component", "band").alias("component"))
+    return together.unionByName(pairs).join(nodes, "node").select("node", "n_shingles", "component").unionByName(banded)
+
+
 def _true_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within candidate groups; ``members``: node, n_shingles, component."""
     spread = members.groupBy("component").agg(
@@ -305,20 +357,20 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "node": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
+                    "sketch": pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 }
             )
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "jaccard-sizes")
+    sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, sketch binary"), "jaccard-sizes")
     nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     signing = total * (100 - percent) // 100
     edges = written(_candidate_edges(docs, words_per_shingle, percent, signing // _SIGNATURES_AT_ONCE + 1), "jaccard-candidates")
-    measured = nodes.select("node", "n_shingles")
-    near = size_bands(components(edges.where("large")).join(measured, "node"), percent)
-    near = near.select("node", "n_shingles", F.xxhash64("component", "band").alias("component"))
-    pairs = edges.where("NOT large").select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("component"))
-    members = near.unionByName(pairs.join(measured, "node"))
+    paired = written(edges.where("NOT large").select(F.explode(F.array("a", "b")).alias("node")).distinct(), "jaccard-paired")
+    sketches = sized.join(paired, "node", "left_semi").groupBy("node", "n_shingles").agg(F.any_value("sketch").alias("sketch"))
+    edges = written(_possible(edges, sketches, percent), "jaccard-possible")
+    members = _comparisons(edges, nodes.select("node", "n_shingles"), percent)
     linked = components(_true_links(docs, members, words_per_shingle, percent))
     named = linked.join(nodes.select("node", "doc_id"), "node")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -53,7 +53,10 @@ def shingles(text, size):
     return frozenset(tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))) if w else frozenset()
 
 
-def test_similar_groups_equal_brute_force(spark):
+@pytest.mark.parametrize(("size", "percent", "together", "few"), [(4, 85, 1000, 8), (5, 80, 1000, 8), (5, 80, 2, 3)])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, size, percent, together, few):
+    monkeypatch.setattr(jaccard_join, "_TOGETHER", together)
+    monkeypatch.setattr(jaccard_join, "_FEW", few)
     rng, texts = random.Random(4), []
     for _ in range(30):
         base = [f"w{rng.randrange(300)}" for _ in range(rng.choice([3, 4, 6, 9, 20, 60, 200]))]
@@ -63,15 +66,15 @@ def test_similar_groups_equal_brute_force(spark):
                 copy[rng.randrange(len(copy))] = f"w{rng.randrange(300)}"
             texts.append(" ".join(copy))
     texts += [None, "", "one", "ONE"]
-    sets = [shingles(t, 4) for t in texts]
+    sets = [shingles(t, size) for t in texts]
     root = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs, words_per_shingle=4, percent=85).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs, words_per_shingle=size, percent=percent).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
