@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.bpe import Codec
-from stratus.llm.tables import written
+from stratus.llm.tables import least_count, written
 from stratus.llm.words import raw_bytes, slices
 from stratus.sources.tables import read_table
 
@@ -268,8 +268,7 @@ def link_statistics(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     counts = written(counts.withColumn("a", F.shiftright("pair", _ID_BITS)), "pair-counts")
     most = counts.groupBy("a").agg(F.max("n").alias("most"))
     counts = written(counts.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-best")
-    # All counts add up to so much that no more than COMMON_PAIRS pairs can reach this one.
-    least = (counts.agg(F.sum("n")).first()[0] or 0) // COMMON_PAIRS + 1
+    least = least_count(counts, COMMON_PAIRS)
     common = counts.where(F.col("n") >= least).toArrow().sort_by("pair")
     model = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
 

@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 
 from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.components import components
-from stratus.llm.tables import written
+from stratus.llm.tables import least_count, written
 from stratus.llm.words import mix, shingle_sets, slices, words
 from stratus.sources.tables import read_table
 
 _SIGNATURES_AT_ONCE = 1 << 19
 #: Sets up to which those that share a signature are paired; more of them form a group.
-_FEW = 8
-#: A shingle in so many of the sets that a task looks at together is frequent.
-_OFTEN, _LOOKED_AT = 4, 1 << 22
+_FEW = 32
+#: A shingle in so many of the sets that a task looks at together may be frequent.
+_OFTEN, _LOOKED_AT = 2, 1 << 22
 #: Most frequent shingles that are sent to every task.
 _FREQUENT = 1 << 20
 #: Connected candidates up to which all are compared together.
@@ -79,9 +79,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counted = written(counted, "frequent-shingles")
-    # No more than _FREQUENT of them can reach this number.
-    least = (counted.agg(F.sum("n")).first()[0] or 0) // _FREQUENT + 1
-    return counted.where(F.col("n") >= least).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy().view(np.uint64)
+    return counted.where(F.col("n") >= least_count(counted, _FREQUENT)).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy().view(np.uint64)
 
 
 def signatures(sets: list[np.ndarray], percent: int, frequent: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

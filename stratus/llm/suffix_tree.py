@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.bitmap import bitmap, may_hold
-from stratus.llm.tables import Steps, written
+from stratus.llm.tables import Steps, least_count, written
 from stratus.llm.words import Words, mix, slices, words
 from stratus.sources.tables import read_table
 
@@ -185,21 +185,6 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, ste
     return values, length
 
 
-def _least_common(table: DataFrame) -> int:
-    """A count ``n`` that no more than ``COMMON`` rows of ``table`` reach.
-
-    Counts are taken by their three leading binary digits, so few rows reach the driver.
-    """
-    kind = F.expr("shiftleft(shiftright(n, greatest(length(bin(n)) - 3, 0)), greatest(length(bin(n)) - 3, 0))")
-    least, rows = (1 << 63) - 1, 0
-    for n, count in sorted(table.groupBy(kind.alias("n")).count().collect(), reverse=True):
-        rows += count
-        if rows > COMMON:
-            break
-        least = n
-    return least
-
-
 def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01) -> DataFrame:
     """Score ``docs`` (doc_id, text) by what the rows where ``learns`` teach.
 
@@ -224,7 +209,7 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
         table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
     table = written(table.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("c").alias("c")), "suffix-tree")
     steps.remove()
-    frequent = F.col("n") >= _least_common(table)
+    frequent = F.col("n") >= least_count(table, COMMON)
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
     model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key"))))

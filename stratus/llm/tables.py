@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratus.session import hadoop_delete, run_dir
 
@@ -18,6 +19,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def least_count(table: DataFrame, most: int) -> int:
+    """A value of the column ``n`` that no more than ``most`` rows of ``table`` reach.
+
+    Values are taken by their three leading binary digits, so few rows reach the driver.
+    """
+    kind = F.expr("shiftleft(shiftright(n, greatest(length(bin(n)) - 3, 0)), greatest(length(bin(n)) - 3, 0))")
+    least, rows = (1 << 63) - 1, 0
+    for n, count in sorted(table.groupBy(kind.alias("n")).count().collect(), reverse=True):
+        rows += count
+        if rows > most:
+            break
+        least = n
+    return least
+
+
 class Steps:
     """Intermediate tables that their job removes once their result is written."""
 
