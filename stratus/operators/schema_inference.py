@@ -41,8 +41,10 @@ def infer_fields(records: DataFrame) -> DataFrame:
         lambda m: F.struct(m["key"].alias("field"), _kind_name(F.schema_of_variant(m["value"])).alias("kind")),
     )
     # Copies of a record agree on every key and kind, so a plain distinct
-    # collapses them with a hash aggregate.
-    distinct = classified.select(*RECORD_ID, kinds_of.alias("_members")).distinct().select(F.inline("_members"))
+    # collapses them with a hash aggregate.  The outer form keeps Spark from adding a
+    # filter on the members, which would be pushed below and repeat the parse.
+    distinct = classified.select(*RECORD_ID, kinds_of.alias("_members")).distinct()
+    distinct = distinct.select(F.inline_outer("_members")).where("field IS NOT NULL")
     per_field = distinct.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("kind").isNull()).alias("nulls"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..schema import MEASURES
 from ..session import prepare, run_dir
 from .messages import _ACCEPTED_ROWS_SQL, _CLASSIFIED_RECORDS_SQL
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 from ..sources.topic import topic_stream
 from ..streaming import live
 from ..streaming.ingest import run_available
@@ -135,6 +135,12 @@ def live_station_latest(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, live.station_latest_aggregate(), "live-station-latest")
 
 
+def live_station_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest temperature per station and local day kept current over the stream."""
+    stations = read_table(prepare(spark), root, "stations")
+    return _live(spark, root, live.station_extremes_aggregate(stations), "live-station-extremes")
+
+
 # DuckDB statements of what each stream job's store holds after the run.  They
 # build on the message rules stated in DuckDB SQL beside the batch jobs.
 RAW_TOPIC_LANDING_SQL = """
@@ -223,3 +229,9 @@ FROM (SELECT a.*, row_number() OVER (PARTITION BY station_code
       USING (topic, "partition", "offset") WHERE station_code IS NOT NULL)
 WHERE rn = 1
 """
+
+LIVE_STATION_DAILY_EXTREMES_SQL = _ACCEPTED_ROWS_SQL + """
+SELECT s.station_id, CAST(timezone(coalesce(s.timezone, 'UTC'), CAST(a.date AS TIMESTAMPTZ)) AS DATE) AS day,
+       max(temperature_2m) AS max_temperature, min(temperature_2m) AS min_temperature
+FROM a JOIN stations s ON a.station_code = s.station_code GROUP BY 1, 2
+"""

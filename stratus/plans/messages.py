@@ -7,15 +7,18 @@ offset) counts once; a message resent at another offset counts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import aggregations as agg
 from ..operators import validation as val
+from ..operators.numbering import numbered
 from ..operators.schema_inference import infer_fields
-from ..schema import MEASURES
-from ..session import prepare
+from ..schema import FIELDS, MEASURES, RECORD_ID, observation_columns_ddl
+from ..session import prepare, run_dir
+from ..sinks.tables import ensure_namespace, ensure_table
 from ..sources.tables import read_table
+from ..streaming.stores import new_table_name
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +45,38 @@ def parse_accepted_messages(spark: SparkSession, root: str) -> DataFrame:
     return val.parse_accepted(_records(spark, root))
 
 
+def _arrivals(records: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """When each distinct record had arrived: the latest timestamp up to its offset in its topic partition.
+
+    Maxima of offset blocks are carried on first, so no task sorts a whole partition.
+    """
+    each = records.groupBy(*RECORD_ID).agg(F.max("timestamp").alias("timestamp")).withColumn("_block", F.floor(F.col("offset") / block))
+    blocks = each.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_latest"))
+    before = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("topic", "partition", "_block", F.max("_latest").over(before).alias("_before"))
+    within = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    running = each.withColumn("_running", F.max("timestamp").over(within)).join(blocks, ["topic", "partition", "_block"])
+    return running.select(*RECORD_ID, F.greatest("_running", "_before").alias("arrival"))
+
+
+def relational_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The relational table made anew from the whole topic, with gapless ids in order of arrival.
+
+    Every rebuild gives a record the same id; later records only add ids.  Rejected
+    records are set aside with their reason.
+    """
+    records, base = _records(spark, root), run_dir(spark, "rebuild")
+    val.rejects(records).write.parquet(f"{base}/rejects")
+    accepted = val.parse_accepted(records).drop("station_code").join(_arrivals(records), list(RECORD_ID))
+    rows = numbered(accepted, *map(F.col, ("arrival", *RECORD_ID)), name="id", job="rebuild-order")
+    columns = ["id", *RECORD_ID, *[f.name for f in FIELDS]]
+    table = new_table_name(prefix="rebuilt")
+    ensure_namespace(spark, table.split(".")[0])
+    ensure_table(spark, table, f"id bigint, topic string, partition int, offset bigint, {observation_columns_ddl()}", f"{base}/table")
+    rows.select(columns).write.insertInto(table)
+    return spark.table(table)
+
+
 def daily_mean_from_messages(spark: SparkSession, root: str) -> DataFrame:
     """Accepted observations and their mean temperature per UTC day, gaps filled."""
     parsed = val.parse_accepted(_records(spark, root)).select("date", "temperature_2m")
@@ -162,3 +197,11 @@ SELECT field,
        count(*) AS records, count(*) FILTER (WHERE kind IS NULL) AS nulls
 FROM k GROUP BY field
 """
+
+RELATIONAL_REBUILD_SQL = _ACCEPTED_ROWS_SQL + f"""
+, sent AS (SELECT topic, "partition", "offset", max("timestamp") AS ts FROM topic_records GROUP BY 1, 2, 3),
+arrived AS (SELECT topic, "partition", "offset", max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS arrival FROM sent)
+SELECT row_number() OVER (ORDER BY arrival, topic, "partition", "offset") AS id, topic, "partition", "offset",
+       date, {", ".join(MEASURES)}
+FROM a JOIN arrived USING (topic, "partition", "offset")
+"""

@@ -18,6 +18,7 @@ from ..operators import aggregations as agg
 from ..operators import filters, ranking
 from ..operators.coerce import to_index_profile
 from ..operators.dedup import collapse_copies
+from ..operators.sketches import daily_sketches, frequent_values
 from ..schema import MEASURES, STORED_COLUMNS
 from ..session import prepare
 from ..sources.tables import read_table, stored_observations
@@ -144,12 +145,12 @@ TERMS_AVG_SQL = _terms_sql(
 
 
 def terms_approx(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
-    """The ``size`` most frequent weather codes with their counts, for very large tables.
+    """The ``size`` most frequent weather codes with estimated counts, for very large tables.
 
-    One pass over a single small column with map-side counts costs less than
-    sizing and drawing a sample would, so the counts are exact.
+    The sketches are one small row per day; kept, they answer for any period without
+    another look at the observations.
     """
-    return agg.terms(_obs(spark, root), "weather_code", size).drop("sum_other_doc_count")
+    return frequent_values(daily_sketches(_obs(spark, root), "weather_code", F.to_date("date")), "weather_code", size)
 
 
 def daily_extremes(spark: SparkSession, root: str, zone: str = "America/New_York") -> DataFrame:

@@ -72,3 +72,20 @@ def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote itself."""
     p, fs = _fs(spark, path)
     fs.delete(p, True)
+
+
+def hadoop_write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def hadoop_rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final name in one step; fails where that name is taken."""
+    p, fs = _fs(spark, source)
+    if hadoop_path_exists(spark, target) or not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise FileExistsError(target)

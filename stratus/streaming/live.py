@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import local_day
 from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..schema import FIELDS, MEASURES, RECORD_ID
@@ -223,3 +224,26 @@ def station_latest_aggregate() -> LiveAggregate:
         ),
         extra={"station_code": F.col("key").cast("string"), "timestamp": F.col("timestamp")},
     )
+
+
+def station_extremes_aggregate(stations: DataFrame) -> LiveAggregate:
+    """Temperature extremes per station and day in its own zone; UTC where it has none.
+
+    ``stations`` has station_id, station_code and timezone; those that share a code all count.
+    """
+    zones = stations.select("station_id", F.col("station_code").alias("_code"), F.coalesce("timezone", F.lit("UTC")).alias("_zone"))
+
+    def build(acc: DataFrame) -> DataFrame:
+        # An outer join, so that no filter on the code is pushed into the parse.
+        joined = acc.join(zones, F.col("station_code") == F.col("_code"), "left")
+        return joined.groupBy("station_id", local_day(F.col("date"), F.col("_zone")).alias("day")).agg(
+            F.max("temperature_2m").alias("max_temperature"), F.min("temperature_2m").alias("min_temperature")
+        )
+
+    return LiveAggregate(
+        keys=("station_id", "day"), build=build,
+        finish=lambda latest: latest.where("station_id IS NOT NULL AND day IS NOT NULL").select(
+            "station_id", "day", "max_temperature", "min_temperature"
+        ),
+        extra={"station_code": F.col("key").cast("string")},
+    )

@@ -4,8 +4,8 @@ Every store takes one deduplicated micro-batch at a time and writes it so
 that writing the same batch again replaces, never adds: file stores keep each
 batch in its own ``ingest_batch=<id>`` folder and overwrite just that folder;
 the relational table skips ids it already holds.  Each store
-declares the columns it needs, computed row by row before the shuffle that
-collapses copies, so that shuffle carries only what some store keeps.
+declares the columns it needs, computed row by row.  A store that no batch has
+reached yet reads as empty.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import validation as val
 from ..operators.coerce import index_value
-from ..schema import FIELDS, MEASURES, RECORD_ID, csv_archive_schema, relational_ddl
+from ..schema import FIELDS, MEASURES, RECORD_ID, csv_archive_schema, observation_columns_ddl, relational_ddl
+from ..session import hadoop_path_exists
 from ..sinks.tables import ensure_namespace, ensure_table
-
-BATCH_COLUMN = "ingest_batch"
+from . import compaction
+from .compaction import BATCH_COLUMN
 
 
 def _accepted() -> Column:
@@ -49,6 +51,13 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str, fmt: str,
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet", **options: str) -> DataFrame:
+    """All batches under ``path``; no rows where nothing has been written."""
+    if not hadoop_path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).options(**options).load(path)
+
+
 def _typed_columns() -> dict[str, Column]:
     """The typed observation of accepted records; null for the others."""
     names = [f.name for f in FIELDS]
@@ -98,14 +107,20 @@ class CsvArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         names = [f.name for f in FIELDS]
-        return spark.read.schema(csv_archive_schema()).options(
-            header="false", multiLine="true", nullValue="\0", emptyValue="", **self._AS_WRITTEN
-        ).csv(self.path).select(*names)
+        options = {"header": "false", "multiLine": "true", "nullValue": "\0", "emptyValue": "", **self._AS_WRITTEN}
+        return _read_batches(spark, self.path, csv_archive_schema(), "csv", **options).select(*names)
+
+
+DOCUMENT_DDL = f"topic string, partition int, offset bigint, {observation_columns_ddl(index_profile=True)}, payload string, day date"
 
 
 @dataclass
 class DocumentStore:
-    """Accepted records as typed documents (index profile) plus the raw payload, by UTC day."""
+    """Accepted records as typed documents (index profile) plus the raw payload, by UTC day.
+
+    Each batch leaves small files in every day it touches; ``compact`` in the module
+    ``compaction`` gathers them, and readers follow it.
+    """
 
     path: str
     name: str = "document"
@@ -134,9 +149,7 @@ class DocumentStore:
         _write_batch_partition(docs, batch_id, self.path, "parquet", partition_by=("day",))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(
-            *RECORD_ID, "day", "date", *MEASURES, "payload"
-        )
+        return compaction.live_rows(spark, self.path, DOCUMENT_DDL).select(*RECORD_ID, "day", "date", *MEASURES, "payload")
 
     def recent(self, spark: SparkSession, now, days: int = 30) -> DataFrame:
         """Documents of the recent-days window, pruning ``day`` partitions first.
@@ -175,7 +188,43 @@ class RejectsStore:
         _write_batch_partition(bad, batch_id, self.path, "parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("value", "reason", *RECORD_ID)
+        schema = "value binary, reason string, topic string, partition int, offset bigint"
+        return _read_batches(spark, self.path, schema).select("value", "reason", *RECORD_ID)
+
+
+@dataclass
+class DeliveryReports:
+    """What each run accepted and rejected, per topic partition: counts and offset ranges.
+
+    The reports outlast the stream.  A batch repeated after a stop replaces its own
+    report, and counts for the run that repeats it.
+    """
+
+    path: str
+    name: str = "reports"
+    needs_status: bool = True
+    _run: int = field(default=0, repr=False)
+
+    _DDL: ClassVar[str] = "run int, topic string, partition int, outcome string, records bigint, first_offset bigint, last_offset bigint"
+
+    def columns(self) -> dict[str, Column]:
+        return {}
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not self._run:
+            earlier = _read_batches(spark, self.path, f"{self._DDL}, {BATCH_COLUMN} bigint").where(F.col(BATCH_COLUMN) < batch_id)
+            self._run = 1 + (earlier.agg(F.max("run")).first()[0] or 0)
+        report = batch.groupBy("topic", "partition", F.col("status").alias("outcome")).agg(
+            F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+        )
+        _write_batch_partition(report.withColumn("run", F.lit(self._run)), batch_id, self.path, "parquet")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The reports, one row per run, topic, partition and outcome."""
+        return _read_batches(spark, self.path, self._DDL).groupBy("run", "topic", "partition", "outcome").agg(
+            F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+        )
 
 
 @dataclass

@@ -47,7 +47,7 @@ def test_no_python_in_plans(spark, sf001, job):
 
 @pytest.mark.parametrize("job", [
     messages.message_validation, messages.parse_accepted_messages, messages.quarantine_rejects,
-    messages.ingest_metrics,
+    messages.ingest_metrics, messages.infer_schema,
 ])
 def test_payload_is_parsed_once_per_row(spark, sf001, job):
     # One parse of the text plus the two wrapped parses of the one-value check.
