@@ -25,7 +25,7 @@ def frequent_values(sketches: DataFrame, value: str, size: int, tracked: int = T
     Equal estimates are ranked by value.  No sketches give no rows.
     """
     # Grouped by a constant, as merging no sketches at all fails.
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
     found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(size)})").alias("found"))
     ranked = F.array_sort(F.transform("found", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("item"))))
     return found.select(F.posexplode(ranked).alias("place", "x")).select(
