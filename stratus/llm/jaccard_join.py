@@ -36,7 +36,7 @@ _SIGNATURES_AT_ONCE = 1 << 19
 #: Sets up to which those that share a signature are paired; more of them form a group.
 _FEW = 32
 #: A shingle in so many of the sets that a task looks at together may be frequent.
-_OFTEN, _LOOKED_AT = 2, 1 << 22
+_OFTEN, _LOOKED_AT = 2, 3 << 20
 #: Most frequent shingles that are sent to every task.
 _FREQUENT = 1 << 20
 #: Connected candidates up to which all are compared together.
@@ -62,9 +62,12 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
         total = 0
 
         def recurring() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+            every = np.concatenate(list(seen.values()))
             seen.clear()
-            return pa.record_batch({"shingle": found[n >= _OFTEN].view(np.int64), "n": n[n >= _OFTEN]})
+            every.sort()
+            again = every[_OFTEN - 1 :][every[_OFTEN - 1 :] == every[: 1 - _OFTEN]]
+            found, n = np.unique(again, return_counts=True)
+            return pa.record_batch({"shingle": found.view(np.int64), "n": n + _OFTEN - 1})
 
         for batch in slices(batches, "text"):
             for found in shingle_sets(words(batch.column("text")), size):

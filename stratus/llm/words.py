@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
