@@ -27,7 +27,7 @@ from ..operators import validation as val
 from ..schema import DAILY_MAX, DAILY_MIN, MEASURES
 from ..session import hadoop_list, hadoop_touch, prepare, run_dir
 from ..sinks.topic import publish
-from ..sources.archive import land_blocks, station_days
+from ..sources.archive import fetch_blocks, land_blocks, station_days, stored_transport, with_stored_answers
 from ..sources.tables import read_table
 
 
@@ -158,14 +158,18 @@ def archive_backfill_resume(spark: SparkSession, root: str, runs: int = 3) -> Da
     return ledger.messages()
 
 
-def archive_fetch(spark: SparkSession, root: str) -> DataFrame:
+def archive_fetch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Land the archive's answer for every requested station-day, each asked for once.
 
-    The stored blocks answer as the archive does, with a day's latest block.
+    The stored blocks answer as the archive does, with a day's latest block.  Blocks are
+    landed in ``folder`` (default: a new one); given again, its days aren't fetched again.
     """
     requests, blocks = _inputs(spark, root)
-    folder = run_dir(spark, "archive-fetch") + "/blocks"
-    landed = land_blocks(requests, lambda days: chosen_blocks(days, blocks), folder)
+
+    def fetch(days: DataFrame) -> DataFrame:
+        return fetch_blocks(with_stored_answers(days, chosen_blocks(days, blocks)), stored_transport)
+
+    landed = land_blocks(requests, fetch, folder or run_dir(spark, "archive-fetch") + "/blocks")
     return station_days(requests).select("station_id", "day").join(landed, ["station_id", "day"], "left").select(
         "station_id", "day", F.col("block_id").isNotNull().alias("found"),
         "block_id", "start_s", "end_s", "step_s", "variables", "values",

@@ -2,10 +2,12 @@
 
 The days that backfill requests ask for are spread over tasks, each station-day
 once, and every task asks the archive for its days, one call per day as the
-service is queried, so fetching scales with the cluster instead of one loop.  The transport is pluggable: :func:`http_transport` calls a JSON
-archive endpoint; tests and offline runs pass any function with the same
-shape.  Fetched blocks are landed as a table that the backfill reads, and later
-runs ask only for days that it lacks.
+service is queried, so fetching scales with the cluster instead of one loop.  A
+failed call is repeated up to five times.  The transport is pluggable:
+:func:`http_transport` calls a JSON archive endpoint, :func:`with_stored_answers`
+and :func:`stored_transport` replay an archive kept as a table.  Fetched blocks are
+landed as a table that the backfill reads, and later runs ask only for days that it
+lacks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,21 +31,25 @@ BLOCK_DDL = (
     "station_id bigint, day date, start_s bigint, end_s bigint, step_s int, "
     "variables array<string>, values array<array<float>>, fetched_at timestamp"
 )
+_BLOCK = pa.schema([
+    ("station_id", pa.int64()), ("day", pa.date32()), ("start_s", pa.int64()), ("end_s", pa.int64()), ("step_s", pa.int32()),
+    ("variables", pa.list_(pa.string())), ("values", pa.list_(pa.list_(pa.float32()))), ("fetched_at", pa.timestamp("us", "UTC")),
+])
 # More days than the calendar has up to the year 9999.
 _DAYS = 4_000_000
 _ANSWERS_AT_ONCE = 256
+RETRIES = 5
 
 # A transport takes one station-day and returns its block fields
 # (start_s, end_s, step_s, variables, values), or None when the archive has no data.
 Transport = Callable[[dict], dict | None]
 
 
-def http_transport(url: str, timeout_s: float = 30.0, retries: int = 5,
-                   backoff_s: float = 0.2,
+def http_transport(url: str, timeout_s: float = 30.0,
                    opener: Callable[[str, float], bytes] | None = None) -> Transport:
     """Transport for a JSON archive endpoint taking latitude, longitude, dates,
     hourly variables and a time zone, answering with unix times and one array
-    per variable under ``hourly``.  Failed calls are retried with backoff."""
+    per variable under ``hourly``.  A failed call raises; :func:`fetch_blocks` repeats it."""
 
     def _open(full: str, t: float) -> bytes:
         with urllib.request.urlopen(full, timeout=t) as resp:
@@ -61,14 +67,7 @@ def http_transport(url: str, timeout_s: float = 30.0, retries: int = 5,
         if req.get("timezone"):
             params["timezone"] = req["timezone"]
         full = f"{url}?{urllib.parse.urlencode(params)}"
-        for attempt in range(retries + 1):
-            try:
-                body = json.loads(get(full, timeout_s))
-                break
-            except Exception:
-                if attempt == retries:
-                    raise
-                time.sleep(backoff_s * (2 ** attempt))
+        body = json.loads(get(full, timeout_s))
         hourly = body.get("hourly") or {}
         times = hourly.get("time") or []
         if not times:
@@ -82,23 +81,40 @@ def http_transport(url: str, timeout_s: float = 30.0, retries: int = 5,
     return fetch
 
 
-def _fetcher(transport: Transport) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    columns = [c.split()[0] for c in BLOCK_DDL.split(", ")]
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[dict] = []
-        for pdf in batches:
-            for req in pdf.to_dict("records"):
-                block = transport({**req, "hourly": list(HOURLY_VARIABLES)})
-                if block is None:
-                    continue
-                now = pd.Timestamp(_dt.datetime.now(_dt.timezone.utc))
-                out.append({"station_id": req["station_id"], "day": req["day"], **block, "fetched_at": now})
-                if len(out) == _ANSWERS_AT_ONCE:
-                    yield pd.DataFrame(out, columns=columns)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+def with_stored_answers(days: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``days`` with what an archive kept as a table has for each: its row of ``blocks``, or null.
+
+    ``blocks`` has at most one row per station_id and day.
+    """
+    answer = F.struct("start_s", "end_s", "step_s", "variables", "values").alias("answer")
+    return days.join(blocks.select("station_id", "day", answer), ["station_id", "day"], "left")
+
+
+def stored_transport(req: dict) -> dict | None:
+    """Transport for days that carry their answer, see :func:`with_stored_answers`."""
+    return req["answer"]
+
+
+def _ask(transport: Transport, req: dict, backoff_s: float) -> dict | None:
+    for attempt in range(RETRIES):
+        try:
+            return transport(req)
+        except Exception:
+            time.sleep(backoff_s * 2**attempt)
+    return transport(req)
+
+
+def _fetcher(transport: Transport, backoff_s: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
+                out = []
+                for req in batch.slice(start, _ANSWERS_AT_ONCE).to_pylist():
+                    block = _ask(transport, {**req, "hourly": list(HOURLY_VARIABLES)}, backoff_s)
+                    if block is not None:
+                        now = _dt.datetime.now(_dt.timezone.utc)
+                        out.append({"station_id": req["station_id"], "day": req["day"], **block, "fetched_at": now})
+                yield pa.RecordBatch.from_pylist(out, _BLOCK)
 
     return run
 
@@ -116,14 +132,16 @@ def station_days(requests: DataFrame) -> DataFrame:
     return days.groupBy("station_id", "day").agg(F.max("place").alias("place")).select("station_id", "day", "place.*")
 
 
-def fetch_blocks(days: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
+def fetch_blocks(days: DataFrame, transport: Transport, tasks: int | None = None, backoff_s: float = 0.2) -> DataFrame:
     """One block with all hourly variables per station-day that the archive can serve.
 
     ``days`` comes from :func:`station_days`; it is spread over ``tasks`` partitions
-    (default: the cluster's parallelism) and fetched inside the tasks.
+    (default: the cluster's parallelism) and fetched inside the tasks.  A failed fetch is
+    repeated up to five times, after ``backoff_s`` seconds at first and twice as long each
+    time; if the last one fails too, so does the task.
     """
     n = tasks or days.sparkSession.sparkContext.defaultParallelism
-    return days.repartition(n, "station_id", "day").mapInPandas(_fetcher(transport), BLOCK_DDL)
+    return days.repartition(n, "station_id", "day").mapInArrow(_fetcher(transport, backoff_s), BLOCK_DDL)
 
 
 def land_blocks(requests: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:

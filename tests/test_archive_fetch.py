@@ -4,12 +4,14 @@ import datetime as dt
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from stratus.operators import blocks as blk
 from stratus.plans import backfill
-from stratus.sources.archive import fetch_blocks, http_transport, land_blocks
+from stratus.sources.archive import fetch_blocks, http_transport, land_blocks, station_days
 
 
 # Ship this module's fake transport to the Python workers by value.
@@ -86,16 +88,37 @@ def test_http_transport_reads_unix_time_answers():
     assert "start_date=2021-03-01" in seen[0] and "timeformat=unixtime" in seen[0]
 
 
-def test_http_transport_retries_then_succeeds():
-    calls = []
+def test_a_fetch_that_fails_five_times_succeeds_on_the_last_retry(spark):
+    tries = {}
 
-    def opener(url, timeout):
-        calls.append(url)
-        if len(calls) < 3:
-            raise OSError("temporarily unreachable")
-        return json.dumps({"hourly": {"time": []}}).encode()
-
-    fetch = http_transport("https://archive.invalid", opener=opener, backoff_s=0.0)
-    assert fetch({"day": dt.date(2021, 3, 1), "latitude": 0.0, "longitude": 0.0,
-                  "hourly": ["rain"], "timezone": None}) is None
-    assert len(calls) == 3
+    def flaky(failures):
+        def transport(req):
+            tries[req["day"]] = tries.get(req["day"], 0) + 1
+            if tries[req["day"]] <= failures:
+                raise OSError("temporarily unreachable")
+            return _fake_transport(req)
+
+        return transport
+
+    days = station_days(_requests(spark))
+    assert fetch_blocks(days, flaky(5), tasks=1, backoff_s=0.0).count() == 2
+    with pytest.raises(PythonException, match="temporarily unreachable"):
+        fetch_blocks(days, flaky(6), tasks=1, backoff_s=0.0).count()
+
+
+def test_a_rerun_fetches_no_landed_day_again(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "blocks")
+    first = backfill.archive_fetch(spark, sf0001, folder).collect()
+    landed = spark.read.parquet(folder).select("block_id", "fetched_at").collect()
+    assert sorted(map(repr, backfill.archive_fetch(spark, sf0001, folder).collect())) == sorted(map(repr, first))
+    again = spark.read.parquet(folder).select("block_id", "fetched_at").collect()
+    assert landed and sorted(again) == sorted(landed)
+
+
+def test_answers_are_landed_as_given(spark, sf0001):
+    """Gaps stay NaN and arrays keep their length."""
+    stored = backfill.chosen_blocks(station_days(spark.read.parquet(f"{sf0001}/backfill_requests.parquet")),
+                                    spark.read.parquet(f"{sf0001}/archive_blocks.parquet"))
+    columns = ["station_id", "day", "start_s", "end_s", "step_s", "variables", "values"]
+    got = backfill.archive_fetch(spark, sf0001).where("found").select(columns).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, stored.select(columns).collect()))
