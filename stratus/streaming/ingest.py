@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import validation as val
 from ..schema import RECORD_ID
 from ..session import hadoop_path_exists, hadoop_touch
-from ..sources.topic import delivers_each_offset_once
 from .config import adaptive, start_with_state_partitions
+from .once import each_record_once
 
 METRICS_NAME = "ingest_outcomes"
 
@@ -45,10 +45,7 @@ def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | None = N
     unvalidated archive alone skips that work.  ``dedupe`` defaults to
     collapsing copies unless the source is Kafka, which never repeats an offset.
     """
-    if dedupe is None:
-        dedupe = not delivers_each_offset_once(records)
-    if dedupe:
-        records = records.dropDuplicates(list(RECORD_ID))
+    records = each_record_once(records, dedupe)
     with_status = needs_status(stores)
     prepared = val.classify(records) if with_status else records
     for store in stores:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..schema import RECORD_ID, TOPIC_SCHEMA
-from ..sources.topic import delivers_each_offset_once
+from ..schema import TOPIC_SCHEMA
 from .config import start_with_state_partitions
+from .once import each_record_once
 
 
 def start_landing(records: DataFrame, path: str, checkpoint: str,
@@ -19,11 +19,7 @@ def start_landing(records: DataFrame, path: str, checkpoint: str,
     Nothing is validated here.  The file sink's commit log and the
     checkpointed offsets make a restart continue where the last run stopped.
     """
-    rows = records.select(*[f.name for f in TOPIC_SCHEMA.fields])
-    if dedupe is None:
-        dedupe = not delivers_each_offset_once(records)
-    if dedupe:
-        rows = rows.dropDuplicates(list(RECORD_ID))
+    rows = each_record_once(records, dedupe).select(*[f.name for f in TOPIC_SCHEMA.fields])
     writer = (
         rows.writeStream.format("parquet")
         .option("path", path)

@@ -26,8 +26,8 @@ from ..operators import aggregations as agg
 from ..operators import validation as val
 from ..schema import FIELDS, MEASURES, RECORD_ID
 from ..session import hadoop_delete, hadoop_list
-from ..sources.topic import delivers_each_offset_once
 from .config import start_with_state_partitions
+from .once import each_record_once
 from .stores import BATCH_COLUMN, _write_batch_partition
 
 
@@ -39,9 +39,7 @@ def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
     into a null bucket that is dropped when the result is read, so no filter
     sits in the streaming plan where it could be pushed into the parse.
     """
-    if dedupe is None:
-        dedupe = not delivers_each_offset_once(records)
-    classified = val.classify(records.dropDuplicates(list(RECORD_ID)) if dedupe else records)
+    classified = val.classify(each_record_once(records, dedupe))
     accepted = F.col("status") == val.ACCEPTED
     typed = {f.name: F.when(accepted, c) for f, c in zip(FIELDS, val.typed_fields())}
     for n, c in (extra or {}).items():
