@@ -5,6 +5,9 @@ so that every notice lies whole in some window.  A window and a notice with an e
 minimum of one of 32 hash functions over their shingles meet.  A notice in full makes up
 a fifth of its window's shingles at least, so all 32 minima differ with a chance of
 less than one in a thousand.  An exact count of the notice's shingles decides.
+
+Notices of sister licences share most of their words.  Each shingle found counts for the
+notice that is contained best, and a notice without any shingle of its own is left out.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.bitmap import bitmap, may_hold
@@ -38,13 +41,21 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
@@ -80,8 +91,12 @@ def _minima(shingle: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _level(n_words: int) -> int:
-    """Half the window length in which to look for a notice of ``n_words``: a power of two."""
-    return 1 << max(3, (max(1, n_words) - 1).bit_length())
+    """Half the window length in which to look for a notice of ``n_words``.
+
+    A run of one word more than half a window lies whole in some window.  The shortest
+    notices get the least windows, so that their few shingles aren't lost among others.
+    """
+    return n_words - 1 if n_words <= SHINGLE_WORDS + 1 else 1 << (n_words - 2).bit_length()
 
 
 def _band(least: np.ndarray, number: int, half: int) -> np.ndarray:
@@ -115,7 +130,8 @@ def scan_licences(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     Returns doc_id, licence, first_word and last_word (of the window with the best
     match) and contained, the part of the notice's five-word shingles found there, at
-    least 0.8.  Notices of fewer than five words and null or blank texts match nothing.
+    least 0.8.  Of notices that share words, those that others explain better are left
+    out.  Notices of fewer than five words and null or blank texts match nothing.
     """
     bands = _notice_bands(notices).cache()
     halves = sorted(r["half"] for r in bands.select("half").distinct().collect())
@@ -152,10 +168,15 @@ def scan_licences(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     schema = "doc_id long, first_word long, last_word long, band long, shingles array<long>"
     windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
-    contained = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
-    met = windows.join(bands, "band").select("doc_id", "licence", "first_word", "last_word", contained.alias("contained"))
-    best = F.max_by(F.struct("first_word", "last_word", "contained"), F.struct("contained", -F.col("first_word"), -F.col("last_word")))
-    return met.where(F.col("contained") >= LEAST_CONTAINED).groupBy("doc_id", "licence").agg(best.alias("best")).select("doc_id", "licence", "best.*")
+    met = windows.join(bands, "band").select("doc_id", "licence", "first_word", "last_word", F.size("wanted").alias("size"), F.array_intersect("wanted", "shingles").alias("common"))
+    met = met.withColumn("contained", F.size("common") / F.col("size")).where(F.col("contained") >= LEAST_CONTAINED)
+    match = F.struct("first_word", "last_word", "contained", "size", "common")
+    best = met.groupBy("doc_id", "licence").agg(F.max_by(match, F.struct("contained", "size", -F.col("first_word"), -F.col("last_word"))).alias("best"))
+    fit = F.struct("best.contained", "best.size")
+    each = best.select("doc_id", "licence", "best", fit.alias("fit"), F.explode("best.common").alias("shingle"))
+    own = F.col("fit") == F.max("fit").over(Window.partitionBy("doc_id", "shingle"))
+    kept = each.withColumn("own", own).where("own").groupBy("doc_id", "licence").agg(F.first("best").alias("best"))
+    return kept.select("doc_id", "licence", "best.first_word", "best.last_word", "best.contained")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

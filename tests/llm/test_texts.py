@@ -176,8 +176,16 @@ def test_licence_notices_in_long_texts(spark, odd_docs):
     filler = " ".join(f"f{i}" for i in range(3000))
     rows = [(i, f"{filler[: 50 * i]} {notice}. {filler}") for i, (_, notice) in enumerate(licences.NOTICES)]
     found = {(r.doc_id, r.licence) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()}
-    assert found >= {(i, name) for i, (name, _) in enumerate(licences.NOTICES)}
-    assert licences.scan_licences(odd_docs, notices).count() == 0
+    assert found == {(i, name) for i, (name, _) in enumerate(licences.NOTICES)}
+    assert licences.scan_licences(odd_docs, notices).count() == licences.scan_licences(odd_docs.limit(0), notices).count() == 0
+
+
+def test_short_and_sister_notices(spark):
+    notices = spark.createDataFrame(licences.NOTICES, "licence string, notice string")
+    sisters = [notice for name, notice in licences.NOTICES if name in ("GPL-2.0-or-later", "GPL-3.0-or-later")]
+    texts = [" ".join(f"w{i}x{k}" for k in range(i % 40)) + " Licensed under CC BY 4.0 " + f"after{i} " * 60 for i in range(400)] + [" and ".join(sisters)]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, "CC-BY-4.0") for i in range(400)} | {(400, "GPL-2.0-or-later"), (400, "GPL-3.0-or-later")}
 
 
 def test_languages(spark, odd_docs):
