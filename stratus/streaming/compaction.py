@@ -40,8 +40,6 @@ def _manifest(spark: SparkSession, path: str) -> tuple[int, dict[str, tuple[int,
 
 def _of_day(days: dict[str, tuple[int, int]], place: int) -> Column:
     """The day's entry, or -1; only over partition columns, so that it prunes folders."""
-    if not days:
-        return F.lit(-1)
     known = F.create_map(*[F.lit(x) for day, entry in days.items() for x in (day, entry[place])])
     return F.coalesce(known[F.coalesce(F.col("day").cast("string"), F.lit(""))], F.lit(-1))
 
@@ -59,7 +57,9 @@ def live_rows(spark: SparkSession, path: str, ddl: str, upto: int | None = None)
         rows = spark.read.schema(f"{ddl}, {column} bigint").parquet(folder)
         return rows.withColumn("_file", F.col("_metadata.file_path")).withColumn("_size", F.col("_metadata.file_size"))
 
-    batches = files(path, BATCH_COLUMN).where(F.col(BATCH_COLUMN) > _of_day(days, 1))
+    batches = files(path, BATCH_COLUMN)
+    if days:
+        batches = batches.where(F.col(BATCH_COLUMN) > _of_day(days, 1))
     if upto is not None:
         batches = batches.where(F.col(BATCH_COLUMN) <= upto)
     if not days:
