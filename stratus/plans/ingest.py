@@ -21,6 +21,7 @@ from ..sources.topic import topic_stream
 from ..streaming import live
 from ..streaming.ingest import run_available
 from ..streaming.landing import start_landing
+from ..streaming.once import INTERVALS
 from ..streaming.stores import (
     CsvArchive,
     DocumentStore,
@@ -37,7 +38,7 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 def raw_topic_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land every distinct record from the earliest offset as a raw table."""
     base = run_dir(spark, "raw-landing")
-    start_landing(_stream(spark, root), f"{base}/raw", f"{base}/checkpoint").awaitTermination()
+    start_landing(_stream(spark, root), f"{base}/raw", f"{base}/checkpoint", dedupe=INTERVALS).awaitTermination()
     return spark.read.parquet(f"{base}/raw")
 
 

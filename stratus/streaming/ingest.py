@@ -38,7 +38,7 @@ def needs_status(stores: Sequence) -> bool:
     return any(getattr(s, "needs_status", True) for s in stores)
 
 
-def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | None = None) -> DataFrame:
+def prepare_stream(records: DataFrame, stores: Sequence, dedupe: bool | str | None = None) -> DataFrame:
     """Narrowed and collapsed records carrying every store's columns.
 
     Records are validated only when some store needs their status; an
@@ -64,7 +64,7 @@ def _commit_marker(checkpoint: str, store_name: str, batch_id: int) -> str:
 
 def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
-                 dedupe: bool | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                 dedupe: bool | str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start one streaming query that delivers ``records`` to all ``stores``."""
     prepared = prepare_stream(records, stores, dedupe)
     metrics = outcome_metrics() if needs_status(stores) else [F.count(F.lit(1)).alias("records")]
@@ -97,7 +97,7 @@ def start_ingest(spark: SparkSession, records: DataFrame, stores: Sequence, chec
 
 
 def run_available(spark: SparkSession, records: DataFrame, stores: Sequence, checkpoint: str,
-                  dedupe: bool | None = None) -> list[dict]:
+                  dedupe: bool | str | None = None) -> list[dict]:
     """Deliver everything available now, then stop; returns the per-batch metrics."""
     q = start_ingest(spark, records, stores, checkpoint, available_now=True, dedupe=dedupe)
     q.awaitTermination()

@@ -12,7 +12,7 @@ from .once import each_record_once
 
 
 def start_landing(records: DataFrame, path: str, checkpoint: str,
-                  available_now: bool = True, dedupe: bool | None = None,
+                  available_now: bool = True, dedupe: bool | str | None = None,
                   state_partitions: int | None = None) -> StreamingQuery:
     """Append each distinct record to a Parquet table through the exactly-once file sink.
 
@@ -32,7 +32,7 @@ def start_landing(records: DataFrame, path: str, checkpoint: str,
 
 
 def position_at_latest(spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
-                       dedupe: bool | None = None) -> bool:
+                       dedupe: bool | str | None = None) -> bool:
     """On a first start, mark everything already in a folder source as read.
 
     A folder source has no "latest offset" option; this runs the landing once

@@ -32,7 +32,7 @@ from .stores import BATCH_COLUMN, _write_batch_partition
 
 
 def accepted_stream(records: DataFrame, extra: dict[str, Column] | None = None,
-                    dedupe: bool | None = None) -> DataFrame:
+                    dedupe: bool | str | None = None) -> DataFrame:
     """Typed accepted observations of a record stream, each record once.
 
     Records that are not accepted keep null observation columns.  They fall
@@ -61,7 +61,7 @@ class LiveAggregate:
     snapshot_every: int = 50
 
     def start(self, spark: SparkSession, records: DataFrame, path: str, checkpoint: str,
-              available_now: bool = True, dedupe: bool | None = None,
+              available_now: bool = True, dedupe: bool | str | None = None,
               state_partitions: int | None = None):
         aggregated = self.build(accepted_stream(records, self.extra, dedupe))
 

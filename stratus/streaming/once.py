@@ -1,7 +1,9 @@
 """Streams that deliver every record once, however often it was captured.
 
-What has been seen is kept as merged intervals of offsets, so the state grows with the
-gaps in what arrived and not with the number of records.
+What has been seen is kept either record by record, which starts quickly and suits a
+backlog, or as merged intervals of offsets.  Intervals grow with the gaps in what arrived
+and not with the number of records, for streams that run on for years; they cost a few
+seconds at each start.  A stream keeps its choice for its whole life.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from ..schema import RECORD_ID
 from ..sources.topic import delivers_each_offset_once
 
+INTERVALS = "intervals"
 #: Offsets that share one state entry: 2 to this power.  It spreads a busy partition over the tasks.
 RANGE_BITS = 13
 
@@ -47,15 +50,18 @@ class SeenOffsets(StatefulProcessor):
         pass
 
 
-def each_record_once(records: DataFrame, dedupe: bool | None = None) -> DataFrame:
+def each_record_once(records: DataFrame, dedupe: bool | str | None = None) -> DataFrame:
     """``records`` without copies of a topic, partition and offset seen before.
 
-    ``dedupe`` defaults to True unless the source is Kafka, which never repeats an offset.
+    ``dedupe`` is True (remember each record), ``INTERVALS`` or False; it defaults to True
+    unless the source is Kafka, which never repeats an offset.
     """
     if dedupe is None:
         dedupe = not delivers_each_offset_once(records)
     if not dedupe:
         return records
+    if dedupe != INTERVALS:
+        return records.dropDuplicates(list(RECORD_ID))
     # Times travel as numbers, since pandas holds no years beyond 2262.
     times = [name for name, kind in records.dtypes if kind == "timestamp"]
     topic, partition, offset = RECORD_ID

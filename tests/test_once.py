@@ -6,6 +6,7 @@ import json
 from stratus.schema import TOPIC_SCHEMA
 from stratus.sources.topic import topic_stream
 from stratus.streaming.landing import start_landing
+from stratus.streaming.once import INTERVALS
 
 
 def _record(offset, partition=0, topic="t", at=dt.datetime(2024, 1, 1)):
@@ -14,7 +15,7 @@ def _record(offset, partition=0, topic="t", at=dt.datetime(2024, 1, 1)):
 
 def _land(spark, rows, folder, checkpoint, out):
     spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(2).write.mode("append").parquet(folder)
-    start_landing(topic_stream(spark, folder), out, checkpoint).awaitTermination()
+    start_landing(topic_stream(spark, folder), out, checkpoint, dedupe=INTERVALS).awaitTermination()
     got = spark.read.parquet(out)
     assert got.schema == TOPIC_SCHEMA
     return sorted(map(repr, got.collect()))
