@@ -5,9 +5,11 @@ links.  Every link counts, however it arises, yet no list of all pairs is made.
 
 1. Each text becomes a sorted array of distinct shingle hashes.  Texts with equal
    sets are one node from here on, so exact copies cost nothing further.
-2. Shingles have one global order, frequent ones last.  Of n shingles, two linked sets
-   share at least m, so they share one of the first n - m + 1 of either.  These sign
-   for a set.  Sets that share a signature are candidates.  Where few do, hashed bitmaps
+2. Hash ranges cut each set into parts, more of them than two linked sets of its size can
+   have differences.  So linked sets agree in a whole part, and parts sign for a set.  Those
+   with the most rare shingles come first, so sets that merely share a passage seldom
+   meet, however many there are.  Sets whose shingles fill too few parts also sign by single shingles.
+   Sets that share a signature are candidates.  Where few do, hashed bitmaps
    of a few bits per shingle rule out most pairs.  What is left is compared as a group
    with all that are connected to them.  Where that would be many, only signatures that
    many sets share connect; others make single pairs.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,8 @@ _FREQUENT = 1 << 20
 _TOGETHER = 1000
 _TILE_NODES, _TILE_SHINGLES = 4000, 1 << 20
 _LARGE = np.int64(-1 << 63)
+#: Least size of the sets in each band, half as large again as in the one before.
+_BANDS = np.array(list(accumulate(range(60), lambda size, _: size * 3 // 2 + 1, initial=1)))
 
 
 def set_hash(found: np.ndarray) -> int:
@@ -86,24 +91,45 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray], percent: int, frequent: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that sign for each set, and the index of the set each belongs to.
+    """Hashes that sign for each set, and the index of the set each belongs to.
 
-    ``frequent`` is sorted; ``rank`` has the place of each in the order of frequency.
+    Any two sets that link share one.  ``frequent`` is sorted; ``rank`` has the place of
+    each in the order of frequency.
     """
-    out = []
-    for found in sets:
-        n = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-        if len(frequent) and n:
-            place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-            often = frequent[place] == found
-            rare = found[~often]
-            if len(rare) < n:
-                rare = np.concatenate([rare, found[often][np.argsort(rank[place[often]])]])
-            found = rare
-        out.append(found[:n])
-    if not out:
+    if not sum(map(len, sets)):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(out), np.repeat(np.arange(len(out)), [len(x) for x in out])
+    size, every = np.array([len(x) for x in sets]), np.concatenate(sets)
+    place = np.minimum(np.searchsorted(frequent, every), max(len(frequent) - 1, 0))
+    often = frequent[place] == every if len(frequent) else np.zeros(len(every), bool)
+    # The smaller of two sets decides on their band, so a set is also in those of its smaller partners.
+    last = np.searchsorted(_BANDS, size, "right") - 1
+    bands = np.where(size > 0, last - np.searchsorted(_BANDS, -(-percent * size // 100), "right") + 2, 0)
+    owner = np.repeat(np.arange(len(sets)), bands)
+    band = last[owner] - np.arange(len(owner)) + np.repeat(np.cumsum(bands) - bands, bands)
+    n, top = size[owner], _BANDS[band + 1] - 1
+    partner = np.where(n <= top, 100 * n // percent, top)
+    differences = (100 - percent) * (n + partner) // (100 + percent)
+    parts = ((100 - percent) * top // percent + 1) * 3 // 2
+
+    row = np.repeat(np.arange(len(owner)), n)
+    at = np.arange(len(row)) + np.repeat((np.cumsum(size) - size)[owner] - np.cumsum(n) + n, n)
+    part = (every[at] >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)
+    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | np.append(True, part[1:] != part[:-1]))
+    row = row[first]
+    signature = mix(np.add.reduceat(mix(every)[at], first) + mix(band[row] + 1))
+    order = np.lexsort((signature, -np.add.reduceat((~often[at]).astype(np.int64), first), row))
+    filled = np.bincount(row, minlength=len(owner))
+    use = order[np.arange(len(row)) - np.repeat(np.cumsum(filled) - filled, filled) <= differences[row]]
+
+    single, of = [signature[use]], [owner[row[use]]]
+    starts = np.cumsum(size) - size
+    for i in np.unique(owner[filled <= differences]):
+        # Of n shingles, linked sets share at least percent * n / 100, so one of the others or the next.
+        here = slice(starts[i], starts[i] + size[i])
+        order = np.argsort(np.where(often[here], rank[place[here]] + 1 if len(rank) else 0, 0), kind="stable")
+        single.append(sets[i][order[: size[i] - -(-percent * size[i] // 100) + 1]])
+        of.append(np.full(len(single[-1]), i))
+    return np.concatenate(single), np.concatenate(of)
 
 
 def candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -366,7 +392,7 @@ def similar_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int
     sized = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, sketch binary"), "jaccard-sizes")
     nodes = sized.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    signing = total * (100 - percent) // 100
+    signing = 2 * total * (100 - percent) // 100
     edges = written(_candidate_edges(docs, words_per_shingle, percent, signing // _SIGNATURES_AT_ONCE + 1), "jaccard-candidates")
     paired = written(edges.where("NOT large").select(F.explode(F.array("a", "b")).alias("node")).distinct(), "jaccard-paired")
     sketches = sized.join(paired, "node", "left_semi").groupBy("node", "n_shingles").agg(F.any_value("sketch").alias("sketch"))

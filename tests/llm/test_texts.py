@@ -86,6 +86,18 @@ def test_large_groups_are_compared_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in jaccard_join.similar_groups(docs).collect()} == {0}
 
 
+def test_sets_that_share_a_passage_seldom_sign_alike():
+    rng, none = np.random.default_rng(5), np.empty(0, np.int64)
+    draw = lambda n: rng.integers(0, (1 << 64) - 1, n, dtype=np.uint64)
+    passage = draw(12)
+    sets = [np.unique(np.concatenate([passage, draw(200 + i)])) for i in range(100)]
+    near = [np.unique(np.concatenate([s[:-9], draw(9)])) for s in sets]
+    signature, of = jaccard_join.signatures(sets + near, 85, none.view(np.uint64), none)
+    signs = [set(signature[of == i].tolist()) for i in range(200)]
+    assert all(signs[i] & signs[i + 100] for i in range(100))
+    assert sum(bool(signs[i] & signs[k]) for i in range(100) for k in range(i)) < 50
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = jaccard_join.keep_one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
