@@ -31,6 +31,8 @@ from stratus.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 4096
 _DECODE_AT_ONCE = 1 << 16
+#: Texts whose results a task holds before it passes them on.
+_ROWS_AT_ONCE = 256
 # A letter before something else: a match ends here in any text.  A window's last
 # character shows nothing of what follows it, so it doesn't count.
 _SURE = regex.compile(r"\p{L}(?=[^\p{L}])")
@@ -100,6 +102,28 @@ def _broadcast(docs: DataFrame, ranks_path: str) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
+def encoded(texts: Iterator[pa.Array], codec: Codec) -> Iterator[pa.Array]:
+    """The tokens of each text, few texts at a time whatever the size of a batch."""
+    for part in _parts(texts):
+        ids, ends = array("i"), [0]
+        for text in part:
+            ids.extend(codec.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+def decoded(ids: Iterator[pa.Array], codec: Codec) -> Iterator[pa.Array]:
+    """The bytes of each text's tokens, few texts at a time."""
+    for part in _parts(ids):
+        yield pa.array([codec.decode(x.values.to_numpy()).tobytes() if x.is_valid else None for x in part], pa.binary())
+
+
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``docs`` (any columns; text) with ``token_ids`` array<int>; a null text is empty.
 
@@ -109,13 +133,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary = _broadcast(docs, ranks_path)
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary.value)
-        for batch in texts:
-            ids, ends = array("i"), [0]
-            for text in batch:
-                ids.extend(codec.encode(text.as_py() or ""))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return encoded(texts, _codec(vocabulary.value))
 
     return docs.withColumn("token_ids", F.arrow_udf(run, "array<int>")("text"))
 
@@ -125,9 +143,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary = _broadcast(docs, ranks_path)
 
     def run(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary.value)
-        for batch in ids:
-            yield pa.array([codec.decode(x.values.to_numpy()).tobytes() if x.is_valid else None for x in batch], pa.binary())
+        return decoded(ids, _codec(vocabulary.value))
 
     return docs.withColumn("decoded", F.arrow_udf(run, "binary")("token_ids"))
 

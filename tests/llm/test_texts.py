@@ -48,6 +48,15 @@ def test_tokens_of_odd_rows(odd_docs, ranks_path):
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in rows)
 
 
+def test_tokens_leave_a_task_in_small_parts(ranks_path):
+    codec = bpe.Codec(bpe.read_ranks(Path(ranks_path).read_bytes()))
+    texts = pa.array([None, "", *(f"river {i}" for i in range(1000))])
+    ids = list(bpe.encoded(iter([texts, texts[:0]]), codec))
+    back = list(bpe.decoded(iter([pa.concat_arrays(ids)]), codec))
+    assert max(map(len, ids + back)) <= 256
+    assert [x.decode() for part in back for x in part.to_pylist()] == [t or "" for t in texts.to_pylist()]
+
+
 def shingles(text, size):
     w = plain_words(text)
     return frozenset(tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))) if w else frozenset()
