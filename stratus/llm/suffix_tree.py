@@ -16,6 +16,7 @@ Values of frequent runs go to every task, the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -207,23 +208,26 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
     table = single.select("key", "n", F.log10("p").alias("value"), F.col("n").alias("c"))
     for more in values:
         table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
+    # A run longer than one token has a value only if it is a state or follows one.
+    states = bitmap(reduce(DataFrame.unionByName, [x.select("key") for x in values[::2]], single.limit(0).select("key")), F.col("key"))
     table = written(table.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("c").alias("c")), "suffix-tree")
     steps.remove()
     frequent = F.col("n") >= least_count(table, COMMON)
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
-    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key"))))
+    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key")), states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, value, count, filled = model.value
+        common, value, count, filled, states = model.value
         rng = np.random.default_rng()
         for batch in slices(batches, "text"):
             found, n = words(batch.column("text")), batch.num_rows
             text = np.repeat(np.arange(n), found.counts() + 1)
             known, base, total = np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             rare, owners = [], []
-            for length, (keys, _, _, at) in enumerate(runs(found, longest), 1):
-                there = np.flatnonzero(may_hold(filled, keys))
+            for length, (keys, context, _, at) in enumerate(runs(found, longest), 1):
+                there = np.arange(len(keys)) if length == 1 else np.flatnonzero(may_hold(states, context) | may_hold(states, keys))
+                there = there[may_hold(filled, keys[there])]
                 keys, owner = keys[there], text[at[there]]
                 place = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
                 held = common[place] == keys if len(common) else np.zeros(len(keys), bool)

@@ -273,6 +273,18 @@ def test_names_that_begin_sentences_may_differ(spark):
     assert {r.doc_id: r.reparameterised for r in found.collect()} == {1: True, 2: False}
 
 
+def test_only_runs_after_states_are_looked_up(spark, monkeypatch):
+    # So few bits that the table's bitmap holds nearly every run.
+    monkeypatch.setattr("stratus.llm.bitmap._MOST_BITS", 1 << 12)
+    monkeypatch.setattr(suffix_tree, "COMMON", 0)
+    made, write = {}, suffix_tree.written
+    monkeypatch.setattr(suffix_tree, "written", lambda df, job: made.setdefault(job, write(df, job)))
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(100))) for i in range(40)], "doc_id long, text string")
+    assert suffix_tree.score_texts(docs, docs["doc_id"] >= 0).count() == 40
+    assert all(len(r.rare) <= r.n_tokens + 5 for r in made["scored-texts"].collect())
+
+
 def plain_suffix_tree(training, text):
     """Score of ``text`` by a tree that dictionaries hold: each token by its longest context that is a state."""
     tokens = [[*plain_words(t), "\n"] for t in training]
