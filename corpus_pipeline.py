@@ -52,9 +52,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's tokens, and whether they decode to its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    digest = lambda of: F.unhex(F.sha2(of, 256))
+    encoded = bpe.encode_texts(docs.select("doc_id", "text"), path)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs.select("doc_id", "text"), path), path)
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), (F.col("decoded") == text).alias("round_trip"))
+    # In one job, each task would need a Python process for encoding and another for decoding.
+    encoded = written(encoded.select("doc_id", "token_ids", digest(text).alias("digest")), "corpus-token-ids")
+    decoded = bpe.decode_tokens(encoded, path)
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), (digest("decoded") == F.col("digest")).alias("round_trip"))
 
 
 STAGES = [

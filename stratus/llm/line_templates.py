@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.tables import written
 from stratus.llm.words import LOWER, mix, raw_bytes, slices, words_of
 from stratus.sources.tables import read_table
@@ -111,7 +112,14 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3) -> DataFrame:
     found = recurring_lines(texts, depth).withColumnsRenamed({"row": "_row", "lines": "_lines", "n": "_dropped"})
     bits = lambda i: F.coalesce(F.try_element_at("_lines", F.floor(i / 64)), F.lit(0))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: F.getbit(bits(i), i % 64) == 0), "\n")
-    joined = docs.withColumn("_row", key).join(found, "_row", "left")
+    filled = docs.sparkSession.sparkContext.broadcast(bitmap(found, F.col("_row")))
+
+    def look(rows: pa.Array) -> pa.Array:
+        return pa.array(may_hold(filled.value, rows.to_numpy()))
+
+    # Most texts without a recurring line needn't move for the join.
+    keyed = docs.withColumn("_row", key).withColumn("_may", F.arrow_udf(look, "boolean")("_row"))
+    joined = keyed.where("_may").join(found, "_row", "left").unionByName(keyed.where("NOT _may"), allowMissingColumns=True)
     changed = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
     columns = [changed.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "dropped_lines"]
     return joined.select(*columns, F.coalesce("_dropped", F.lit(0)).cast("int").alias("dropped_lines"))

@@ -27,3 +27,10 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
     assert "footer" in kept[200].text and "footer" not in kept[201].text and kept[201].dropped_lines == 7 and kept[201].quality == 8
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.where("round_trip").count() == len(kept) and tokens.where(F.col("n_tokens") > 0).count() >= 60
+
+
+def test_a_task_encodes_or_decodes_but_not_both(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None), (3, "")], "doc_id long, text string")
+    tokens = corpus_pipeline.tokens(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: (r.n_tokens > 0, r.round_trip) for r in tokens.collect()} == {1: (True, True), 2: (False, True), 3: (False, True)}
