@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.tables import shuffles_dropped
+
 _LEAST_BITS, _MOST_BITS = 1 << 20, 1 << 26
 #: Where the second bit's place begins in a hash.
 _SECOND = 32
@@ -17,11 +19,12 @@ _SECOND = 32
 
 def bitmap(table: DataFrame, hashes: Column) -> np.ndarray:
     """Two bits set for each of ``hashes`` (long); at most 16 MB reach the driver."""
-    bits = min(max(1 << (16 * table.count()).bit_length(), _LEAST_BITS), _MOST_BITS)
-    both = table.select(F.explode(F.array(hashes, F.shiftright(hashes, _SECOND))).alias("hash"))
-    bit = both.select(F.col("hash").bitwiseAND(bits - 1).alias("bit"))
-    cells = bit.select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bits"))
-    found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    with shuffles_dropped(table.sparkSession):
+        bits = min(max(1 << (16 * table.count()).bit_length(), _LEAST_BITS), _MOST_BITS)
+        both = table.select(F.explode(F.array(hashes, F.shiftright(hashes, _SECOND))).alias("hash"))
+        bit = both.select(F.col("hash").bitwiseAND(bits - 1).alias("bit"))
+        cells = bit.select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bits"))
+        found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(bits >> 6, np.int64)
     out[found["cell"].to_numpy()] = found["bits"].to_numpy()
     return out

@@ -36,6 +36,8 @@ LEAST_MOVE = 2
 COMMON = 1 << 21
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 4.0
+#: Leading bits of a key that lead to its place among the common ones.
+_LEADING = 21
 _END = np.int64(-1)
 _HELD = 1 << 20
 
@@ -143,6 +145,29 @@ def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np
     return packed.groupBy("bucket").applyInArrow(add_up, "key long, context long, shorter long, n long")
 
 
+def _cell(keys: np.ndarray) -> np.ndarray:
+    return (keys >> (64 - _LEADING)) + (1 << (_LEADING - 1))
+
+
+def first_places(common: np.ndarray) -> np.ndarray:
+    """Where the keys with the same leading bits begin in ``common``, which is sorted."""
+    sizes = np.bincount(_cell(common), minlength=1 << _LEADING)
+    return (np.cumsum(sizes) - sizes).astype(np.int32)
+
+
+def places(common: np.ndarray, first: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place in ``common`` of each of ``keys``, or that of another key if it isn't there.
+
+    Keys are hashes, so few share their leading bits.  This takes a fraction of a binary search's time.
+    """
+    out = np.minimum(first[_cell(keys)], max(len(common) - 1, 0))
+    left = np.arange(len(keys)) if len(common) else np.empty(0, np.int64)
+    while len(left):
+        left = left[(common[out[left]] < keys[left]) & (out[left] < len(common) - 1)]
+        out[left] += 1
+    return out
+
+
 def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, steps: Steps) -> tuple[list[DataFrame], int]:
     """The values (key, n, value) of all runs longer than one token, and of single ones as
     states, in several tables; and the length of the longest run.
@@ -215,10 +240,11 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
     frequent = F.col("n") >= least_count(table, COMMON)
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
-    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value", "c")), bitmap(table, F.col("key")), states))
+    columns = [common[c].to_numpy() for c in ("key", "value", "c")]
+    model = spark.sparkContext.broadcast((*columns, first_places(columns[0]), bitmap(table, F.col("key")), states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, value, count, filled, states = model.value
+        common, value, count, first, filled, states = model.value
         rng = np.random.default_rng()
         for batch in slices(batches, "text"):
             found, n = words(batch.column("text")), batch.num_rows
@@ -229,7 +255,7 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
                 there = np.arange(len(keys)) if length == 1 else np.flatnonzero(may_hold(states, context) | may_hold(states, keys))
                 there = there[may_hold(filled, keys[there])]
                 keys, owner = keys[there], text[at[there]]
-                place = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
+                place = places(common, first, keys)
                 held = common[place] == keys if len(common) else np.zeros(len(keys), bool)
                 place, of = place[held], owner[held]
                 total += np.bincount(of, value[place], n)

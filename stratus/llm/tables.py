@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.session import hadoop_delete, run_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Jobs in here drop their shuffle files as they end, not when the driver next runs short of memory.
+
+    For results that are read once: a second action on the same DataFrame would shuffle again.
+    """
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet and read back.
@@ -15,7 +34,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
     before it.  The files stay under the folder named by ``spark.checkpoint.dir``.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -43,7 +63,8 @@ class Steps:
     def written(self, df: DataFrame, job: str) -> DataFrame:
         path = run_dir(df.sparkSession, job)
         self._made.append((df, path))
-        df.write.parquet(path)
+        with shuffles_dropped(df.sparkSession):
+            df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -9,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from stratus.llm import bpe, decontamination, jaccard_join, language, licences, line_templates, quality, suffix_tree
+from stratus.llm import bpe, decontamination, jaccard_join, language, licences, line_templates, quality, suffix_tree, tables
+from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.components import components
 from stratus.llm.words import words
 
@@ -273,6 +276,32 @@ def test_names_that_begin_sentences_may_differ(spark):
     assert {r.doc_id: r.reparameterised for r in found.collect()} == {1: True, 2: False}
 
 
+def test_tables_and_bitmaps_leave_no_shuffle_files(spark):
+    def shuffles():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = shuffles(), spark.conf.get(tables._DROP_SHUFFLES)
+    assert len(tables.written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
+    assert may_hold(bitmap(spark.range(100), F.col("id")), np.arange(100)).all()
+    for _ in range(50):
+        if not (left := shuffles() - before):
+            break
+        time.sleep(0.1)
+    assert not left and spark.conf.get(tables._DROP_SHUFFLES) == setting
+
+
+def test_places_of_keys_equal_a_binary_search():
+    rng = np.random.default_rng(3)
+    common = np.unique(np.append(rng.integers(-(1 << 63), (1 << 63) - 1, 5000), [-1, -2, -3]))
+    keys = np.concatenate([common, common + 1, rng.integers(-(1 << 63), (1 << 63) - 1, 5000)])
+    for some in (common, common[:1], common[:0]):
+        place = suffix_tree.places(some, suffix_tree.first_places(some), keys)
+        there = np.isin(keys, some)
+        assert np.array_equal(place[there], np.searchsorted(some, keys)[there])
+        assert not len(some) or np.array_equal(some[place] == keys, there)
+
+
 def test_only_runs_after_states_are_looked_up(spark, monkeypatch):
     # So few bits that the table's bitmap holds nearly every run.
     monkeypatch.setattr("stratus.llm.bitmap._MOST_BITS", 1 << 12)
