@@ -38,6 +38,8 @@ COMMON = 1 << 21
 SMOOTHING = 4.0
 #: Leading bits of a key that lead to its place among the common ones.
 _LEADING = 21
+#: Parts in which the rarer runs are joined with the texts, one after the other.
+_RARE_PARTS = 4
 _END = np.int64(-1)
 _HELD = 1 << 20
 
@@ -280,11 +282,23 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
 
     schema = "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<long>"
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema), "scored-texts")
-    sums = scored.select("row", F.explode("rare").alias("key")).join(rarer, "key").groupBy("row").agg(
-        F.sum("value").alias("rare_score"),
-        F.sum(F.log10(F.col("c") + 0.5)).alias("rare_sum"),
-        F.count("c").alias("n_rare"),
+    of = F.pmod("key", F.lit(_RARE_PARTS))
+    # The parts of the rarer runs take turns, so that only one part's shuffle is on disk.
+    sums = reduce(
+        DataFrame.unionByName,
+        [
+            written(
+                scored.select("row", F.explode("rare").alias("key")).where(of == part).join(rarer.where(of == part), "key").groupBy("row").agg(
+                    F.sum("value").alias("rare_score"),
+                    F.sum(F.log10(F.col("c") + 0.5)).alias("rare_sum"),
+                    F.count("c").alias("n_rare"),
+                ),
+                f"rare-runs-{part}",
+            )
+            for part in range(_RARE_PARTS)
+        ],
     )
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_score", "rare_sum", "n_rare")])
     every = float(np.log10(size + 0.5 * (kinds + 1)))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     new = F.col("n_tokens") - known

@@ -312,6 +312,8 @@ def test_only_runs_after_states_are_looked_up(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(100))) for i in range(40)], "doc_id long, text string")
     assert suffix_tree.score_texts(docs, docs["doc_id"] >= 0).count() == 40
     assert all(len(r.rare) <= r.n_tokens + 5 for r in made["scored-texts"].collect())
+    # Each part of them is joined by itself.
+    assert sum(job.startswith("rare-runs") and not made[job].isEmpty() for job in made) > 1
 
 
 def plain_suffix_tree(training, text):
