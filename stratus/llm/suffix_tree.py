@@ -38,8 +38,12 @@ COMMON = 1 << 21
 SMOOTHING = 4.0
 #: Leading bits of a key that lead to its place among the common ones.
 _LEADING = 21
-#: Parts in which the rarer runs are joined with the texts, one after the other.
+#: Parts in which pairs of tokens are counted, one after the other; a power of two.  Longer runs are fewer.
+_PAIR_PARTS = 2
+#: Parts in which the texts' rarer runs are looked up, one after the other.
 _RARE_PARTS = 4
+#: About how many rarer runs of the tree are looked up at once.
+_LOOKED_UP = 1 << 18
 _END = np.int64(-1)
 _HELD = 1 << 20
 
@@ -96,9 +100,9 @@ def _key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mix(mix(context) + shorter.view(np.uint64)).view(np.int64)
 
 
-def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np.ndarray, buckets: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np.ndarray, buckets: int, part: int, parts: int) -> DataFrame:
     """(key, context, shorter, n) of the runs of ``length`` tokens seen at least ``LEAST_MOVE`` times
-    whose context and shorter run may be in the given bitmaps.
+    whose context and shorter run may be in the given bitmaps; only those of one of ``parts`` by key.
 
     Most runs are seen once and end in the shuffle, so they travel packed: by
     hash bucket, in the order of their contexts, without keys.
@@ -126,7 +130,8 @@ def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np
 
         for batch in slices(batches, "text"):
             *_, (keys, context, shorter, _) = runs(words(batch.column("text")), length)
-            use = np.flatnonzero(may_hold(contexts, context))
+            use = np.flatnonzero((keys & (parts - 1)) == part)
+            use = use[may_hold(contexts, context[use])]
             use = use[may_hold(known, shorter[use])]
             held.append((keys[use], context[use], shorter[use]))
             if sum(len(x[0]) for x in held) > _HELD:
@@ -182,37 +187,108 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, ste
     while added > least_growth * n_states:
         contexts = shorter.where(F.col("n") >= LEAST_CONTEXT)
         filled, known = bitmap(contexts, F.col("key")), bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
-        counted = _repeated_runs(docs, length + 1, filled, known, size // _HELD + 1)
-        # A context is followed as often as it is seen, since every text has an end.
-        moves = steps.written(
-            counted.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
-            .join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter")
-            .select("key", "context", "n", "total", "before"),
+        passing = Steps()
+        parts = _PAIR_PARTS if length == 1 else 1
+        buckets = size // (_HELD * parts) + 1
+        # Written before the join, whose shuffle would otherwise lie on disk beside that of all runs.
+        counted = reduce(
+            DataFrame.unionByName,
+            [passing.written(_repeated_runs(docs, length + 1, filled, known, buckets, part, parts), "suffix-counts") for part in range(parts)],
+        )
+        moves = passing.written(
+            counted.join(shorter.where(F.col("n") >= LEAST_MOVE).select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter").select("key", "context", "n", "before"),
             "suffix-moves",
         )
-        listed, rest = F.sum("n"), F.first("total") - F.sum("n")
-        left = F.greatest(1 - F.sum("before"), F.lit(1e-12))
-        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))) + F.when(rest > 0, rest * F.log(rest / F.first("total") / left)).otherwise(0.0)
-        states = steps.written(
-            moves.groupBy("context")
-            .agg(F.first("total").alias("seen"), listed.alias("listed"), gain.alias("gain"), F.count("*").alias("kinds"))
-            .where(F.col("gain") > 0.5 * F.col("kinds") * F.log("seen"))
-            .select("context", "seen", ((SMOOTHING + F.col("seen") - F.col("listed")) / (F.col("seen") + SMOOTHING)).alias("free")),
-            "suffix-states",
+        # A context is followed as often as it is seen, since every text has an end.
+        followed = moves.groupBy("context").agg(
+            F.sum("n").alias("listed"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("before"))).alias("gain"),
+            F.sum("before").alias("before"),
+            F.count("*").alias("kinds"),
         )
+        rest, left = F.col("seen") - F.col("listed"), F.greatest(1 - F.col("before"), F.lit(1e-12))
+        gain = F.col("gain") - F.col("listed") * F.log("seen") + F.when(rest > 0, rest * F.log(rest / F.col("seen") / left)).otherwise(0.0)
+        seen = steps.written(
+            followed.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").select(
+                "context", "seen", F.when(gain > 0.5 * F.col("kinds") * F.log("seen"), (SMOOTHING + rest) / (F.col("seen") + SMOOTHING)).alias("free")
+            ),
+            "suffix-contexts",
+        )
+        states = seen.where("free IS NOT NULL")
         added = states.count()
         n_states += added
         after = F.col("free") * F.col("before")
-        chance = F.when(F.col("free").isNull(), F.col("before")).otherwise(F.col("n") / (F.col("total") + SMOOTHING) + after)
+        chance = F.when(F.col("free").isNull(), F.col("before")).otherwise(F.col("n") / (F.col("seen") + SMOOTHING) + after)
         longer = steps.written(
-            moves.join(states.select("context", "free"), "context", "left").select("key", "n", chance.alias("p"), F.coalesce(F.log10(chance / after), F.lit(0.0)).alias("value")),
+            moves.join(seen, "context").select("key", "n", chance.alias("p"), F.coalesce(F.log10(chance / after), F.lit(0.0)).alias("value")),
             "suffix-runs",
         )
+        passing.remove()
         values += [states.select(F.col("context").alias("key"), F.col("seen").alias("n"), F.log10("free").alias("value")), longer.where("value <> 0").select("key", "n", "value")]
         shorter, length = longer, length + 1
     return values, length
 
 
+def _rare_sums(scored: DataFrame, rarer: DataFrame, part: int, buckets: int) -> DataFrame:
+    """(row, rare_score, rare_sum, n_rare) of the texts with runs of this part of ``rarer`` (key, value, c).
+
+    A text has many such runs, so they travel packed: by hash bucket, with each text's number of them.
+    """
+    every = _RARE_PARTS * buckets
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys = batch.column("rare").value_lengths().to_numpy(), batch.column("rare").flatten().to_numpy()
+            ends = np.cumsum(sizes, dtype=np.int64)
+            # Pieces of about _HELD runs.
+            cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(keys), _HELD), "right"), len(sizes)))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                some = keys[ends[a] - sizes[a] : ends[b - 1]]
+                bucket = some % every
+                use = np.flatnonzero(bucket % _RARE_PARTS == part)
+                if not len(use):
+                    continue
+                order = use[np.argsort(bucket[use], kind="stable")]
+                bucket, owner = bucket[order], np.repeat(np.arange(a, b), sizes[a:b])[order]
+                firsts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+                rows, n = batch.column("row").to_numpy()[owner[firsts]], np.diff(np.append(firsts, len(order))).astype(np.int32)
+                present, starts = np.unique(bucket, return_index=True)
+                stops = np.append(starts, len(order))[1:]
+                texts = list(zip(np.searchsorted(firsts, starts), np.searchsorted(firsts, stops), strict=True))
+                yield pa.record_batch(
+                    {
+                        "bucket": pa.array(present),
+                        "keys": pa.array([some[order[i:j]].tobytes() for i, j in zip(starts, stops, strict=True)], pa.binary()),
+                        "rows": pa.array([rows[i:j].tobytes() for i, j in texts], pa.binary()),
+                        "n": pa.array([n[i:j].tobytes() for i, j in texts], pa.binary()),
+                    }
+                )
+
+    def answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        if not asked.num_rows or not tree.num_rows:
+            return pa.table({"row": np.empty(0, np.int64), "rare_score": np.empty(0), "rare_sum": np.empty(0), "n_rare": np.empty(0, np.int64)})
+        keys, rows, n = (np.frombuffer(b"".join(asked.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("rows", np.int64), ("n", np.int32)))
+        tree = tree.sort_by("key")
+        known, value, count = tree["key"].to_numpy(), tree["value"].to_numpy(), tree["c"].to_numpy()
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        held = np.flatnonzero(known[place] == keys)
+        place, of = place[held], np.repeat(np.arange(len(rows)), n)[held]
+        single = count[place] > 0
+        sums = {
+            "rare_score": np.bincount(of, value[place], len(rows)),
+            "rare_sum": np.bincount(of[single], np.log10(count[place[single]] + 0.5), len(rows)),
+            "n_rare": np.bincount(of[single], minlength=len(rows)),
+        }
+        found = np.unique(of)
+        return pa.table({"row": rows[found], **{c: x[found] for c, x in sums.items()}})
+
+    asked = scored.select("row", "rare").mapInArrow(ask, "bucket long, keys binary, rows binary, n binary")
+    bucket = F.pmod("key", F.lit(every))
+    tree = rarer.where(bucket % _RARE_PARTS == part).select(bucket.cast("long").alias("bucket"), "key", "value", F.coalesce("c", F.lit(0)).alias("c"))
+    found = asked.groupBy("bucket").cogroup(tree.groupBy("bucket")).applyInArrow(answer, "row long, rare_score double, rare_sum double, n_rare long")
+    return found.groupBy("row").agg(*[F.sum(c).alias(c) for c in found.columns[1:]])
+
+
 def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01) -> DataFrame:
     """Score ``docs`` (doc_id, text) by what the rows where ``learns`` teach.
 
@@ -270,7 +346,7 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
             order = np.argsort(owner, kind="stable")
             yield pa.record_batch(
                 {
-                    "row": pa.array(rng.integers(1 << 62, size=n)),
+                    "row": pa.array(rng.integers(1 << 62) + np.arange(n)),
                     "doc_id": batch.column("doc_id"),
                     "n_tokens": pa.array(found.counts() + 1),
                     "n_common": pa.array(known),
@@ -282,22 +358,9 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
 
     schema = "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<long>"
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema), "scored-texts")
-    of = F.pmod("key", F.lit(_RARE_PARTS))
+    buckets = rarer.count() // (_RARE_PARTS * _LOOKED_UP) + 1
     # The parts of the rarer runs take turns, so that only one part's shuffle is on disk.
-    sums = reduce(
-        DataFrame.unionByName,
-        [
-            written(
-                scored.select("row", F.explode("rare").alias("key")).where(of == part).join(rarer.where(of == part), "key").groupBy("row").agg(
-                    F.sum("value").alias("rare_score"),
-                    F.sum(F.log10(F.col("c") + 0.5)).alias("rare_sum"),
-                    F.count("c").alias("n_rare"),
-                ),
-                f"rare-runs-{part}",
-            )
-            for part in range(_RARE_PARTS)
-        ],
-    )
+    sums = reduce(DataFrame.unionByName, [written(_rare_sums(scored, rarer, part, buckets), f"rare-runs-{part}") for part in range(_RARE_PARTS)])
     sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_score", "rare_sum", "n_rare")])
     every = float(np.log10(size + 0.5 * (kinds + 1)))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))

@@ -16,6 +16,7 @@ from stratus.llm import bpe, decontamination, jaccard_join, language, licences,
 from stratus.llm.bitmap import bitmap, may_hold
 from stratus.llm.components import components
 from stratus.llm.words import words
+from stratus.session import shared_dir
 
 
 def plain_words(text):
@@ -316,6 +317,28 @@ def test_only_runs_after_states_are_looked_up(spark, monkeypatch):
     assert sum(job.startswith("rare-runs") and not made[job].isEmpty() for job in made) > 1
 
 
+def test_rare_runs_travel_packed_and_finished_levels_leave_the_disk(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(300)}" for _ in range(200))) for i in range(60)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: r[1:] for r in suffix_tree.score_texts(docs, docs["doc_id"] % 3 > 0).collect()}
+    every_run_common = scores()
+    plans, left, write = [], [], suffix_tree.written
+
+    def watched(df, job):
+        if job.startswith("rare-runs"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        if job == "suffix-tree":
+            left.extend(set(Path(shared_dir(spark), "stratus").glob("suffix-moves-*")) - before)
+        return write(df, job)
+
+    monkeypatch.setattr(suffix_tree, "COMMON", 0)
+    monkeypatch.setattr(suffix_tree, "written", watched)
+    before = set(Path(shared_dir(spark), "stratus").glob("suffix-moves-*"))
+    every_run_rare = scores()
+    assert all(every_run_rare[i] == pytest.approx(every_run_common[i]) for i in range(60))
+    assert plans and not any("explode" in plan for plan in plans) and not left
+
+
 def plain_suffix_tree(training, text):
     """Score of ``text`` by a tree that dictionaries hold: each token by its longest context that is a state."""
     tokens = [[*plain_words(t), "\n"] for t in training]
