@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.bitmap import bitmap, may_hold
+from stratus.llm.bitmap import large_bitmap, may_hold
 from stratus.llm.tables import Steps, least_count, written
 from stratus.llm.words import Words, mix, slices, words
 from stratus.sources.tables import read_table
@@ -44,6 +44,8 @@ _PAIR_PARTS = 2
 _RARE_PARTS = 4
 #: About how many rarer runs of the tree are looked up at once.
 _LOOKED_UP = 1 << 18
+#: What a text's rarer runs add up to: their values, and the log counts and number of single tokens.
+_SUMS = ("rare_score", "rare_sum", "n_rare")
 _END = np.int64(-1)
 _HELD = 1 << 20
 
@@ -186,7 +188,7 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, ste
     shorter, length, n_states, added = tokens, 1, 0, 1
     while added > least_growth * n_states:
         contexts = shorter.where(F.col("n") >= LEAST_CONTEXT)
-        filled, known = bitmap(contexts, F.col("key")), bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
+        filled, known = large_bitmap(contexts, F.col("key")), large_bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
         passing = Steps()
         parts = _PAIR_PARTS if length == 1 else 1
         buckets = size // (_HELD * parts) + 1
@@ -229,10 +231,19 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, ste
     return values, length
 
 
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(starts, stops, strict=True)], pa.binary())
+
+
 def _rare_sums(scored: DataFrame, rarer: DataFrame, part: int, buckets: int) -> DataFrame:
     """(row, rare_score, rare_sum, n_rare) of the texts with runs of this part of ``rarer`` (key, value, c).
 
-    A text has many such runs, so they travel packed: by hash bucket, with each text's number of them.
+    A text has many such runs, in most buckets of the tree, so nothing travels as a row each.  Pieces of
+    texts ask each bucket for all their runs at once, and get back one sum for each text.
     """
     every = _RARE_PARTS * buckets
 
@@ -254,39 +265,62 @@ def _rare_sums(scored: DataFrame, rarer: DataFrame, part: int, buckets: int) ->
                 rows, n = batch.column("row").to_numpy()[owner[firsts]], np.diff(np.append(firsts, len(order))).astype(np.int32)
                 present, starts = np.unique(bucket, return_index=True)
                 stops = np.append(starts, len(order))[1:]
-                texts = list(zip(np.searchsorted(firsts, starts), np.searchsorted(firsts, stops), strict=True))
-                yield pa.record_batch(
-                    {
-                        "bucket": pa.array(present),
-                        "keys": pa.array([some[order[i:j]].tobytes() for i, j in zip(starts, stops, strict=True)], pa.binary()),
-                        "rows": pa.array([rows[i:j].tobytes() for i, j in texts], pa.binary()),
-                        "n": pa.array([n[i:j].tobytes() for i, j in texts], pa.binary()),
-                    }
-                )
+                texts = np.searchsorted(firsts, starts), np.searchsorted(firsts, stops)
+                piece = np.full(len(present), batch.column("row")[int(a)].as_py())
+                yield pa.record_batch({"bucket": present, "piece": piece, "keys": _packed(some[order], starts, stops), "rows": _packed(rows, *texts), "n": _packed(n, *texts)})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def flush() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            held.clear()
+            bucket = table["key"].to_numpy() % every
+            order = np.argsort(bucket, kind="stable")
+            present, starts = np.unique(bucket[order], return_index=True)
+            stops = np.append(starts, len(order))[1:]
+            return pa.record_batch({"bucket": present, **{c: _packed(table[c].to_numpy()[order], starts, stops) for c in ("key", "value", "c")}})
+
+        for batch in batches:
+            held.append(batch)
+            if sum(x.num_rows for x in held) > _HELD:
+                yield flush()
+        if sum(x.num_rows for x in held):
+            yield flush()
 
     def answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
-        if not asked.num_rows or not tree.num_rows:
-            return pa.table({"row": np.empty(0, np.int64), "rare_score": np.empty(0), "rare_sum": np.empty(0), "n_rare": np.empty(0, np.int64)})
-        keys, rows, n = (np.frombuffer(b"".join(asked.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("rows", np.int64), ("n", np.int32)))
-        tree = tree.sort_by("key")
-        known, value, count = tree["key"].to_numpy(), tree["value"].to_numpy(), tree["c"].to_numpy()
+        keys, rows, n = _joined(asked, "keys", np.int64), _joined(asked, "rows", np.int64), _joined(asked, "n", np.int32)
+        known, value, count = _joined(tree, "key", np.int64), _joined(tree, "value", np.float64), _joined(tree, "c", np.int64)
+        if not len(keys) or not len(known):
+            return pa.table({"piece": pa.array([], pa.int64()), **{c: pa.array([], pa.binary()) for c in ("rows", *_SUMS)}})
+        order = np.argsort(known)
+        known, value, count = known[order], value[order], count[order]
         place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         held = np.flatnonzero(known[place] == keys)
         place, of = place[held], np.repeat(np.arange(len(rows)), n)[held]
         single = count[place] > 0
-        sums = {
-            "rare_score": np.bincount(of, value[place], len(rows)),
-            "rare_sum": np.bincount(of[single], np.log10(count[place[single]] + 0.5), len(rows)),
-            "n_rare": np.bincount(of[single], minlength=len(rows)),
-        }
+        sums = (
+            np.bincount(of, value[place], len(rows)),
+            np.bincount(of[single], np.log10(count[place[single]] + 0.5), len(rows)),
+            np.bincount(of[single], minlength=len(rows)).astype(np.float64),
+        )
         found = np.unique(of)
-        return pa.table({"row": rows[found], **{c: x[found] for c, x in sums.items()}})
+        ends = np.cumsum([len(x) // 8 for x in asked["rows"].to_pylist()])
+        stops = np.searchsorted(found, ends)
+        starts = np.append(0, stops[:-1])
+        return pa.table({"piece": asked["piece"], "rows": _packed(rows[found], starts, stops), **{c: _packed(x[found], starts, stops) for c, x in zip(_SUMS, sums, strict=True)}})
 
-    asked = scored.select("row", "rare").mapInArrow(ask, "bucket long, keys binary, rows binary, n binary")
-    bucket = F.pmod("key", F.lit(every))
-    tree = rarer.where(bucket % _RARE_PARTS == part).select(bucket.cast("long").alias("bucket"), "key", "value", F.coalesce("c", F.lit(0)).alias("c"))
-    found = asked.groupBy("bucket").cogroup(tree.groupBy("bucket")).applyInArrow(answer, "row long, rare_score double, rare_sum double, n_rare long")
-    return found.groupBy("row").agg(*[F.sum(c).alias(c) for c in found.columns[1:]])
+    def add_up(answers: pa.Table) -> pa.Table:
+        rows, of = np.unique(_joined(answers, "rows", np.int64), return_inverse=True)
+        return pa.table({"row": rows, **{c: np.bincount(of, _joined(answers, c, np.float64), len(rows)) for c in _SUMS}})
+
+    asked = scored.select("row", "rare").mapInArrow(ask, "bucket long, piece long, keys binary, rows binary, n binary")
+    mine = rarer.where(F.pmod("key", F.lit(every)) % _RARE_PARTS == part).select("key", "value", F.coalesce("c", F.lit(0)).alias("c"))
+    tree = mine.mapInArrow(pack, "bucket long, key binary, value binary, c binary")
+    packed = ", ".join(f"{c} binary" for c in ("rows", *_SUMS))
+    found = asked.groupBy("bucket").cogroup(tree.groupBy("bucket")).applyInArrow(answer, f"piece long, {packed}")
+    sums = found.groupBy("piece").applyInArrow(add_up, "row long, rare_score double, rare_sum double, n_rare double")
+    return sums.withColumn("n_rare", F.col("n_rare").cast("long"))
 
 
 def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01) -> DataFrame:
@@ -300,26 +334,26 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
     tree finds every token certain, and score is 0.
     """
     spark, training = docs.sparkSession, docs.where(learns)
-    tokens = written(_single_counts(training), "corpus-counts")
+    steps = Steps()
+    tokens = steps.written(_single_counts(training), "corpus-counts")
     size, kinds, once, twice = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # Words never seen share what the discount frees.
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unseen = float(np.log10(discount * kinds / size)) if size else 0.0
     single = tokens.withColumn("p", (F.col("n") - discount) / max(size, 1))
-    steps = Steps()
     values, longest = grow(training, single, size, least_growth, steps) if size else ([], 1)
     table = single.select("key", "n", F.log10("p").alias("value"), F.col("n").alias("c"))
     for more in values:
         table = table.unionByName(more.withColumn("c", F.lit(None).cast("long")))
     # A run longer than one token has a value only if it is a state or follows one.
-    states = bitmap(reduce(DataFrame.unionByName, [x.select("key") for x in values[::2]], single.limit(0).select("key")), F.col("key"))
+    states = large_bitmap(reduce(DataFrame.unionByName, [x.select("key") for x in values[::2]], single.limit(0).select("key")), F.col("key"))
     table = written(table.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("c").alias("c")), "suffix-tree")
     steps.remove()
     frequent = F.col("n") >= least_count(table, COMMON)
     common = table.where(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow().sort_by("key")
     rarer = table.where(~frequent)
     columns = [common[c].to_numpy() for c in ("key", "value", "c")]
-    model = spark.sparkContext.broadcast((*columns, first_places(columns[0]), bitmap(table, F.col("key")), states))
+    model = spark.sparkContext.broadcast((*columns, first_places(columns[0]), large_bitmap(table, F.col("key")), states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, value, count, first, filled, states = model.value
@@ -329,8 +363,15 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
             text = np.repeat(np.arange(n), found.counts() + 1)
             known, base, total = np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             rare, owners = [], []
-            for length, (keys, context, _, at) in enumerate(runs(found, longest), 1):
-                there = np.arange(len(keys)) if length == 1 else np.flatnonzero(may_hold(states, context) | may_hold(states, keys))
+            # Whether the run before each token, one shorter than the present ones, may be a state.
+            after = np.zeros(len(text) + 1, bool)
+            for length, (keys, _, _, at) in enumerate(runs(found, longest), 1):
+                state = may_hold(states, keys)
+                there = np.arange(len(keys)) if length == 1 else np.flatnonzero(after[at] | state)
+                after[:] = False
+                after[at + 1] = state
+                if length == 1:
+                    after[0] = may_hold(states, np.array([_END]))[0]
                 there = there[may_hold(filled, keys[there])]
                 keys, owner = keys[there], text[at[there]]
                 place = places(common, first, keys)
@@ -358,10 +399,11 @@ def score_texts(docs: DataFrame, learns: Column, *, least_growth: float = 0.01)
 
     schema = "row long, doc_id long, n_tokens long, n_common long, common double, score double, rare array<long>"
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema), "scored-texts")
+    model.destroy()
     buckets = rarer.count() // (_RARE_PARTS * _LOOKED_UP) + 1
     # The parts of the rarer runs take turns, so that only one part's shuffle is on disk.
     sums = reduce(DataFrame.unionByName, [written(_rare_sums(scored, rarer, part, buckets), f"rare-runs-{part}") for part in range(_RARE_PARTS)])
-    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_score", "rare_sum", "n_rare")])
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in _SUMS])
     every = float(np.log10(size + 0.5 * (kinds + 1)))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     new = F.col("n_tokens") - known

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, decontamination, jaccard_join, language, licences, line_templates, quality, suffix_tree, tables
-from stratus.llm.bitmap import bitmap, may_hold
+from stratus.llm.bitmap import bitmap, large_bitmap, may_hold
 from stratus.llm.components import components
 from stratus.llm.words import words
 from stratus.session import shared_dir
@@ -385,3 +385,34 @@ def test_scores_equal_a_plain_tree(spark):
     for r in suffix_tree.score_texts(docs, docs["doc_id"] % 3 > 0, least_growth=0).collect():
         assert r.score == pytest.approx(plain_suffix_tree(training, texts[r.doc_id])), texts[r.doc_id]
     assert suffix_tree.score_texts(docs.limit(0), docs["doc_id"] > 0).count() == 0
+
+
+def test_a_large_table_has_the_same_bitmap(spark):
+    for rows in (0, 1, 200_000):
+        table = spark.range(rows).select(F.xxhash64("id").alias("hash"))
+        assert np.array_equal(large_bitmap(table, F.col("hash")), bitmap(table, F.col("hash")))
+
+
+def test_each_text_gets_one_sum_from_many_buckets(spark, monkeypatch):
+    made, write = {}, suffix_tree.written
+
+    def watched(df, job):
+        if job.startswith("rare-runs"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        made[job] = write(df, job)
+        return made[job]
+
+    plans = []
+    monkeypatch.setattr(suffix_tree, "COMMON", 0)
+    monkeypatch.setattr(suffix_tree, "_LOOKED_UP", 20)
+    monkeypatch.setattr(suffix_tree, "_HELD", 500)
+    monkeypatch.setattr(suffix_tree, "written", watched)
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(90)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in suffix_tree.score_texts(docs, docs["doc_id"] % 3 > 0, least_growth=0).collect():
+        assert r.score == pytest.approx(plain_suffix_tree([t for i, t in enumerate(texts) if i % 3], texts[r.doc_id]))
+    sums = [made[job] for job in made if job.startswith("rare-runs")]
+    assert all(x.count() == x.select("row").distinct().count() <= 50 for x in sums)
+    # Buckets answer whole pieces of texts; no row is made per text and bucket to be added up.
+    assert plans and not any("Aggregate" in plan for plan in plans)
