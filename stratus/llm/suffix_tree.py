@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,14 +103,13 @@ def _key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mix(mix(context) + shorter.view(np.uint64)).view(np.int64)
 
 
-def _repeated_runs(docs: DataFrame, length: int, contexts: np.ndarray, known: np.ndarray, buckets: int, part: int, parts: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, length: int, shared: Broadcast, buckets: int, part: int, parts: int) -> DataFrame:
     """(key, context, shorter, n) of the runs of ``length`` tokens seen at least ``LEAST_MOVE`` times
-    whose context and shorter run may be in the given bitmaps; only those of one of ``parts`` by key.
+    whose context and shorter run may be in the two ``shared`` bitmaps; only those of one of ``parts`` by key.
 
     Most runs are seen once and end in the shuffle, so they travel packed: by
     hash bucket, in the order of their contexts, without keys.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((contexts, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, known = shared.value
@@ -188,17 +188,19 @@ def grow(docs: DataFrame, tokens: DataFrame, size: int, least_growth: float, ste
     shorter, length, n_states, added = tokens, 1, 0, 1
     while added > least_growth * n_states:
         contexts = shorter.where(F.col("n") >= LEAST_CONTEXT)
-        filled, known = large_bitmap(contexts, F.col("key")), large_bitmap(shorter.where(F.col("n") >= LEAST_MOVE), F.col("key"))
+        known = shorter.where(F.col("n") >= LEAST_MOVE)
+        shared = docs.sparkSession.sparkContext.broadcast((large_bitmap(contexts, F.col("key")), large_bitmap(known, F.col("key"))))
         passing = Steps()
         parts = _PAIR_PARTS if length == 1 else 1
         buckets = size // (_HELD * parts) + 1
         # Written before the join, whose shuffle would otherwise lie on disk beside that of all runs.
         counted = reduce(
             DataFrame.unionByName,
-            [passing.written(_repeated_runs(docs, length + 1, filled, known, buckets, part, parts), "suffix-counts") for part in range(parts)],
+            [passing.written(_repeated_runs(docs, length + 1, shared, buckets, part, parts), "suffix-counts") for part in range(parts)],
         )
+        shared.destroy()
         moves = passing.written(
-            counted.join(shorter.where(F.col("n") >= LEAST_MOVE).select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter").select("key", "context", "n", "before"),
+            counted.join(known.select(F.col("key").alias("shorter"), F.col("p").alias("before")), "shorter").select("key", "context", "n", "before"),
             "suffix-moves",
         )
         # A context is followed as often as it is seen, since every text has an end.
